@@ -1,0 +1,223 @@
+"""Independent DuckDB statements of what the jobs compute, used to test them.
+
+Each constant is one query over views named like the input tables (``landed_matches``, ``late_loads``,
+``fetched_files``, ``published_standings``). They restate the rules in plain SQL windows and joins, with none
+of the Spark-side structure (struct maxima, day-split windows), so agreement is evidence both are right.
+"""
+
+from __future__ import annotations
+
+_COUNTS = [
+    "ht_home_goals",
+    "ht_away_goals",
+    "home_shots",
+    "away_shots",
+    "home_shots_on_target",
+    "away_shots_on_target",
+    "home_corners",
+    "away_corners",
+    "home_fouls",
+    "away_fouls",
+    "home_yellows",
+    "away_yellows",
+    "home_reds",
+    "away_reds",
+]
+_ODDS = ["odds_home", "odds_draw", "odds_away"]
+
+
+def _date_sql(col: str) -> str:
+    s = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    y = f"TRY_CAST(split_part({s}, '/', 3) AS INTEGER)"
+    return (
+        f"CASE WHEN regexp_full_match({s}, '([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}}|[0-9]{{2}})') THEN "
+        f"TRY_CAST(printf('%04d-%02d-%02d', CASE WHEN length(split_part({s}, '/', 3)) = 4 THEN {y} "
+        f"WHEN {y} >= 69 THEN 1900 + {y} ELSE 2000 + {y} END, "
+        f"TRY_CAST(split_part({s}, '/', 2) AS INTEGER), TRY_CAST(split_part({s}, '/', 1) AS INTEGER)) AS DATE) END"
+    )
+
+
+def _lenient_int_sql(col: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({col}), '[+-]?[0-9]+') THEN TRY_CAST(trim({col}) AS INTEGER) END"
+
+
+def _lenient_double_sql(col: str) -> str:
+    return f"CASE WHEN regexp_full_match({col}, '[0-9]+(\\.[0-9]+)?') THEN TRY_CAST({col} AS DOUBLE) END"
+
+
+def _typed_sql(source: str) -> str:
+    counts = ",\n    ".join(f"{_lenient_int_sql(c)} AS {c}" for c in _COUNTS)
+    odds = ",\n    ".join(f"{_lenient_double_sql(c)} AS {c}" for c in _ODDS)
+    return f"""SELECT season, div_code,
+    {_date_sql('date_raw')} AS match_date,
+    nullif(time_raw, '') AS kickoff_time,
+    trim(home_team) AS home_team, trim(away_team) AS away_team,
+    CAST(ft_home_goals AS INTEGER) AS home_goals, CAST(ft_away_goals AS INTEGER) AS away_goals,
+    ft_result AS full_time_result,
+    {counts},
+    {odds},
+    nullif(trim(referee), '') AS referee, _loaded_at, _source_file
+  FROM {source}"""
+
+
+_TIEBREAK = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in ["season", "div_code", "kickoff_time", "home_goals", "away_goals", "full_time_result"]
+    + _COUNTS
+    + _ODDS
+    + ["referee", "_source_file"]
+)
+
+
+def _staged_sql(source: str) -> str:
+    cols = ", ".join(
+        ["match_key", "season", "div_code", "match_date", "kickoff_time", "home_team", "away_team", "home_goals", "away_goals", "full_time_result"]
+        + _COUNTS
+        + _ODDS
+        + ["referee", "_loaded_at", "_source_file"]
+    )
+    return f"""SELECT {cols} FROM (
+  SELECT *, md5(strftime(match_date, '%Y-%m-%d') || '-' || home_team || '-' || away_team) AS match_key,
+    row_number() OVER (PARTITION BY match_date, home_team, away_team ORDER BY _loaded_at DESC, {_TIEBREAK}) AS rn
+  FROM ({_typed_sql(source)}) WHERE match_date IS NOT NULL) WHERE rn = 1"""
+
+
+def _facts_sql(staged: str) -> str:
+    stats = ", ".join(_COUNTS + _ODDS)
+    return f"""SELECT match_key, match_date, kickoff_time, season, div_code,
+    md5(home_team) AS home_team_key, md5(away_team) AS away_team_key,
+    home_goals, away_goals, full_time_result, {stats}, referee,
+    CASE full_time_result WHEN 'H' THEN 3 WHEN 'D' THEN 1 ELSE 0 END AS home_points,
+    CASE full_time_result WHEN 'A' THEN 3 WHEN 'D' THEN 1 ELSE 0 END AS away_points,
+    _loaded_at
+  FROM ({staged})"""
+
+
+def _team_rows_sql(facts: str) -> str:
+    def side(t: str, o: str, home: str) -> str:
+        return f"""SELECT md5(match_key || '-' || {t}_team_key) AS team_match_key, match_key, match_date, season, div_code,
+    {t}_team_key AS team_key, {o}_team_key AS opponent_key, {home} AS is_home,
+    {t}_goals AS goals_for, {o}_goals AS goals_against, {t}_points AS points,
+    {t}_shots AS shots, {t}_shots_on_target AS shots_on_target, {t}_corners AS corners,
+    {t}_yellows AS yellows, {t}_reds AS reds,
+    CASE {t}_points WHEN 3 THEN 'W' WHEN 1 THEN 'D' ELSE 'L' END AS result
+  FROM ({facts})"""
+
+    return f"{side('home', 'away', 'TRUE')}\nUNION ALL\n{side('away', 'home', 'FALSE')}"
+
+
+STAGE_MATCHES = _staged_sql("landed_matches")
+STAGED_MATCHES = STAGE_MATCHES
+MATCH_FACTS = _facts_sql(STAGED_MATCHES)
+TEAM_MATCHES = _team_rows_sql(MATCH_FACTS)
+
+PARSE_DATES = f"""SELECT date_raw, {_date_sql('date_raw')} AS match_date FROM (
+  SELECT date_raw FROM landed_matches UNION SELECT date_raw FROM late_loads) WHERE date_raw IS NOT NULL"""
+
+SEASON_CODES = """SELECT season, valid,
+    CASE WHEN valid THEN make_date(2000 + CAST(left(season, 2) AS INTEGER), 7, 1) END AS window_start,
+    CASE WHEN valid THEN make_date(2001 + CAST(left(season, 2) AS INTEGER), 6, 30) END AS window_end,
+    CASE WHEN valid THEN 2000 + CAST(left(season, 2) AS INTEGER) END AS season_start_year,
+    CASE WHEN valid THEN '20' || left(season, 2) || '/' || right(season, 2) END AS season_label
+  FROM (SELECT season, coalesce(regexp_full_match(season, '[0-9]{4}')
+          AND TRY_CAST(right(season, 2) AS INTEGER) = (TRY_CAST(left(season, 2) AS INTEGER) + 1) % 100, FALSE) AS valid
+        FROM (SELECT season FROM landed_matches UNION SELECT season FROM fetched_files))"""
+
+MATCH_POINTS = """SELECT ft_result, home_points, away_points,
+    CASE home_points WHEN 3 THEN 'W' WHEN 1 THEN 'D' ELSE 'L' END AS home_label,
+    CASE away_points WHEN 3 THEN 'W' WHEN 1 THEN 'D' ELSE 'L' END AS away_label
+  FROM (SELECT ft_result,
+      CASE WHEN ft_result = 'H' THEN 3 WHEN ft_result = 'D' THEN 1 ELSE 0 END AS home_points,
+      CASE WHEN ft_result = 'A' THEN 3 WHEN ft_result = 'D' THEN 1 ELSE 0 END AS away_points
+    FROM (SELECT DISTINCT ft_result FROM landed_matches))"""
+
+TYPED_CASTS = "\nUNION ALL\n".join(
+    [
+        f"SELECT DISTINCT '{c}' AS column_name, {c} AS raw_value, {_lenient_int_sql(c)} AS int_value, "
+        f"CAST(NULL AS DOUBLE) AS double_value FROM landed_matches WHERE {c} IS NOT NULL"
+        for c in _COUNTS
+    ]
+    + [
+        f"SELECT DISTINCT '{c}' AS column_name, {c} AS raw_value, CAST(NULL AS INTEGER) AS int_value, "
+        f"{_lenient_double_sql(c)} AS double_value FROM landed_matches WHERE {c} IS NOT NULL"
+        for c in _ODDS
+    ]
+)
+
+KEEP_LATEST = f"""SELECT match_date, home_team, away_team, season, div_code, _loaded_at, _source_file, rows_for_key FROM (
+  SELECT *, row_number() OVER (PARTITION BY match_date, home_team, away_team
+      ORDER BY _loaded_at DESC, season DESC NULLS LAST, div_code DESC NULLS LAST, _source_file DESC NULLS LAST) AS rn,
+    count(*) OVER (PARTITION BY match_date, home_team, away_team) AS rows_for_key
+  FROM (SELECT {_date_sql('date_raw')} AS match_date, trim(home_team) AS home_team, trim(away_team) AS away_team,
+          season, div_code, _loaded_at, _source_file FROM landed_matches) WHERE match_date IS NOT NULL) WHERE rn = 1"""
+
+SURROGATE_KEYS = f"""SELECT match_key, match_date, home_team, away_team, md5(home_team) AS home_key, md5(away_team) AS away_key,
+    md5(match_key || '-' || md5(home_team)) AS home_team_match_key, md5(match_key || '-' || md5(away_team)) AS away_team_match_key
+  FROM ({STAGED_MATCHES})"""
+
+TEAM_DIMENSION = f"""SELECT md5(team_name) AS team_key, team_name, min(match_date) AS first_match_date, max(match_date) AS last_match_date
+  FROM (SELECT home_team AS team_name, match_date FROM ({STAGED_MATCHES}) s1
+        UNION ALL SELECT away_team, match_date FROM ({STAGED_MATCHES}) s2) GROUP BY team_name"""
+
+SEASON_DIMENSION = f"""SELECT season AS season_key, CAST('20' || left(season, 2) AS INTEGER) AS season_start_year,
+    '20' || left(season, 2) || '/' || right(season, 2) AS season_label
+  FROM (SELECT DISTINCT season FROM ({STAGED_MATCHES}))"""
+
+_FORM_ORDER = "ORDER BY match_date, match_key, is_home DESC"
+_LAST5 = f"OVER (PARTITION BY team_key {_FORM_ORDER} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)"
+_SEASON = f"OVER (PARTITION BY team_key, season, div_code {_FORM_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+
+
+def _form_sql(team_rows: str) -> str:
+    return f"""SELECT *, CAST(rank() OVER (PARTITION BY season, div_code, match_date
+      ORDER BY season_points DESC NULLS LAST, season_gd DESC NULLS LAST) AS INTEGER) AS position_on_date
+  FROM (SELECT team_match_key, match_key, team_key, match_date, season, div_code, is_home, goals_for, goals_against, points, result,
+    CAST(sum(points) {_LAST5} AS BIGINT) AS points_last_5,
+    CAST(sum(goals_for) {_LAST5} AS BIGINT) AS goals_for_last_5,
+    CAST(sum(goals_against) {_LAST5} AS BIGINT) AS goals_against_last_5,
+    CAST(count(*) {_LAST5} AS BIGINT) AS matches_in_window,
+    CAST(sum(points) {_SEASON} AS BIGINT) AS season_points,
+    CAST(sum(goals_for - goals_against) {_SEASON} AS BIGINT) AS season_gd,
+    CAST(row_number() OVER (PARTITION BY team_key, season, div_code {_FORM_ORDER}) AS INTEGER) AS matches_played_season
+  FROM ({team_rows}))"""
+
+
+TEAM_FORM = _form_sql(TEAM_MATCHES)
+ROLLING_FORM = f"""SELECT team_match_key, is_home, points_last_5, goals_for_last_5, goals_against_last_5, matches_in_window
+  FROM ({TEAM_FORM})"""
+SEASON_TO_DATE = f"SELECT team_match_key, is_home, season_points, season_gd, matches_played_season FROM ({TEAM_FORM})"
+POSITION_ON_DATE = f"SELECT team_match_key, is_home, position_on_date FROM ({TEAM_FORM})"
+
+
+def _league_table_sql(team_rows: str) -> str:
+    return f"""SELECT season, div_code, team_key, played, won, drawn, lost, goals_for, goals_against,
+    goals_for - goals_against AS goal_difference, points,
+    CAST(rank() OVER (PARTITION BY season, div_code ORDER BY points DESC NULLS LAST,
+      goals_for - goals_against DESC NULLS LAST, goals_for DESC NULLS LAST) AS INTEGER) AS position
+  FROM (SELECT season, div_code, team_key, count(*) AS played,
+      CAST(count(*) FILTER (WHERE result = 'W') AS BIGINT) AS won,
+      CAST(count(*) FILTER (WHERE result = 'D') AS BIGINT) AS drawn,
+      CAST(count(*) FILTER (WHERE result = 'L') AS BIGINT) AS lost,
+      CAST(sum(goals_for) AS BIGINT) AS goals_for, CAST(sum(goals_against) AS BIGINT) AS goals_against,
+      CAST(sum(points) AS BIGINT) AS points
+    FROM ({team_rows}) GROUP BY season, div_code, team_key)"""
+
+
+LEAGUE_TABLE = _league_table_sql(TEAM_MATCHES)
+
+HEAD_TO_HEAD = f"""SELECT h.opponent_key, h.team_key, matches, wins, draws, losses, goals_for, goals_against, points_per_game,
+    t.team_name, o.team_name AS opponent_name
+  FROM (SELECT team_key, opponent_key, count(*) AS matches,
+      CAST(count(*) FILTER (WHERE points = 3) AS BIGINT) AS wins,
+      CAST(count(*) FILTER (WHERE points = 1) AS BIGINT) AS draws,
+      CAST(count(*) FILTER (WHERE points = 0) AS BIGINT) AS losses,
+      CAST(sum(goals_for) AS BIGINT) AS goals_for, CAST(sum(goals_against) AS BIGINT) AS goals_against,
+      sum(points) / count(*) AS points_per_game
+    FROM ({TEAM_MATCHES}) GROUP BY team_key, opponent_key) h
+  LEFT JOIN ({TEAM_DIMENSION}) t ON t.team_key = h.team_key
+  LEFT JOIN ({TEAM_DIMENSION}) o ON o.team_key = h.opponent_key"""
+
+HOME_ADVANTAGE = f"""SELECT team_key, div_code, season, ppg_home, ppg_away, ppg_home - ppg_away AS home_advantage
+  FROM (SELECT team_key, div_code, season, avg(points) FILTER (WHERE is_home) AS ppg_home,
+      avg(points) FILTER (WHERE NOT is_home) AS ppg_away
+    FROM ({TEAM_MATCHES}) GROUP BY team_key, div_code, season)"""
