@@ -26,19 +26,25 @@ from touchline.functions import (
     season_start,
     season_start_year,
 )
+from touchline.operators import profiles
+from touchline.operators.checks import run_checks
 from touchline.operators.dedupe import keep_latest as keep_latest_rows
-from touchline.plans import marts
+from touchline.operators.slices import replace_slices as replace_slice_rows
+from touchline.plans import marts, quality
+from touchline.plans.build import materialize
 from touchline.plans.staging import MATCH_IDENTITY, stage_matches as stage, typed_rows
 from touchline.plans.warehouse import full_build
 from touchline.schemas import COUNT_COLUMNS, ODDS_COLUMNS
 from touchline.session import new_work_folder
 from touchline.sources import tables
-from touchline.sources.inputs import read_raw, table_path
+from touchline.sources.inputs import read_published_standings, read_raw, table_path
 
 UTC = dt.timezone.utc
 # The moment the scheduled run of these inputs starts, and the previous night's build.
 RUN_TIME = dt.datetime(2027, 1, 10, 6, 0, 0, tzinfo=UTC)
 PREVIOUS_BUILD_TIME = dt.datetime(2027, 1, 9, 6, 0, 0, tzinfo=UTC)
+AS_OF = RUN_TIME
+CURRENT_SEASON = "2627"
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,3 +223,117 @@ def home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_folder(spark, "home_advantage")
     table = full_build(_landed(spark, data_dir)).home_advantage()
     return tables.publish_table(table, f"home_advantage_{work.rsplit('-', 1)[1]}", f"{work}/home_advantage")
+
+
+# ---------------------------------------------------------------- data quality
+
+
+
+
+def _models(spark: SparkSession, data_dir: str):
+    return full_build(_landed(spark, data_dir))
+
+
+def _published(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_published_standings(spark, table_path(data_dir, "published_standings"))
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged matches NULL in a required column."""
+    return quality.check_not_null(_models(spark, data_dir))
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated key values in staging, dimensions, facts and team rows."""
+    return quality.check_unique(_models(spark, data_dir))
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League codes, result codes and W/D/L labels outside their accepted lists."""
+    return quality.check_accepted_values(_models(spark, data_dir))
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose season or team key has no dimension row."""
+    return quality.check_relationships(_models(spark, data_dir))
+
+
+def check_same_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged matches of a team against itself."""
+    return quality.check_same_team(_models(spark, data_dir))
+
+
+def check_goals_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts with home goals outside 0..15."""
+    return quality.check_goals_range(_models(spark, data_dir))
+
+
+def check_odds_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts with home odds outside 1.0..100."""
+    return quality.check_odds_range(_models(spark, data_dir))
+
+
+def check_season_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed seasons with fewer than 1,500 fact rows."""
+    return quality.check_season_size(_models(spark, data_dir), 1500, CURRENT_SEASON)
+
+
+def check_team_rows_double(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row when team rows are not twice the fact rows."""
+    return quality.check_team_rows_double(_models(spark, data_dir))
+
+
+def check_league_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League-seasons whose wins and losses or goals for and against do not balance."""
+    return quality.check_league_balance(_models(spark, data_dir).standings())
+
+
+def check_dates_in_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts dated outside the season they carry."""
+    return quality.check_dates_in_season(_models(spark, data_dir))
+
+
+def reconcile_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences between computed standings and the publisher's tables."""
+    m = _models(spark, data_dir)
+    return quality.reconcile_standings(m.standings(), m.teams, _published(spark, data_dir))
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long before the run the raw table was last loaded: pass, warn or error."""
+    return quality.source_freshness(_landed(spark, data_dir), AS_OF)
+
+
+def event_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest match date per league in the current season after the late slices replaced theirs."""
+    raw = replace_slice_rows(_landed(spark, data_dir), _late(spark, data_dir))
+    return quality.event_freshness(stage(raw), CURRENT_SEASON, AS_OF.date())
+
+
+def slice_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per raw slice and how many fill kick-off time, referee, odds and shots."""
+    return profiles.fill_profile(
+        _landed(spark, data_dir),
+        ["season", "div_code"],
+        {"time_filled": "time_raw", "referee_filled": "referee", "odds_filled": "odds_home", "shots_filled": "home_shots"},
+    )
+
+
+def check_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole data-quality suite over the full build: failures and status per check."""
+    work = new_work_folder(spark, "check_report")
+    m = materialize(_models(spark, data_dir), work)
+    checks_by_name = quality.suite(m, m.standings(), _published(spark, data_dir))
+    return run_checks(checks_by_name)
+
+
+def wrong_season_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw slices holding rows dated outside the season they were loaded under."""
+    return profiles.rows_outside_season(_landed(spark, data_dir))
+
+
+def duplicate_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines repeating another line exactly, counted per landed file."""
+    return profiles.repeated_lines(_landed(spark, data_dir), ["season", "div_code", "_source_file"]).select(
+        "season", "div_code", "_source_file", "lines", "distinct_lines", "extra_copies"
+    )

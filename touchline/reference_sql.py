@@ -221,3 +221,113 @@ HOME_ADVANTAGE = f"""SELECT team_key, div_code, season, ppg_home, ppg_away, ppg_
   FROM (SELECT team_key, div_code, season, avg(points) FILTER (WHERE is_home) AS ppg_home,
       avg(points) FILTER (WHERE NOT is_home) AS ppg_away
     FROM ({TEAM_MATCHES}) GROUP BY team_key, div_code, season)"""
+
+# ---------------------------------------------------------------- data quality
+
+CHECK_NOT_NULL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, match_key FROM ({STAGED_MATCHES}) WHERE {c} IS NULL"
+    for c in ["match_key", "season", "match_date", "home_team", "away_team", "home_goals", "away_goals", "full_time_result"]
+)
+
+
+def _unique_sql(table: str, column: str, source: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, CAST({column} AS VARCHAR) AS value, count(*) AS occurrences "
+        f"FROM ({source}) WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1"
+    )
+
+
+CHECK_UNIQUE = "\nUNION ALL\n".join(
+    [
+        _unique_sql("stage_matches", "match_key", STAGED_MATCHES),
+        _unique_sql("team_dimension", "team_key", TEAM_DIMENSION),
+        _unique_sql("team_dimension", "team_name", TEAM_DIMENSION),
+        _unique_sql("season_dimension", "season_key", SEASON_DIMENSION),
+        _unique_sql("match_facts", "match_key", MATCH_FACTS),
+        _unique_sql("team_matches", "team_match_key", TEAM_MATCHES),
+    ]
+)
+
+
+def _accepted_sql(table: str, column: str, source: str, values: list[str]) -> str:
+    listed = ", ".join(f"'{v}'" for v in values)
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS value, count(*) AS occurrences "
+        f"FROM ({source}) WHERE {column} IS NOT NULL AND {column} NOT IN ({listed}) GROUP BY {column}"
+    )
+
+
+CHECK_ACCEPTED_VALUES = "\nUNION ALL\n".join(
+    [
+        _accepted_sql("stage_matches", "div_code", STAGED_MATCHES, ["E0", "E1", "SP1", "D1", "I1", "F1"]),
+        _accepted_sql("stage_matches", "full_time_result", STAGED_MATCHES, ["H", "D", "A"]),
+        _accepted_sql("team_matches", "result", TEAM_MATCHES, ["W", "D", "L"]),
+    ]
+)
+
+CHECK_RELATIONSHIPS = f"""WITH f AS ({MATCH_FACTS}), s AS ({SEASON_DIMENSION}), t AS ({TEAM_DIMENSION})
+SELECT 'season' AS column_name, match_key, season AS value FROM f WHERE season IS NOT NULL AND season NOT IN (SELECT season_key FROM s)
+UNION ALL SELECT 'home_team_key', match_key, home_team_key FROM f WHERE home_team_key IS NOT NULL AND home_team_key NOT IN (SELECT team_key FROM t)
+UNION ALL SELECT 'away_team_key', match_key, away_team_key FROM f WHERE away_team_key IS NOT NULL AND away_team_key NOT IN (SELECT team_key FROM t)"""
+
+CHECK_SAME_TEAM = f"SELECT match_key, home_team, away_team FROM ({STAGED_MATCHES}) WHERE home_team = away_team"
+CHECK_GOALS_RANGE = f"SELECT match_key, home_goals FROM ({MATCH_FACTS}) WHERE home_goals < 0 OR home_goals > 15"
+CHECK_ODDS_RANGE = f"SELECT match_key, odds_home FROM ({MATCH_FACTS}) WHERE odds_home < 1.0 OR odds_home > 100"
+CHECK_SEASON_SIZE = f"""SELECT season, count(*) AS matches FROM ({MATCH_FACTS}) WHERE season <> '2627'
+  GROUP BY season HAVING count(*) < 1500"""
+CHECK_TEAM_ROWS_DOUBLE = f"""SELECT team_rows, match_rows FROM (SELECT (SELECT count(*) FROM ({TEAM_MATCHES})) AS team_rows,
+  (SELECT count(*) FROM ({MATCH_FACTS})) AS match_rows) WHERE team_rows <> 2 * match_rows"""
+CHECK_LEAGUE_BALANCE = f"""SELECT season, div_code, won, lost, goals_for, goals_against FROM (
+  SELECT season, div_code, CAST(sum(won) AS BIGINT) AS won, CAST(sum(lost) AS BIGINT) AS lost,
+    CAST(sum(goals_for) AS BIGINT) AS goals_for, CAST(sum(goals_against) AS BIGINT) AS goals_against
+  FROM ({LEAGUE_TABLE}) GROUP BY season, div_code)
+  WHERE won IS DISTINCT FROM lost OR goals_for IS DISTINCT FROM goals_against OR won IS NULL OR goals_for IS NULL"""
+CHECK_DATES_IN_SEASON = f"""SELECT match_key, season, match_date FROM ({MATCH_FACTS})
+  WHERE match_date < make_date(2000 + CAST(left(season, 2) AS INTEGER), 7, 1)
+     OR match_date > make_date(2001 + CAST(left(season, 2) AS INTEGER), 6, 30)"""
+
+RECONCILE_STANDINGS = f"""WITH mine AS (
+    SELECT l.season, l.div_code, t.team_name, l.position, l.points, l.goal_difference
+    FROM ({LEAGUE_TABLE}) l JOIN ({TEAM_DIMENSION}) t ON t.team_key = l.team_key
+    WHERE (l.season, l.div_code) IN (SELECT DISTINCT season, div_code FROM published_standings)),
+  official AS (SELECT DISTINCT season, div_code, team_name, position, points, goal_difference FROM published_standings)
+SELECT coalesce(m.season, o.season) AS season, coalesce(m.div_code, o.div_code) AS div_code,
+    coalesce(m.team_name, o.team_name) AS team_name,
+    m.position AS my_position, o.position AS official_position, m.points AS my_points, o.points AS official_points,
+    m.goal_difference AS my_goal_difference, o.goal_difference AS official_goal_difference
+  FROM mine m FULL OUTER JOIN official o ON m.season = o.season AND m.div_code = o.div_code AND m.team_name = o.team_name
+  WHERE m.team_name IS NULL OR o.team_name IS NULL OR m.position IS DISTINCT FROM o.position
+     OR m.points IS DISTINCT FROM o.points OR m.goal_difference IS DISTINCT FROM o.goal_difference"""
+
+SOURCE_FRESHNESS = """SELECT max_loaded_at,
+    CAST(floor((epoch_us(TIMESTAMPTZ '2027-01-10 06:00:00+00') - epoch_us(max_loaded_at)) / 3600000000) AS BIGINT) AS age_hours,
+    CASE WHEN max_loaded_at IS NULL OR TIMESTAMPTZ '2027-01-10 06:00:00+00' - max_loaded_at > INTERVAL 15 DAY THEN 'error'
+         WHEN TIMESTAMPTZ '2027-01-10 06:00:00+00' - max_loaded_at > INTERVAL 8 DAY THEN 'warn' ELSE 'pass' END AS status
+  FROM (SELECT max(_loaded_at) AS max_loaded_at FROM landed_matches)"""
+
+REPLACED_RAW = """SELECT * FROM landed_matches l WHERE NOT EXISTS (
+    SELECT 1 FROM late_loads n WHERE n.season = l.season AND n.div_code = l.div_code)
+  UNION ALL SELECT * FROM late_loads"""
+
+EVENT_FRESHNESS = f"""SELECT div_code, last_match_date, CAST(DATE '2027-01-10' - last_match_date AS INTEGER) AS days_quiet,
+    CASE WHEN DATE '2027-01-10' - last_match_date > 15 THEN 'error' WHEN DATE '2027-01-10' - last_match_date > 8 THEN 'warn'
+         ELSE 'pass' END AS status
+  FROM (SELECT div_code, max(match_date) AS last_match_date FROM ({_staged_sql(f'({REPLACED_RAW})')})
+        WHERE season = '2627' GROUP BY div_code)"""
+
+SLICE_PROFILE = """SELECT season, div_code, count(*) AS rows, count(time_raw) AS time_filled, count(referee) AS referee_filled,
+    count(odds_home) AS odds_filled, count(home_shots) AS shots_filled FROM landed_matches GROUP BY season, div_code"""
+
+WRONG_SEASON_AUDIT = f"""SELECT season, div_code, rows, dated_rows, outside_rows FROM (
+  SELECT season, div_code, count(*) AS rows, count(d) AS dated_rows,
+    count(*) FILTER (WHERE d IS NOT NULL AND (NOT valid OR d < make_date(2000 + y, 7, 1) OR d > make_date(2001 + y, 6, 30))) AS outside_rows,
+    bool_and(valid) AS all_valid
+  FROM (SELECT season, div_code, {_date_sql('date_raw')} AS d,
+          coalesce(regexp_full_match(season, '[0-9]{{4}}') AND TRY_CAST(right(season, 2) AS INTEGER) = (TRY_CAST(left(season, 2) AS INTEGER) + 1) % 100, FALSE) AS valid,
+          TRY_CAST(left(season, 2) AS INTEGER) AS y FROM landed_matches)
+  GROUP BY season, div_code) WHERE outside_rows > 0 OR NOT all_valid"""
+
+DUPLICATE_LINE_AUDIT = """SELECT season, div_code, _source_file, lines, distinct_lines, lines - distinct_lines AS extra_copies FROM (
+  SELECT season, div_code, _source_file, CAST(sum(n) AS BIGINT) AS lines, count(*) AS distinct_lines
+  FROM (SELECT *, count(*) AS n FROM landed_matches GROUP BY ALL) GROUP BY season, div_code, _source_file)
+  WHERE lines > distinct_lines"""
