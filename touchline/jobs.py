@@ -30,13 +30,17 @@ from touchline.operators import profiles
 from touchline.operators.checks import run_checks
 from touchline.operators.dedupe import keep_latest as keep_latest_rows
 from touchline.operators.slices import replace_slices as replace_slice_rows
+from touchline.plans import incremental as incremental_plan
 from touchline.plans import marts, quality
 from touchline.plans.build import materialize
+from touchline.plans.incremental import LateRun, full_refresh_into, late_run, merge_into
 from touchline.plans.staging import MATCH_IDENTITY, stage_matches as stage, typed_rows
 from touchline.plans.warehouse import full_build
 from touchline.schemas import COUNT_COLUMNS, ODDS_COLUMNS
 from touchline.session import new_work_folder
 from touchline.sources import tables
+from touchline.sources.raw_table import RawTable, create_database
+from touchline.sources.versioned import VersionedTable
 from touchline.sources.inputs import read_published_standings, read_raw, table_path
 
 UTC = dt.timezone.utc
@@ -337,3 +341,106 @@ def duplicate_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.repeated_lines(_landed(spark, data_dir), ["season", "div_code", "_source_file"]).select(
         "season", "div_code", "_source_file", "lines", "distinct_lines", "extra_copies"
     )
+
+
+# ---------------------------------------------------------------- raw slices and incremental builds
+
+
+def _run_database(spark: SparkSession, label: str) -> tuple[str, str]:
+    """A fresh database for one run's tables, located in the shared work folder."""
+    work = new_work_folder(spark, label)
+    db = f"touchline_{label}_{work.rsplit('-', 1)[1]}"
+    create_database(spark, db, f"{work}/warehouse")
+    return db, work
+
+
+def _raw_table_from(spark: SparkSession, db: str, rows: DataFrame) -> RawTable:
+    table = RawTable.create(spark, f"{db}.raw_matches")
+    table.replace_slices(rows)
+    return table
+
+
+def replace_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table after the late slices overwrote theirs; every other slice is untouched."""
+    db, _ = _run_database(spark, "replace_slices")
+    table = _raw_table_from(spark, db, _landed(spark, data_dir))
+    table.replace_slices(_late(spark, data_dir))
+    return table.read()
+
+
+def purge_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table after dropping the slices that hold rows outside their season."""
+    db, _ = _run_database(spark, "purge_slices")
+    landed = _landed(spark, data_dir)
+    table = _raw_table_from(spark, db, landed)
+    wrong = profiles.rows_outside_season(landed).select("season", "div_code").collect()
+    table.purge([(r["season"], r["div_code"]) for r in wrong])
+    return table.read()
+
+
+def _late_run(spark: SparkSession, data_dir: str) -> LateRun:
+    return late_run(_landed(spark, data_dir), _late(spark, data_dir), lookback_days=3)
+
+
+def since_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts of the late run loaded after the previous table's latest load minus three days."""
+    return _late_run(spark, data_dir).changes
+
+
+def _merged_table(spark: SparkSession, data_dir: str, label: str) -> tuple[VersionedTable, str]:
+    """The previous facts committed as version 1, then the late run merged in as version 2."""
+    work = new_work_folder(spark, label)
+    table = VersionedTable(spark, f"{work}/fct_match")
+    log_path = f"{work}/pipeline_log"
+    full_refresh_into(table, _landed(spark, data_dir), log_path, "dev", "run-1", PREVIOUS_BUILD_TIME)
+    raw = replace_slice_rows(_landed(spark, data_dir), _late(spark, data_dir))
+    merge_into(table, raw, 3, log_path, "dev", "run-2", RUN_TIME)
+    return table, log_path
+
+
+def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after merging the late run's changes by match key, written and logged."""
+    table, _ = _merged_table(spark, data_dir, "incremental_upsert")
+    return table.read()
+
+
+def upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source, updated and inserted row counts of the late run's merge."""
+    return _late_run(spark, data_dir).counts()
+
+
+def full_refresh_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table rebuilt from scratch after the late slices replaced theirs, published."""
+    work = new_work_folder(spark, "full_refresh_facts")
+    facts = _late_run(spark, data_dir).full_refresh()
+    return tables.publish_table(facts, f"fct_match_{work.rsplit('-', 1)[1]}", f"{work}/fct_match")
+
+
+def incremental_vs_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match keys where the incremental merge and a full refresh disagree."""
+    run = _late_run(spark, data_dir)
+    return incremental_plan.incremental_vs_full_refresh(run.merged(), run.full_refresh())
+
+
+def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged fact rows whose match no longer exists in staging."""
+    run = _late_run(spark, data_dir)
+    return incremental_plan.orphan_facts(run.merged(), run.staged())
+
+
+def standings_change_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standings values that moved when the late run was merged."""
+    run = _late_run(spark, data_dir)
+    return incremental_plan.standings_change(run.previous, run.merged())
+
+
+def check_fact_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row when the merged fact table's count differs from the staged match count."""
+    run = _late_run(spark, data_dir)
+    return incremental_plan.fact_count_check(run.merged(), run.staged())
+
+
+def build_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The build log after the full build and the late run's merge: one row per build."""
+    _, log_path = _merged_table(spark, data_dir, "build_log")
+    return tables.read_build_log(spark, log_path)

@@ -99,20 +99,26 @@ def dates_outside_season(df: DataFrame, date_col: str = "match_date", season_col
 
 
 def reconcile(
-    mine: DataFrame, official: DataFrame, keys: list[str], columns: list[str]
+    mine: DataFrame,
+    official: DataFrame,
+    keys: list[str],
+    columns: list[str],
+    names: tuple[str, str] = ("my_{}", "official_{}"),
 ) -> DataFrame:
     """Full outer comparison on ``keys``: rows on one side only or differing in any of ``columns``.
 
-    Output holds the keys, then ``my_<c>`` and ``official_<c>`` per column, NULL where a side is absent.
-    Values compare NULL-safely, so NULL on one side against a number is a difference.
+    Output holds the keys, then the two sides' values per column named by ``names`` (``my_<c>`` and
+    ``official_<c>`` by default), NULL where a side is absent. Values compare NULL-safely, so NULL on one
+    side against a number is a difference.
     """
-    left = mine.select(*keys, *[F.col(c).alias(f"my_{c}") for c in columns], F.lit(True).alias("_mine"))
-    right = official.select(*keys, *[F.col(c).alias(f"official_{c}") for c in columns], F.lit(True).alias("_official"))
+    a_name, b_name = names
+    left = mine.select(*keys, *[F.col(c).alias(a_name.format(c)) for c in columns], F.lit(True).alias("_mine"))
+    right = official.select(*keys, *[F.col(c).alias(b_name.format(c)) for c in columns], F.lit(True).alias("_official"))
     joined = left.join(right, keys, "full_outer")
     differs = F.col("_mine").isNull() | F.col("_official").isNull()
     for c in columns:
-        differs = differs | ~F.col(f"my_{c}").eqNullSafe(F.col(f"official_{c}"))
-    out = [c for col in columns for c in (f"my_{col}", f"official_{col}")]
+        differs = differs | ~F.col(a_name.format(c)).eqNullSafe(F.col(b_name.format(c)))
+    out = [c for col in columns for c in (a_name.format(col), b_name.format(col))]
     return joined.where(differs).select(*keys, *out)
 
 

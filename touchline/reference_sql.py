@@ -331,3 +331,68 @@ DUPLICATE_LINE_AUDIT = """SELECT season, div_code, _source_file, lines, distinct
   SELECT season, div_code, _source_file, CAST(sum(n) AS BIGINT) AS lines, count(*) AS distinct_lines
   FROM (SELECT *, count(*) AS n FROM landed_matches GROUP BY ALL) GROUP BY season, div_code, _source_file)
   WHERE lines > distinct_lines"""
+
+# ---------------------------------------------------------------- slices and incremental builds
+
+_FACT_COLUMNS = (
+    ["match_key", "match_date", "kickoff_time", "season", "div_code", "home_team_key", "away_team_key", "home_goals", "away_goals", "full_time_result"]
+    + _COUNTS
+    + _ODDS
+    + ["referee", "home_points", "away_points", "_loaded_at"]
+)
+_RAW_COLUMNS = (
+    "div_raw, date_raw, time_raw, home_team, away_team, ft_home_goals, ft_away_goals, ft_result, ht_home_goals, "
+    "ht_away_goals, ht_result, home_shots, away_shots, home_shots_on_target, away_shots_on_target, home_corners, "
+    "away_corners, home_fouls, away_fouls, home_yellows, away_yellows, home_reds, away_reds, odds_home, odds_draw, "
+    "odds_away, referee, season, div_code, _loaded_at, _source_file"
+)
+
+REPLACE_SLICES = f"SELECT {_RAW_COLUMNS} FROM ({REPLACED_RAW})"
+
+PURGE_SLICES = f"""SELECT {_RAW_COLUMNS} FROM landed_matches
+  WHERE (season, div_code) NOT IN (SELECT season, div_code FROM ({WRONG_SEASON_AUDIT}))"""
+
+_PREVIOUS_FACTS = MATCH_FACTS
+_LATE_FACTS = _facts_sql(_staged_sql(f"({REPLACED_RAW})"))
+
+SINCE_WATERMARK = f"""SELECT * FROM ({_LATE_FACTS})
+  WHERE _loaded_at > (SELECT coalesce(max(_loaded_at), TIMESTAMPTZ '1900-01-01 00:00:00+00') FROM ({_PREVIOUS_FACTS})) - INTERVAL 3 DAY"""
+
+INCREMENTAL_UPSERT = f"""SELECT * FROM ({_PREVIOUS_FACTS}) p WHERE match_key NOT IN (SELECT match_key FROM ({SINCE_WATERMARK}))
+  UNION ALL SELECT * FROM ({SINCE_WATERMARK})"""
+
+UPSERT_COUNTS = f"""SELECT count(*) AS source_rows,
+    count(*) FILTER (WHERE match_key IN (SELECT match_key FROM ({_PREVIOUS_FACTS}))) AS updated_rows,
+    count(*) FILTER (WHERE match_key NOT IN (SELECT match_key FROM ({_PREVIOUS_FACTS}))) AS inserted_rows
+  FROM ({SINCE_WATERMARK})"""
+
+FULL_REFRESH_FACTS = _LATE_FACTS
+
+_DIFFERS = " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in _FACT_COLUMNS if c != "match_key")
+
+INCREMENTAL_VS_FULL_REFRESH = f"""SELECT coalesce(a.match_key, b.match_key) AS match_key,
+    CASE WHEN b.match_key IS NULL THEN 'only_incremental' WHEN a.match_key IS NULL THEN 'only_full' ELSE 'values_differ' END AS kind
+  FROM ({INCREMENTAL_UPSERT}) a FULL OUTER JOIN ({FULL_REFRESH_FACTS}) b ON a.match_key = b.match_key
+  WHERE a.match_key IS NULL OR b.match_key IS NULL OR {_DIFFERS}"""
+
+_LATE_STAGED = _staged_sql(f"({REPLACED_RAW})")
+
+ORPHAN_FACTS = f"""SELECT match_key, match_date, season, div_code, home_team_key, away_team_key FROM ({INCREMENTAL_UPSERT})
+  WHERE match_key NOT IN (SELECT match_key FROM ({_LATE_STAGED}))"""
+
+STANDINGS_CHANGE_AFTER_MERGE = f"""SELECT coalesce(b.season, a.season) AS season, coalesce(b.div_code, a.div_code) AS div_code,
+    coalesce(b.team_key, a.team_key) AS team_key, b.points AS points_before, a.points AS points_after,
+    b.goal_difference AS goal_difference_before, a.goal_difference AS goal_difference_after,
+    b.position AS position_before, a.position AS position_after
+  FROM ({_league_table_sql(_team_rows_sql(_PREVIOUS_FACTS))}) b
+  FULL OUTER JOIN ({_league_table_sql(_team_rows_sql(INCREMENTAL_UPSERT))}) a
+    ON a.season = b.season AND a.div_code = b.div_code AND a.team_key = b.team_key
+  WHERE a.team_key IS NULL OR b.team_key IS NULL OR a.points IS DISTINCT FROM b.points
+     OR a.goal_difference IS DISTINCT FROM b.goal_difference OR a.position IS DISTINCT FROM b.position"""
+
+CHECK_FACT_COUNT = f"""SELECT fact_rows, staged_rows FROM (SELECT (SELECT count(*) FROM ({INCREMENTAL_UPSERT})) AS fact_rows,
+  (SELECT count(*) FROM ({_LATE_STAGED})) AS staged_rows) WHERE fact_rows <> staged_rows"""
+
+BUILD_LOG = f"""SELECT TIMESTAMP '2027-01-09 06:00:00' AS logged_at, 'dev' AS target, 'fct_match' AS model,
+    (SELECT count(*) FROM ({_PREVIOUS_FACTS})) AS row_count, 'run-1' AS invocation_id
+  UNION ALL SELECT TIMESTAMP '2027-01-10 06:00:00', 'dev', 'fct_match', (SELECT count(*) FROM ({INCREMENTAL_UPSERT})), 'run-2'"""

@@ -1,0 +1,62 @@
+"""A table whose every rewrite goes to a new folder and becomes current only when committed.
+
+Each version is a complete Parquet table under ``<root>/v=<n>``; ``<root>/_commits`` is an append-only
+Parquet log of committed version numbers. Readers see the highest committed version, so a rewrite that
+stops part way leaves the previous version current and readable, and rerunning it simply writes the same
+version again before committing it.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+
+COMMITS_SCHEMA = StructType([StructField("version", LongType()), StructField("committed_at", TimestampType())])
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMITS_SCHEMA).parquet(f"{self.root}/_commits")
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+
+    def current_version(self) -> int | None:
+        commits = self._commits()
+        if commits is None:
+            return None
+        return commits.agg(F.max("version")).first()[0]
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/v={version}"
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        version = self.current_version() if version is None else version
+        if version is None:
+            return None
+        return self.spark.read.parquet(self.path(version))
+
+    def write(self, df: DataFrame, version: int) -> None:
+        """Write a version's files; it stays invisible to readers until committed."""
+        df.write.mode("overwrite").parquet(self.path(version))
+
+    def commit(self, version: int, at: dt.datetime | None = None) -> None:
+        at = at or dt.datetime.now(dt.timezone.utc)
+        row = self.spark.createDataFrame([(version, at)], COMMITS_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+
+    def replace(self, df: DataFrame, at: dt.datetime | None = None) -> int:
+        """Write ``df`` as the next version, then commit it; returns the new version number."""
+        version = (self.current_version() or 0) + 1
+        self.write(df, version)
+        self.commit(version, at)
+        return version
