@@ -29,19 +29,20 @@ from touchline.functions import (
 from touchline.operators import profiles
 from touchline.operators.checks import run_checks
 from touchline.operators.dedupe import keep_latest as keep_latest_rows
+from touchline.operators import upsert as upsert_ops
 from touchline.operators.slices import replace_slices as replace_slice_rows
 from touchline.plans import incremental as incremental_plan
-from touchline.plans import marts, quality
+from touchline.plans import ingest, marts, quality
 from touchline.plans.build import materialize
 from touchline.plans.incremental import LateRun, full_refresh_into, late_run, merge_into
 from touchline.plans.staging import MATCH_IDENTITY, stage_matches as stage, typed_rows
 from touchline.plans.warehouse import full_build
-from touchline.schemas import COUNT_COLUMNS, ODDS_COLUMNS
+from touchline.schemas import ARCHIVE_SCHEMA, COUNT_COLUMNS, ODDS_COLUMNS
 from touchline.session import new_work_folder
-from touchline.sources import tables
+from touchline.sources import downloads, tables
 from touchline.sources.raw_table import RawTable, create_database
 from touchline.sources.versioned import VersionedTable
-from touchline.sources.inputs import read_published_standings, read_raw, table_path
+from touchline.sources.inputs import read_fetched_files, read_published_standings, read_raw, table_path
 
 UTC = dt.timezone.utc
 # The moment the scheduled run of these inputs starts, and the previous night's build.
@@ -444,3 +445,83 @@ def build_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The build log after the full build and the late run's merge: one row per build."""
     _, log_path = _merged_table(spark, data_dir, "build_log")
     return tables.read_build_log(spark, log_path)
+
+
+# ---------------------------------------------------------------- ingest of downloaded files
+
+
+def _fetched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_fetched_files(spark, table_path(data_dir, "fetched_files"))
+
+
+def screen_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per download: length, usable or not, and whether it is its slice's effective download."""
+    return downloads.screen_files(_fetched(spark, data_dir)).select(
+        "file_id", "season", "div_code", "status", "chars", "usable", "effective"
+    )
+
+
+def read_source_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw text rows parsed from every usable download under the fixed raw column names."""
+    return downloads.read_source_csv(_fetched(spark, data_dir))
+
+
+def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable download's header against the raw mapping: missing, extra and reordered columns."""
+    return downloads.header_drift(_fetched(spark, data_dir))
+
+
+def slice_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per readable requested slice: its dated rows, date range, and whether all dates lie in season."""
+    return ingest.slice_guard(ingest.plan_load(_fetched(spark, data_dir)))
+
+
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One verdict per requested slice of the load run, with row and date counts."""
+    return ingest.load_report(ingest.plan_load(_fetched(spark, data_dir)))
+
+
+def _load_into_raw(spark: SparkSession, data_dir: str, files: DataFrame, label: str):
+    db, work = _run_database(spark, label)
+    raw = _raw_table_from(spark, db, _landed(spark, data_dir))
+    result = ingest.load_slices(
+        spark,
+        files,
+        raw,
+        RUN_TIME,
+        f"{work}/landing",
+        f"{work}/archive",
+        ingest.RunLedger(spark, f"{work}/_ledger"),
+    )
+    return raw, work, result
+
+
+def load_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table after the daily load and backfill replaced each loaded slice."""
+    raw, _, _ = _load_into_raw(spark, data_dir, _fetched(spark, data_dir), "load_slices")
+    return raw.read()
+
+
+def write_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded slices as landed: Parquet partitioned by season and league, read back."""
+    work = new_work_folder(spark, "write_landing")
+    plan = ingest.plan_load(_fetched(spark, data_dir))
+    ingest.land(plan, RUN_TIME, f"{work}/landing")
+    return ingest.read_landing(spark, f"{work}/landing")
+
+
+def archive_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original text of every loaded file, one record per season and league, read back."""
+    work = new_work_folder(spark, "archive_source")
+    ingest.archive(ingest.plan_load(_fetched(spark, data_dir)), f"{work}/archive")
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{work}/archive").select("season", "div_code", "url", "text", "chars")
+
+
+def backfill_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updated and inserted matches when the raw table restaged after the load is merged into the facts."""
+    landed = _landed(spark, data_dir)
+    previous = full_build(landed).facts
+    plan = ingest.plan_load(_fetched(spark, data_dir))
+    reloaded = replace_slice_rows(landed, plan.stamped_rows(RUN_TIME))
+    changes = incremental_plan.recent_facts(reloaded, previous, lookback_days=3)
+    return upsert_ops.upsert_counts(previous, changes, ["match_key"])

@@ -167,3 +167,13 @@ BUILD_LOG_SCHEMA = StructType(
 
 # The six top-flight and second-tier leagues the warehouse accepts by default.
 DEFAULT_LEAGUES = ["E0", "E1", "SP1", "D1", "I1", "F1"]
+
+ARCHIVE_SCHEMA = StructType(
+    [
+        StructField("url", StringType()),
+        StructField("text", StringType()),
+        StructField("chars", IntegerType()),
+        StructField("season", StringType()),
+        StructField("div_code", StringType()),
+    ]
+)
