@@ -33,6 +33,7 @@ from touchline.operators import upsert as upsert_ops
 from touchline.operators.slices import replace_slices as replace_slice_rows
 from touchline.plans import incremental as incremental_plan
 from touchline.plans import ingest, marts, quality
+from touchline.plans import build
 from touchline.plans.build import materialize
 from touchline.plans.incremental import LateRun, full_refresh_into, late_run, merge_into
 from touchline.plans.staging import MATCH_IDENTITY, stage_matches as stage, typed_rows
@@ -42,6 +43,7 @@ from touchline.session import new_work_folder
 from touchline.sources import downloads, tables
 from touchline.sources.raw_table import RawTable, create_database
 from touchline.sources.versioned import VersionedTable
+from touchline.streaming import fact_merge, file_ingest
 from touchline.sources.inputs import read_fetched_files, read_published_standings, read_raw, table_path
 
 UTC = dt.timezone.utc
@@ -525,3 +527,127 @@ def backfill_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     reloaded = replace_slice_rows(landed, plan.stamped_rows(RUN_TIME))
     changes = incremental_plan.recent_facts(reloaded, previous, lookback_days=3)
     return upsert_ops.upsert_counts(previous, changes, ["match_key"])
+
+
+# ---------------------------------------------------------------- nightly builds and publishing
+
+
+def _warehouse_build(spark: SparkSession, data_dir: str, work: str) -> tuple[list, dict]:
+    landed = _landed(spark, data_dir)
+    open_, _, _ = build.gate_open(quality.source_freshness(landed, AS_OF))
+    models = build.warehouse_models(
+        staged=lambda: stage(landed),
+        facts=lambda t: marts.match_facts(t["stage_matches"]),
+        published_standings=_published(spark, data_dir),
+    )
+    report, published = build.run_models(spark, models, f"{work}/models", gate_open=open_)
+    build.log_fact_build(published, f"{work}/pipeline_log", "dev", "nightly", RUN_TIME)
+    return report, published
+
+
+def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly full build under the freshness gate and the checks: one status row per model."""
+    work = new_work_folder(spark, "warehouse_build")
+    report, _ = _warehouse_build(spark, data_dir, work)
+    return build.build_report(spark, report)
+
+
+def _incremental_build(spark: SparkSession, new_raw: DataFrame, previous_raw: DataFrame, published_standings: DataFrame, work: str):
+    """Merge recent loads of ``new_raw`` into facts built from ``previous_raw``, rebuild everything downstream."""
+    open_, _, _ = build.gate_open(quality.source_freshness(new_raw, AS_OF))
+    table = VersionedTable(spark, f"{work}/fct_match")
+    log_path = f"{work}/pipeline_log"
+
+    def merged_facts(tables: dict) -> DataFrame:
+        full_refresh_into(table, previous_raw, log_path, "dev", "previous", PREVIOUS_BUILD_TIME)
+        merge_into(table, new_raw, 3, log_path, "dev", "incremental", RUN_TIME)
+        return table.read()
+
+    def fact_count(tables: dict) -> dict:
+        return {"check_fact_count": incremental_plan.fact_count_check(tables["match_facts"], tables["stage_matches"])}
+
+    models = build.warehouse_models(
+        staged=lambda: stage(new_raw),
+        facts=merged_facts,
+        published_standings=published_standings,
+        extra_fact_checks=fact_count,
+    )
+    return build.run_models(spark, models, f"{work}/models", gate_open=open_)
+
+
+def incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly build after late slices landed: merged facts, everything downstream rebuilt, checked."""
+    work = new_work_folder(spark, "incremental_build")
+    new_raw = replace_slice_rows(_landed(spark, data_dir), _late(spark, data_dir))
+    report, _ = _incremental_build(spark, new_raw, _landed(spark, data_dir), _published(spark, data_dir), work)
+    return build.build_report(spark, report)
+
+
+def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled job: load the current season's files, gate on freshness, run the incremental build."""
+    files = _fetched(spark, data_dir).where(F.col("season") == CURRENT_SEASON)
+    raw, work, result = _load_into_raw(spark, data_dir, files, "daily_run")
+    loaded_raw = raw.read()
+    steps = [("load", "failed" if result.failed else "ok", len(result.loaded_slices))]
+    fresh_open, fresh_status, age = build.gate_open(quality.source_freshness(loaded_raw, AS_OF))
+    steps.append(("freshness", fresh_status, age))
+    if result.failed or not fresh_open:
+        steps.append(("build", "not_run", 0))
+    else:
+        report, _ = _incremental_build(spark, loaded_raw, _landed(spark, data_dir), _published(spark, data_dir), work)
+        written = sum(1 for r in report if r[1] == "written")
+        steps.append(("build", "ok" if written == len(report) else "partial", written))
+    return spark.createDataFrame(steps, "step string, status string, detail bigint")
+
+
+def notebook_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish head-to-head records and home advantage, replacing both tables, and count them back."""
+    work = new_work_folder(spark, "notebook_marts")
+    suffix = work.rsplit("-", 1)[1]
+    m = full_build(_landed(spark, data_dir))
+    h2h = tables.publish_table(m.head_to_head(), f"h2h_{suffix}", f"{work}/h2h")
+    advantage = tables.publish_table(m.home_advantage(), f"home_advantage_{suffix}", f"{work}/home_advantage")
+    counts = h2h.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("h2h").alias("table_name"), "row_count")
+    counts = counts.unionByName(
+        advantage.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("home_advantage").alias("table_name"), "row_count")
+    )
+    return counts
+
+
+def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League standings published under a table name, replacing any earlier table, and read by name."""
+    work = new_work_folder(spark, "publish_table")
+    standings = full_build(_landed(spark, data_dir)).standings()
+    return tables.publish_table(standings, f"league_table_{work.rsplit('-', 1)[1]}", f"{work}/league_table")
+
+
+def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table rewritten range-clustered and sorted on (match_date, div_code), read back."""
+    work = new_work_folder(spark, "clustered_write")
+    facts = full_build(_landed(spark, data_dir)).facts
+    return tables.write_clustered(facts, f"{work}/fct_match", ["match_date", "div_code"])
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stream_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after streaming the late slices' rows into it, upserting each match by key."""
+    work = new_work_folder(spark, "stream_fact_merge")
+    table = VersionedTable(spark, f"{work}/fct_match")
+    query = fact_merge.start_fact_merge(
+        spark, data_dir, "late_loads.parquet", table, f"{work}/checkpoint", full_build(_landed(spark, data_dir)).facts
+    )
+    query.awaitTermination()
+    return fact_merge.read_facts(table)
+
+
+def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table after streaming every download into it file by file."""
+    db, work = _run_database(spark, "stream_file_ingest")
+    raw = _raw_table_from(spark, db, _landed(spark, data_dir))
+    query = file_ingest.start_file_ingest(
+        spark, data_dir, "fetched_files.parquet", raw, f"{work}/checkpoint", f"{work}/verdicts"
+    )
+    query.awaitTermination()
+    return raw.read()

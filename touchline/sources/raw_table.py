@@ -48,18 +48,7 @@ class RawTable:
         return self.spark.table(self.name).schema
 
     def ensure_columns(self, schema: StructType = RAW_SCHEMA) -> list[str]:
-        """Append each column of ``schema`` the table lacks, warning once per column; returns their names.
-
-        Existing columns are never dropped or retyped.
-        """
-        present = {f.name for f in self.schema().fields}
-        missing = [f for f in schema.fields if f.name not in present]
-        if missing:
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in missing)
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({cols})")
-            for f in missing:
-                log.warning("raw table %s: added column %s %s", self.name, f.name, f.dataType.simpleString())
-        return [f.name for f in missing]
+        return ensure_columns(self.spark, self.name, schema)
 
     def replace_slices(self, rows: DataFrame) -> None:
         """Overwrite exactly the slices that have rows in ``rows``; all other slices keep theirs.
@@ -88,6 +77,31 @@ class RawTable:
         return df.select(*[c for c in RAW_COLUMNS if c in df.columns], *extra)
 
 
+def ensure_columns(spark: SparkSession, table: str, schema: StructType = RAW_SCHEMA) -> list[str]:
+    """Append each column of ``schema`` the table lacks, warning once per column; returns their names.
+
+    The table is altered in place and its rows are unchanged (added columns read as NULL). Existing
+    columns are never dropped or retyped, even when ``schema`` types them differently.
+    """
+    if not _NAME.match(table):
+        raise ValueError(f"not a table name: {table}")
+    present = {f.name for f in spark.table(table).schema.fields}
+    missing = [f for f in schema.fields if f.name not in present]
+    if missing:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in missing)
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
+        for f in missing:
+            log.warning("table %s: added column %s %s", table, f.name, f.dataType.simpleString())
+    return [f.name for f in missing]
+
+
+def describe_columns(spark: SparkSession, table: str, added: list[str]) -> DataFrame:
+    """One row per column of ``table``: 1-based position, name, Spark type name, and whether just added."""
+    fields = spark.table(table).schema.fields
+    rows = [(i + 1, f.name, f.dataType.simpleString(), f.name in added) for i, f in enumerate(fields)]
+    return spark.createDataFrame(rows, "position int, column_name string, data_type string, added boolean")
+
+
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """A database whose managed tables live under ``location`` (a folder the cluster shares)."""
     if not _NAME.match(name):
