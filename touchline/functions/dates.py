@@ -21,26 +21,28 @@ def _col(c: Column | str) -> Column:
 
 def strip_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing white space, tabs included (``trim`` only removes spaces)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(" \t\n\r\f\u000b"))
 
 
 def parse_day_first(c: Column | str) -> Column:
     """Parse ``d/m/yyyy`` or ``d/m/yy`` text into a DATE; anything else, impossible dates included, is NULL.
 
-    Two-digit years 00-68 mean 2000-2068 and 69-99 mean 1969-1999. Never raises.
+    Two-digit years 00-68 mean 2000-2068 and 69-99 mean 1969-1999. Never raises. One pattern check
+    validates the shape; the parts then come from a plain split.
     """
     text = strip_whitespace(c)
-    day = F.regexp_extract(text, _DAY_FIRST, 1)
-    month = F.regexp_extract(text, _DAY_FIRST, 2)
-    year_text = F.regexp_extract(text, _DAY_FIRST, 3)
+    parts = F.split(text, "/")
+    day = F.element_at(parts, 1).cast("int")
+    month = F.element_at(parts, 2).cast("int")
+    year_text = F.element_at(parts, 3)
     short_year = year_text.cast("int")
     year = (
         F.when(F.length(year_text) == 4, short_year)
         .when(short_year >= _TWO_DIGIT_PIVOT, short_year + 1900)
         .otherwise(short_year + 2000)
     )
-    iso = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"), month, day)
-    return F.when(text.rlike(_DAY_FIRST), F.try_to_date(iso, "yyyy-M-d"))
+    valid = F.try_make_timestamp(year, month, day, F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    return F.when(text.rlike(_DAY_FIRST), valid)
 
 
 def is_season_code(c: Column | str) -> Column:

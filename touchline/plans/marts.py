@@ -178,7 +178,10 @@ def team_form(team_rows: DataFrame) -> DataFrame:
     """Per team-match: form over the previous five matches, season totals to date and rank on the day."""
     base = team_rows.select(*TEAM_FORM_COLUMNS[:11])
     with_form = rolling_form(base, n=5)
-    with_season = season_to_date(with_form)
+    # One exchange on the league-season serves both later windows: (team, season, league) and
+    # (season, league, date) are each clustered by it, and a league-season's size does not grow with data.
+    by_league_season = with_form.repartition("season", "div_code")
+    with_season = season_to_date(by_league_season)
     return position_on_date(with_season).select(*TEAM_FORM_COLUMNS)
 
 

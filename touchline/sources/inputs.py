@@ -11,14 +11,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it yields fewer partitions than the session runs at once.
+
+    A table stored as a few large row groups scans in a few tasks, leaving cores idle for the parsing
+    and casting that follow; a round-robin repartition fixes that. A large table of many files already
+    scans in many tasks and is left alone, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """A raw match table (landed or late slices) read with the 31-column raw contract, never inferred."""
-    return spark.read.schema(RAW_SCHEMA).parquet(path)
+    return spread(spark.read.schema(RAW_SCHEMA).parquet(path))
 
 
 def read_fetched_files(spark: SparkSession, path: str) -> DataFrame:
     """Downloaded source files, one row per download, bodies as text."""
-    return spark.read.schema(FETCHED_FILES_SCHEMA).parquet(path)
+    return spread(spark.read.schema(FETCHED_FILES_SCHEMA).parquet(path))
 
 
 def read_published_standings(spark: SparkSession, path: str) -> DataFrame:
