@@ -1,4 +1,4 @@
-"""Core models compared with independent DuckDB statements over the same tables."""
+"""Every query with a DuckDB statement, compared with it over the same tables."""
 
 import pytest
 
@@ -24,6 +24,34 @@ CORE = {
     "league_table": reference_sql.LEAGUE_TABLE,
     "head_to_head": reference_sql.HEAD_TO_HEAD,
     "home_advantage": reference_sql.HOME_ADVANTAGE,
+    "check_not_null": reference_sql.CHECK_NOT_NULL,
+    "check_unique": reference_sql.CHECK_UNIQUE,
+    "check_accepted_values": reference_sql.CHECK_ACCEPTED_VALUES,
+    "check_relationships": reference_sql.CHECK_RELATIONSHIPS,
+    "check_same_team": reference_sql.CHECK_SAME_TEAM,
+    "check_goals_range": reference_sql.CHECK_GOALS_RANGE,
+    "check_odds_range": reference_sql.CHECK_ODDS_RANGE,
+    "check_season_size": reference_sql.CHECK_SEASON_SIZE,
+    "check_team_rows_double": reference_sql.CHECK_TEAM_ROWS_DOUBLE,
+    "check_league_balance": reference_sql.CHECK_LEAGUE_BALANCE,
+    "check_dates_in_season": reference_sql.CHECK_DATES_IN_SEASON,
+    "reconcile_standings": reference_sql.RECONCILE_STANDINGS,
+    "source_freshness": reference_sql.SOURCE_FRESHNESS,
+    "event_freshness": reference_sql.EVENT_FRESHNESS,
+    "slice_profile": reference_sql.SLICE_PROFILE,
+    "wrong_season_audit": reference_sql.WRONG_SEASON_AUDIT,
+    "duplicate_line_audit": reference_sql.DUPLICATE_LINE_AUDIT,
+    "replace_slices": reference_sql.REPLACE_SLICES,
+    "purge_slices": reference_sql.PURGE_SLICES,
+    "since_watermark": reference_sql.SINCE_WATERMARK,
+    "incremental_upsert": reference_sql.INCREMENTAL_UPSERT,
+    "upsert_counts": reference_sql.UPSERT_COUNTS,
+    "full_refresh_facts": reference_sql.FULL_REFRESH_FACTS,
+    "incremental_vs_full_refresh": reference_sql.INCREMENTAL_VS_FULL_REFRESH,
+    "orphan_facts": reference_sql.ORPHAN_FACTS,
+    "standings_change_after_merge": reference_sql.STANDINGS_CHANGE_AFTER_MERGE,
+    "check_fact_count": reference_sql.CHECK_FACT_COUNT,
+    "build_log": reference_sql.BUILD_LOG,
 }
 
 
@@ -33,7 +61,10 @@ def test_matches_reference_sql(spark, sf_small, name):
     assert_same(df, duck(sf_small), CORE[name])
 
 
-@pytest.mark.parametrize("name", ["stage_matches", "team_form", "league_table", "head_to_head"])
+@pytest.mark.parametrize(
+    "name",
+    ["stage_matches", "team_form", "league_table", "head_to_head", "check_unique", "incremental_upsert", "wrong_season_audit"],
+)
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
     assert_same(df, duck(odd_dir), CORE[name])

@@ -157,12 +157,12 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per team name with its key and first and last match dates."""
-    return full_build(_landed(spark, data_dir)).teams
+    return marts.team_dimension(stage(_landed(spark, data_dir), ["match_date", "home_team", "away_team"]))
 
 
 def season_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per staged season with start year and label."""
-    return full_build(_landed(spark, data_dir)).seasons
+    return marts.season_dimension(stage(_landed(spark, data_dir), ["season"]))
 
 
 def match_facts(spark: SparkSession, data_dir: str) -> DataFrame:

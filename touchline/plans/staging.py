@@ -48,12 +48,35 @@ def match_key(date_col: str = "match_date", home: str = "home_team", away: str =
     return hashed_key(F.date_format(date_col, "yyyy-MM-dd"), home, away)
 
 
-def stage_matches(raw: DataFrame) -> DataFrame:
+# Columns a staged match carries besides its identity, in the order that breaks ties between rows
+# loaded at the same moment (the later columns only matter when all earlier ones are equal).
+TIEBREAK_ORDER = (
+    ["season", "div_code", "kickoff_time", "home_goals", "away_goals", "full_time_result"]
+    + COUNT_COLUMNS
+    + ODDS_COLUMNS
+    + ["referee", "_source_file"]
+)
+
+
+def stage_matches(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per dated match (date, home, away): the latest-loaded raw row, typed, with ``match_key``.
 
     Rows whose date does not parse are dropped before deduplication. Season and league are not part of
     the match identity, so a match landed under two seasons keeps only its latest load.
+
+    With ``columns``, only those staged columns are produced. The winner is still the row greatest in
+    (``_loaded_at``, then the tie-break columns in order), and a prefix of that ordering picks the same
+    values for its own columns, so only the prefix up to the last requested column is read and compared:
+    a consumer of a few columns scans a few columns.
     """
-    dated = typed_rows(raw).where(F.col("match_date").isNotNull())
-    latest = keep_latest(dated, keys=MATCH_IDENTITY, order_by=["_loaded_at"])
-    return latest.withColumn("match_key", match_key()).select(*STAGED_COLUMNS)
+    typed = typed_rows(raw).where(F.col("match_date").isNotNull())
+    if columns is None:
+        payload = TIEBREAK_ORDER
+        out = STAGED_COLUMNS
+    else:
+        wanted = [c for c in columns if c in TIEBREAK_ORDER]
+        cut = max((TIEBREAK_ORDER.index(c) for c in wanted), default=-1)
+        payload = TIEBREAK_ORDER[: cut + 1]
+        out = [c for c in STAGED_COLUMNS if c in columns]
+    latest = keep_latest(typed.select(*MATCH_IDENTITY, "_loaded_at", *payload), keys=MATCH_IDENTITY, order_by=["_loaded_at"])
+    return latest.withColumn("match_key", match_key()).select(*out)
