@@ -588,7 +588,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     files = _fetched(spark, data_dir).where(F.col("season") == CURRENT_SEASON)
     raw, work, result = _load_into_raw(spark, data_dir, files, "daily_run")
     loaded_raw = raw.read()
-    steps = [("load", "failed" if result.failed else "ok", len(result.loaded_slices))]
+    steps = [("load", "failed" if result.failed else "ok", result.loaded_slices.count())]
     fresh_open, fresh_status, age = build.gate_open(quality.source_freshness(loaded_raw, AS_OF))
     steps.append(("freshness", fresh_status, age))
     if result.failed or not fresh_open:
