@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -10,15 +10,41 @@ from touchline.plans import marts
 from touchline.plans.staging import stage_matches
 
 
-@dataclass
 class Models:
-    """Staging and the marts derived from it, in dependency order."""
-
-    staged: DataFrame
-    seasons: DataFrame
-    teams: DataFrame
-    facts: DataFrame
-    team_rows: DataFrame
+    """Staging and the marts derived from it, in dependency order.
+
+    Each model is composed on first use only, so a job that needs the standings never analyses the
+    dimensions. Models given to the constructor (for instance read back from storage) are used as is.
+    """
+
+    def __init__(
+        self,
+        staged: DataFrame,
+        seasons: DataFrame | None = None,
+        teams: DataFrame | None = None,
+        facts: DataFrame | None = None,
+        team_rows: DataFrame | None = None,
+    ):
+        self.staged = staged
+        for name, value in (("seasons", seasons), ("teams", teams), ("facts", facts), ("team_rows", team_rows)):
+            if value is not None:
+                self.__dict__[name] = value
+
+    @cached_property
+    def seasons(self) -> DataFrame:
+        return marts.season_dimension(self.staged)
+
+    @cached_property
+    def teams(self) -> DataFrame:
+        return marts.team_dimension(self.staged)
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        return marts.match_facts(self.staged)
+
+    @cached_property
+    def team_rows(self) -> DataFrame:
+        return marts.team_matches(self.facts)
 
     def form(self) -> DataFrame:
         return marts.team_form(self.team_rows)
@@ -34,27 +60,14 @@ class Models:
 
 
 def models_from_staged(staged: DataFrame) -> Models:
-    facts = marts.match_facts(staged)
-    return Models(
-        staged=staged,
-        seasons=marts.season_dimension(staged),
-        teams=marts.team_dimension(staged),
-        facts=facts,
-        team_rows=marts.team_matches(facts),
-    )
+    return Models(staged)
 
 
 def full_build(raw: DataFrame) -> Models:
     """Every model over a raw table, from scratch."""
-    return models_from_staged(stage_matches(raw))
+    return Models(stage_matches(raw))
 
 
 def models_from_facts(facts: DataFrame, staged: DataFrame) -> Models:
     """Models downstream of an existing (for instance incrementally merged) fact table."""
-    return Models(
-        staged=staged,
-        seasons=marts.season_dimension(staged),
-        teams=marts.team_dimension(staged),
-        facts=facts,
-        team_rows=marts.team_matches(facts),
-    )
+    return Models(staged, facts=facts)

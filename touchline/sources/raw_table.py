@@ -22,6 +22,13 @@ SLICE_COLUMNS = ["season", "div_code"]
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
 
+def by_slice(rows: DataFrame) -> DataFrame:
+    """Group rows by slice before a partitioned write, so each slice is written by few tasks into few
+    files. The rebalance lets adaptive execution split an oversized slice across tasks and merge small
+    ones, so a slice holding a large share of the rows does not land on a single task."""
+    return rows.hint("rebalance", *SLICE_COLUMNS)
+
+
 def _quote(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -61,7 +68,7 @@ class RawTable:
             (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in table_schema.fields
         ]
-        rows.select(*ordered).write.insertInto(self.name, overwrite=True)
+        by_slice(rows.select(*ordered)).write.insertInto(self.name, overwrite=True)
 
     def purge(self, slices: list[tuple[str, str]]) -> None:
         """Drop the listed (season, div_code) slices; slices without rows are ignored."""
