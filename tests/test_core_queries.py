@@ -52,6 +52,21 @@ CORE = {
     "standings_change_after_merge": reference_sql.STANDINGS_CHANGE_AFTER_MERGE,
     "check_fact_count": reference_sql.CHECK_FACT_COUNT,
     "build_log": reference_sql.BUILD_LOG,
+    "screen_files": reference_sql.SCREEN_FILES,
+    "read_source_csv": reference_sql.READ_SOURCE_CSV,
+    "header_drift_report": reference_sql.HEADER_DRIFT_REPORT,
+    "load_report": reference_sql.LOAD_REPORT,
+    "slice_guard": reference_sql.SLICE_GUARD,
+    "write_landing": reference_sql.WRITE_LANDING,
+    "archive_source": reference_sql.ARCHIVE_SOURCE,
+    "load_slices": reference_sql.LOAD_SLICES,
+    "backfill_merge_counts": reference_sql.BACKFILL_MERGE_COUNTS,
+    "stream_file_ingest": reference_sql.STREAM_FILE_INGEST,
+    "publish_table": reference_sql.PUBLISH_TABLE,
+    "clustered_write": reference_sql.CLUSTERED_WRITE,
+    "notebook_marts": reference_sql.NOTEBOOK_MARTS,
+    "stream_fact_merge": reference_sql.STREAM_FACT_MERGE,
+    "check_report": reference_sql.CHECK_REPORT,
 }
 
 
@@ -63,7 +78,19 @@ def test_matches_reference_sql(spark, sf_small, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["stage_matches", "team_form", "league_table", "head_to_head", "check_unique", "incremental_upsert", "wrong_season_audit"],
+    [
+        "stage_matches",
+        "team_form",
+        "league_table",
+        "head_to_head",
+        "check_unique",
+        "incremental_upsert",
+        "wrong_season_audit",
+        "read_source_csv",
+        "load_report",
+        "load_slices",
+        "stream_file_ingest",
+    ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)

@@ -396,3 +396,171 @@ CHECK_FACT_COUNT = f"""SELECT fact_rows, staged_rows FROM (SELECT (SELECT count(
 BUILD_LOG = f"""SELECT TIMESTAMP '2027-01-09 06:00:00' AS logged_at, 'dev' AS target, 'fct_match' AS model,
     (SELECT count(*) FROM ({_PREVIOUS_FACTS})) AS row_count, 'run-1' AS invocation_id
   UNION ALL SELECT TIMESTAMP '2027-01-10 06:00:00', 'dev', 'fct_match', (SELECT count(*) FROM ({INCREMENTAL_UPSERT})), 'run-2'"""
+
+# ---------------------------------------------------------------- downloads and load runs
+
+_HEADERS = [
+    ("Div", "div_raw"), ("Date", "date_raw"), ("Time", "time_raw"), ("HomeTeam", "home_team"),
+    ("AwayTeam", "away_team"), ("FTHG", "ft_home_goals"), ("FTAG", "ft_away_goals"), ("FTR", "ft_result"),
+    ("HTHG", "ht_home_goals"), ("HTAG", "ht_away_goals"), ("HTR", "ht_result"), ("HS", "home_shots"),
+    ("AS", "away_shots"), ("HST", "home_shots_on_target"), ("AST", "away_shots_on_target"),
+    ("HC", "home_corners"), ("AC", "away_corners"), ("HF", "home_fouls"), ("AF", "away_fouls"),
+    ("HY", "home_yellows"), ("AY", "away_yellows"), ("HR", "home_reds"), ("AR", "away_reds"),
+    ("B365H", "odds_home"), ("B365D", "odds_draw"), ("B365A", "odds_away"), ("Referee", "referee"),
+]
+_MAPPED_TEXT = ", ".join(c for _, c in _HEADERS)
+_STATS_HEADERS = "['HS', 'AS', 'HST', 'AST', 'HC', 'AC', 'HF', 'AF', 'HY', 'AY', 'HR', 'AR']"
+_MAPPED_HEADERS = "[" + ", ".join(f"'{h}'" for h, _ in _HEADERS) + "]"
+
+
+def _split_fields(line: str) -> str:
+    segments = f"string_split({line}, '\"')"
+    protected = (
+        f"array_to_string(list_transform({segments}, lambda seg, i: CASE WHEN (len({segments}) - i) % 2 = 1 "
+        f"THEN replace(seg, ',', chr(1)) ELSE seg END), '')"
+    )
+    return f"list_transform(string_split({protected}, ','), lambda x: replace(x, chr(1), ','))"
+
+
+_SCREENED = """screened AS (
+  SELECT file_id, url, season, div_code, fetched_at, status, body, CAST(length(body) AS INTEGER) AS chars,
+    coalesce(status = 200 AND length(body) >= 100, FALSE) AS usable,
+    row_number() OVER (PARTITION BY season, div_code ORDER BY fetched_at DESC, file_id DESC) = 1 AS effective,
+    coalesce(regexp_full_match(season, '[0-9]{4}') AND TRY_CAST(right(season, 2) AS INTEGER) = (TRY_CAST(left(season, 2) AS INTEGER) + 1) % 100, FALSE) AS valid
+  FROM fetched_files)"""
+
+
+def _parse_ctes(src: str) -> str:
+    """CTEs ``lines``, ``files`` and ``rows`` parsing the bodies of CTE ``src``."""
+    body = f"regexp_replace(regexp_replace(body, '^' || chr(65279), ''), '\\r?\\n$', '')"
+    cells = ",\n      ".join(
+        f"CASE WHEN l.f[list_position(h.header, '{hdr}')] IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan') THEN NULL "
+        f"ELSE l.f[list_position(h.header, '{hdr}')] END AS {col}"
+        for hdr, col in _HEADERS
+    )
+    return f"""lines AS (
+  SELECT file_id, pos - 1 AS line_no, {_split_fields("regexp_replace(raw_line, '\\r$', '')")} AS f
+  FROM (SELECT file_id, unnest(ls) AS raw_line, generate_subscripts(ls, 1) AS pos
+        FROM (SELECT file_id, string_split({body}, chr(10)) AS ls FROM {src}))),
+files AS (
+  SELECT file_id, any_value(f) FILTER (WHERE line_no = 0) AS header, max(len(f)) FILTER (WHERE line_no > 0) AS widest
+  FROM lines GROUP BY file_id),
+readable_files AS (SELECT file_id, header, widest IS NULL OR widest <= len(header) AS readable FROM files),
+rows AS (
+  SELECT * FROM (
+    SELECT l.file_id, CAST(l.line_no AS INTEGER) AS line_number,
+      {cells}
+    FROM lines l JOIN readable_files h USING (file_id) WHERE l.line_no > 0 AND h.readable)
+  WHERE home_team IS NOT NULL AND away_team IS NOT NULL)"""
+
+
+SCREEN_FILES = f"""WITH {_SCREENED}
+SELECT file_id, season, div_code, status, chars, usable, effective FROM screened"""
+
+READ_SOURCE_CSV = f"""WITH {_SCREENED}, usable_files AS (SELECT * FROM screened WHERE usable), {_parse_ctes('usable_files')}
+SELECT file_id, line_number, {_MAPPED_TEXT} FROM rows"""
+
+HEADER_DRIFT_REPORT = f"""WITH {_SCREENED}, usable_files AS (SELECT * FROM screened WHERE usable), {_parse_ctes('usable_files')}
+SELECT file_id, CAST(len(header) AS INTEGER) AS fields,
+    list_filter({_MAPPED_HEADERS}, lambda m: NOT coalesce(list_contains(header, m), FALSE)) AS missing,
+    list_filter(header, lambda h, i: NOT list_contains({_MAPPED_HEADERS}, h) AND list_position(header, h) = i) AS extra,
+    list_filter(header, lambda h, i: list_contains({_STATS_HEADERS}, h) AND list_position(header, h) = i)
+      <> list_filter({_STATS_HEADERS}, lambda s: coalesce(list_contains(header, s), FALSE)) AS reordered
+  FROM files"""
+
+
+def _report_ctes(per_file: bool) -> str:
+    requested = "SELECT * FROM screened" + ("" if per_file else " WHERE effective")
+    return f"""{_SCREENED},
+requested AS ({requested}),
+cand AS (SELECT * FROM requested WHERE valid AND usable),
+{_parse_ctes('cand')},
+stats AS (
+  SELECT file_id, count(*) AS rows_read, count(*) FILTER (WHERE d IS NULL) AS undated_rows, count(d) AS dated_rows,
+    min(d) AS first_date, max(d) AS last_date,
+    count(*) FILTER (WHERE d IS NOT NULL AND (d < make_date(2000 + y, 7, 1) OR d > make_date(2001 + y, 6, 30))) AS outside_rows
+  FROM (SELECT r.file_id, {_date_sql('r.date_raw')} AS d, TRY_CAST(left(c.season, 2) AS INTEGER) AS y
+        FROM rows r JOIN cand c USING (file_id))
+  GROUP BY file_id),
+report AS (
+  SELECT q.season, q.div_code, q.file_id, q.url, q.fetched_at, q.body,
+    q.valid AND q.usable AND coalesce(f.readable, FALSE) AS read_ok,
+    coalesce(s.dated_rows, 0) > 0 AND coalesce(s.outside_rows, 0) = 0 AS accepted,
+    CASE WHEN NOT q.valid THEN 'invalid' WHEN NOT q.usable THEN 'skipped'
+         WHEN NOT coalesce(f.readable, FALSE) OR coalesce(s.dated_rows, 0) = 0 OR coalesce(s.outside_rows, 0) > 0 THEN 'rejected'
+         ELSE 'loaded' END AS verdict,
+    s.rows_read, s.undated_rows, s.dated_rows, s.first_date, s.last_date
+  FROM requested q LEFT JOIN readable_files f USING (file_id) LEFT JOIN stats s USING (file_id))"""
+
+
+LOAD_REPORT = f"""WITH {_report_ctes(False)}
+SELECT season, div_code, file_id, verdict,
+    CASE WHEN read_ok THEN coalesce(rows_read, 0) END AS rows_read,
+    CASE WHEN read_ok THEN coalesce(undated_rows, 0) END AS undated_rows,
+    CASE WHEN read_ok THEN first_date END AS first_date, CASE WHEN read_ok THEN last_date END AS last_date
+  FROM report"""
+
+SLICE_GUARD = f"""WITH {_report_ctes(False)}
+SELECT season, div_code, coalesce(dated_rows, 0) AS dated_rows, first_date, last_date, accepted FROM report WHERE read_ok"""
+
+_RAW_TEXT_COLUMNS = ", ".join(f"r.{c}" for _, c in _HEADERS)
+
+WRITE_LANDING = f"""WITH {_report_ctes(False)}
+SELECT {_RAW_TEXT_COLUMNS}, q.season, q.div_code, TIMESTAMPTZ '2027-01-10 06:00:00+00' AS _loaded_at, q.url AS _source_file
+  FROM rows r JOIN report q USING (file_id) WHERE q.verdict = 'loaded'"""
+
+ARCHIVE_SOURCE = f"""WITH {_report_ctes(False)}
+SELECT season, div_code, url, body AS text, CAST(length(body) AS INTEGER) AS chars FROM report WHERE verdict = 'loaded'"""
+
+LOAD_SLICES = f"""SELECT {_RAW_COLUMNS} FROM landed_matches
+  WHERE (season, div_code) NOT IN (SELECT season, div_code FROM ({ARCHIVE_SOURCE}))
+UNION ALL SELECT * FROM ({WRITE_LANDING})"""
+
+_BACKFILL_FACTS = _facts_sql(_staged_sql(f"({LOAD_SLICES})"))
+_BACKFILL_CHANGES = f"""SELECT * FROM ({_BACKFILL_FACTS})
+  WHERE _loaded_at > (SELECT max(_loaded_at) FROM ({_PREVIOUS_FACTS})) - INTERVAL 3 DAY"""
+
+BACKFILL_MERGE_COUNTS = f"""SELECT count(*) AS source_rows,
+    count(*) FILTER (WHERE match_key IN (SELECT match_key FROM ({_PREVIOUS_FACTS}))) AS updated_rows,
+    count(*) FILTER (WHERE match_key NOT IN (SELECT match_key FROM ({_PREVIOUS_FACTS}))) AS inserted_rows
+  FROM ({_BACKFILL_CHANGES})"""
+
+STREAM_FILE_INGEST = f"""WITH {_report_ctes(True)},
+winners AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY season, div_code ORDER BY fetched_at DESC, file_id DESC) AS rank
+                 FROM report WHERE verdict = 'loaded') WHERE rank = 1)
+SELECT {_RAW_COLUMNS} FROM landed_matches WHERE (season, div_code) NOT IN (SELECT season, div_code FROM winners)
+UNION ALL
+SELECT {_RAW_TEXT_COLUMNS}, w.season, w.div_code, w.fetched_at AS _loaded_at, w.url AS _source_file
+  FROM rows r JOIN winners w USING (file_id)"""
+
+# ---------------------------------------------------------------- published tables, streams and reports
+
+PUBLISH_TABLE = LEAGUE_TABLE
+CLUSTERED_WRITE = MATCH_FACTS
+
+NOTEBOOK_MARTS = f"""SELECT 'h2h' AS table_name, (SELECT count(*) FROM ({HEAD_TO_HEAD})) AS row_count
+  UNION ALL SELECT 'home_advantage', (SELECT count(*) FROM ({HOME_ADVANTAGE}))"""
+
+_LATE_ONLY_STAGED = _staged_sql("late_loads")
+STREAM_FACT_MERGE = f"""SELECT * FROM ({_PREVIOUS_FACTS}) WHERE match_key NOT IN (SELECT match_key FROM ({_LATE_ONLY_STAGED}))
+  UNION ALL SELECT * FROM ({_facts_sql(_LATE_ONLY_STAGED)})"""
+
+_REPORTED_CHECKS = {
+    "check_not_null": CHECK_NOT_NULL,
+    "check_unique": CHECK_UNIQUE,
+    "check_accepted_values": CHECK_ACCEPTED_VALUES,
+    "check_relationships": CHECK_RELATIONSHIPS,
+    "check_same_team": CHECK_SAME_TEAM,
+    "check_goals_range": CHECK_GOALS_RANGE,
+    "check_odds_range": CHECK_ODDS_RANGE,
+    "check_season_size": CHECK_SEASON_SIZE,
+    "check_team_rows_double": CHECK_TEAM_ROWS_DOUBLE,
+    "check_league_balance": CHECK_LEAGUE_BALANCE,
+    "check_dates_in_season": CHECK_DATES_IN_SEASON,
+    "reconcile_standings": RECONCILE_STANDINGS,
+}
+CHECK_REPORT = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS check_name, count(*) AS failures, CASE WHEN count(*) > 0 THEN 'fail' ELSE 'pass' END AS status FROM ({sql})"
+    for name, sql in _REPORTED_CHECKS.items()
+)
