@@ -1,4 +1,4 @@
-"""Watermark, keyed upsert, counts, additive columns and versioned commits."""
+"""Watermark, keyed upsert, counts, additive columns and partition-scoped merges."""
 
 import datetime as dt
 import tempfile
@@ -6,12 +6,14 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from touchline.operators import upsert as ops
 from touchline.operators.slices import purge_slices, replace_slices
 from touchline.plans import incremental, marts
 from touchline.plans.staging import stage_matches
-from touchline.sources.versioned import VersionedTable
+from touchline.sources.partitioned import PartitionedTable
+from touchline.sources.raw_table import create_database
 from tests.test_checks import CLEAN, LOADED, raw_frame, raw_row
 
 
@@ -93,26 +95,55 @@ def test_slices_replace_and_purge(spark):
     assert purge_slices(landed, slices).count() == len(CLEAN)
 
 
-def test_versioned_table_keeps_the_previous_version_until_commit(spark):
-    root = tempfile.mkdtemp(prefix="versioned-")
-    table = VersionedTable(spark, root)
-    assert table.read() is None
-    table.replace(spark.createDataFrame([("a", 1)], "k string, v int"))
-    table.write(spark.createDataFrame([("partial", 0)], "k string, v int"), 2)
-    assert [tuple(r) for r in table.read().collect()] == [("a", 1)]
-    table.write(spark.createDataFrame([("b", 2)], "k string, v int"), 2)
-    table.commit(2)
-    assert [tuple(r) for r in table.read().collect()] == [("b", 2)]
+def _partitioned(spark, name):
+    folder = tempfile.mkdtemp(prefix="partitioned-")
+    create_database(spark, name, f"{folder}/warehouse")
+    table = PartitionedTable.create(spark, f"{name}.t", _KV_SCHEMA, partition_by="season")
+    return table, folder
+
+
+_KV_SCHEMA = StructType(
+    [StructField("k", StringType()), StructField("v", IntegerType()), StructField("season", StringType())]
+)
+
+
+def test_partition_scoped_merge_equals_a_whole_table_upsert(spark):
+    table, folder = _partitioned(spark, "merge_scope_db")
+    start = spark.createDataFrame(
+        [("a", 1, "2223"), ("b", 2, "2223"), ("c", 3, "2324"), ("m", 4, "1920")], "k string, v int, season string"
+    )
+    table.replace_all(start, f"{folder}/s0")
+    # "m" moves from 1920 to 2627, leaving 1920 empty; "b" changes in place; "n" is new.
+    changes = spark.createDataFrame([("b", 20, "2223"), ("m", 40, "2627"), ("n", 5, "2324")], "k string, v int, season string")
+    table.merge(changes, ["k"], f"{folder}/s1")
+    expected = ops.upsert(start, changes, ["k"])
+    assert Counter(tuple(r) for r in table.read().collect()) == Counter(tuple(r) for r in expected.collect())
+    partitions = {r[0] for r in spark.sql("SHOW PARTITIONS merge_scope_db.t").collect()}
+    assert "season=1920" not in partitions
+    table.merge(changes, ["k"], f"{folder}/s2")
+    assert Counter(tuple(r) for r in table.read().collect()) == Counter(tuple(r) for r in expected.collect())
+
+
+def test_preferred_rows_compete_with_the_table(spark):
+    table, folder = _partitioned(spark, "merge_prefer_db")
+    table.replace_all(spark.createDataFrame([("a", 5, "2223")], "k string, v int, season string"), f"{folder}/s0")
+    table.merge(spark.createDataFrame([("a", 3, "2223")], "k string, v int, season string"), ["k"], f"{folder}/s1", prefer=["v"])
+    assert [tuple(r) for r in table.read().collect()] == [("a", 5, "2223")]
 
 
 def test_stopped_merge_rerun_gives_the_single_run_result(spark):
     landed = raw_frame(spark, CLEAN)
     new_raw = raw_frame(spark, CLEAN + [raw_row("30/08/2025", "Alpha", "Gamma", loaded=LOADED + dt.timedelta(days=1))])
-    single = VersionedTable(spark, tempfile.mkdtemp(prefix="single-"))
-    single.replace(facts_of(landed))
-    incremental.merge_into(single, new_raw, 3)
-    stopped = VersionedTable(spark, tempfile.mkdtemp(prefix="stopped-"))
-    stopped.replace(facts_of(landed))
-    stopped.write(facts_of(new_raw).limit(1), 2)
-    incremental.merge_into(stopped, new_raw, 3)
+    folder = tempfile.mkdtemp(prefix="merge-rerun-")
+    create_database(spark, "merge_rerun_db", f"{folder}/warehouse")
+    single = incremental.fact_table(spark, "merge_rerun_db.single")
+    incremental.full_refresh_into(single, landed, f"{folder}/a0")
+    incremental.merge_into(single, new_raw, f"{folder}/a1", 3)
+    stopped = incremental.fact_table(spark, "merge_rerun_db.stopped")
+    incremental.full_refresh_into(stopped, landed, f"{folder}/b0")
+    ledger = incremental.MergeLedger(spark, f"{folder}/ledger")
+    cutoff = incremental.latest_load(stopped.read())
+    ledger.record_cutoff("run", cutoff)
+    stopped.merge(facts_of(new_raw).limit(1), ["match_key"], f"{folder}/b1")
+    incremental.merge_into(stopped, new_raw, f"{folder}/b2", 3, invocation_id="run", ledger=ledger)
     assert Counter(tuple(r) for r in single.read().collect()) == Counter(tuple(r) for r in stopped.read().collect())

@@ -9,7 +9,6 @@ from touchline.plans.staging import stage_matches
 from touchline.schemas import FACT_COLUMNS
 from touchline.sources.inputs import read_fetched_files, read_raw
 from touchline.sources.raw_table import RawTable, create_database
-from touchline.sources.versioned import VersionedTable
 from touchline.streaming import fact_merge, file_ingest
 
 
@@ -24,14 +23,13 @@ def test_fact_merge_stream_matches_batch_and_survives_restart(spark, sf_small):
     landed = read_raw(spark, f"{sf_small}/landed_matches.parquet")
     late = read_raw(spark, f"{sf_small}/late_loads.parquet")
     work = tempfile.mkdtemp(prefix="stream-")
-    table = VersionedTable(spark, f"{work}/facts")
+    create_database(spark, "stream_merge_db", f"{work}/warehouse")
+    table = fact_merge.streamed_fact_table(spark, "stream_merge_db.fct_match")
     start = marts.match_facts(stage_matches(landed))
     fact_merge.start_fact_merge(spark, sf_small, "late_loads.parquet", table, f"{work}/ck", start).awaitTermination()
     first = Counter(tuple(r) for r in fact_merge.read_facts(table).collect())
     assert first == Counter(tuple(r) for r in _expected_facts(spark, landed, late).select(*FACT_COLUMNS).collect())
-    version = table.current_version()
     fact_merge.start_fact_merge(spark, sf_small, "late_loads.parquet", table, f"{work}/ck", start).awaitTermination()
-    assert table.current_version() == version
     assert Counter(tuple(r) for r in fact_merge.read_facts(table).collect()) == first
 
 

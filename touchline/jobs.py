@@ -42,7 +42,7 @@ from touchline.schemas import ARCHIVE_SCHEMA, COUNT_COLUMNS, ODDS_COLUMNS
 from touchline.session import new_work_folder
 from touchline.sources import downloads, tables
 from touchline.sources.raw_table import RawTable, create_database
-from touchline.sources.versioned import VersionedTable
+from touchline.sources.partitioned import PartitionedTable
 from touchline.streaming import fact_merge, file_ingest
 from touchline.sources.inputs import read_fetched_files, read_published_standings, read_raw, table_path
 
@@ -390,14 +390,15 @@ def since_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     return _late_run(spark, data_dir).changes
 
 
-def _merged_table(spark: SparkSession, data_dir: str, label: str) -> tuple[VersionedTable, str]:
-    """The previous facts committed as version 1, then the late run merged in as version 2."""
-    work = new_work_folder(spark, label)
-    table = VersionedTable(spark, f"{work}/fct_match")
+def _merged_table(spark: SparkSession, data_dir: str, label: str) -> tuple[PartitionedTable, str]:
+    """The previous facts built over the landed table, then the late run merged into them."""
+    db, work = _run_database(spark, label)
+    table = incremental_plan.fact_table(spark, f"{db}.fct_match")
     log_path = f"{work}/pipeline_log"
-    full_refresh_into(table, _landed(spark, data_dir), log_path, "dev", "run-1", PREVIOUS_BUILD_TIME)
+    full_refresh_into(table, _landed(spark, data_dir), f"{work}/staging/full", log_path, "dev", "run-1", PREVIOUS_BUILD_TIME)
     raw = replace_slice_rows(_landed(spark, data_dir), _late(spark, data_dir))
-    merge_into(table, raw, 3, log_path, "dev", "run-2", RUN_TIME)
+    ledger = incremental_plan.MergeLedger(spark, f"{work}/_merges")
+    merge_into(table, raw, f"{work}/staging/merge", 3, log_path, "dev", "run-2", RUN_TIME, ledger)
     return table, log_path
 
 
@@ -555,12 +556,15 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def _incremental_build(spark: SparkSession, new_raw: DataFrame, previous_raw: DataFrame, published_standings: DataFrame, work: str):
     """Merge recent loads of ``new_raw`` into facts built from ``previous_raw``, rebuild everything downstream."""
     open_, _, _ = build.gate_open(quality.source_freshness(new_raw, AS_OF))
-    table = VersionedTable(spark, f"{work}/fct_match")
+    db = f"touchline_build_{work.rsplit('-', 1)[1]}"
+    create_database(spark, db, f"{work}/warehouse")
+    table = incremental_plan.fact_table(spark, f"{db}.fct_match")
     log_path = f"{work}/pipeline_log"
 
     def merged_facts(tables: dict) -> DataFrame:
-        full_refresh_into(table, previous_raw, log_path, "dev", "previous", PREVIOUS_BUILD_TIME)
-        merge_into(table, new_raw, 3, log_path, "dev", "incremental", RUN_TIME)
+        full_refresh_into(table, previous_raw, f"{work}/staging/full", log_path, "dev", "previous", PREVIOUS_BUILD_TIME)
+        ledger = incremental_plan.MergeLedger(spark, f"{work}/_merges")
+        merge_into(table, new_raw, f"{work}/staging/merge", 3, log_path, "dev", "incremental", RUN_TIME, ledger)
         return table.read()
 
     def fact_count(tables: dict) -> dict:
@@ -633,8 +637,8 @@ def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after streaming the late slices' rows into it, upserting each match by key."""
-    work = new_work_folder(spark, "stream_fact_merge")
-    table = VersionedTable(spark, f"{work}/fct_match")
+    db, work = _run_database(spark, "stream_fact_merge")
+    table = fact_merge.streamed_fact_table(spark, f"{db}.fct_match")
     query = fact_merge.start_fact_merge(
         spark, data_dir, "late_loads.parquet", table, f"{work}/checkpoint", full_build(_landed(spark, data_dir)).facts
     )

@@ -20,8 +20,9 @@ from touchline.operators.upsert import (
 from touchline.plans import marts
 from touchline.plans.staging import stage_matches
 from touchline.plans.warehouse import full_build
+from touchline.schemas import FACT_SCHEMA
 from touchline.sources.tables import append_build_log
-from touchline.sources.versioned import VersionedTable
+from touchline.sources.partitioned import PartitionedTable
 
 FACT_KEYS = ["match_key"]
 
@@ -113,48 +114,86 @@ def latest_load(facts: DataFrame) -> dt.datetime | None:
     return facts.agg(F.max("_loaded_at")).first()[0]
 
 
+def _cutoff(table: PartitionedTable, ledger: MergeLedger | None, run_id: str) -> dt.datetime | None:
+    """The watermark as the table stood before the run's first attempt (kept in the ledger)."""
+    if ledger is not None:
+        stored = ledger.cutoff(run_id)
+        if stored is not None:
+            return stored
+    cutoff = latest_load(table.read())
+    if ledger is not None and cutoff is not None:
+        ledger.record_cutoff(run_id, cutoff)
+    return cutoff
+
+
 def merge_into(
-    table: VersionedTable,
+    table: PartitionedTable,
     raw: DataFrame,
+    staging: str,
     lookback_days: int = 3,
     log_path: str | None = None,
     target: str = "dev",
     invocation_id: str = "incremental",
     logged_at: dt.datetime | None = None,
-) -> int:
-    """Merge recent facts of ``raw`` into the versioned fact table and commit the result.
+    ledger: MergeLedger | None = None,
+) -> None:
+    """Merge recent facts of ``raw`` into the season-partitioned fact table.
 
-    The watermark is read from the committed version before anything is written, the merged table goes
-    to a new version folder, and only then is it committed, so the previous table stays current and
-    readable until the swap. A stopped merge rerun with the same inputs computes the same result.
+    The watermark is read from the table before anything is written (and kept in ``ledger``, so a rerun
+    of a stopped merge uses the same one); merged seasons are staged under ``staging`` and then swapped in,
+    so the previous partitions stay readable until then. Re-applying the merge gives the same table.
     """
-    previous = table.read()
-    cutoff = latest_load(previous) if previous is not None else None
+    cutoff = _cutoff(table, ledger, invocation_id)
+    previous = None if cutoff is not None else table.read()
     changes = recent_facts(raw, previous, lookback_days, cutoff)
     reject_duplicate_keys(changes, FACT_KEYS)
-    merged = changes if previous is None else upsert(previous, changes, FACT_KEYS, check_duplicates=False)
-    version = (table.current_version() or 0) + 1
-    table.write(merged, version)
-    table.commit(version, logged_at)
+    table.merge(changes, FACT_KEYS, staging)
     if log_path:
         append_build_log(
-            table.read(version), log_path, target, "fct_match", invocation_id, logged_at or dt.datetime.now(dt.timezone.utc)
+            table.read(), log_path, target, "fct_match", invocation_id, logged_at or dt.datetime.now(dt.timezone.utc)
         )
-    return version
 
 
 def full_refresh_into(
-    table: VersionedTable,
+    table: PartitionedTable,
     raw: DataFrame,
+    staging: str,
     log_path: str | None = None,
     target: str = "dev",
     invocation_id: str = "full-refresh",
     logged_at: dt.datetime | None = None,
-) -> int:
-    """Rebuild the fact table from scratch over ``raw`` as a new committed version."""
-    version = table.replace(marts.match_facts(stage_matches(raw)), logged_at)
+) -> None:
+    """Rebuild the fact table from scratch over ``raw``, replacing every partition."""
+    table.replace_all(marts.match_facts(stage_matches(raw)), staging)
     if log_path:
         append_build_log(
-            table.read(version), log_path, target, "fct_match", invocation_id, logged_at or dt.datetime.now(dt.timezone.utc)
+            table.read(), log_path, target, "fct_match", invocation_id, logged_at or dt.datetime.now(dt.timezone.utc)
         )
-    return version
+
+
+class MergeLedger:
+    """Append-only record of each merge run's watermark, read back when the run is repeated."""
+
+    SCHEMA = "run_id string, cutoff timestamp"
+
+    def __init__(self, spark, path: str):
+        self.spark = spark
+        self.path = path
+
+    def cutoff(self, run_id: str) -> dt.datetime | None:
+        try:
+            rows = self.spark.read.schema(self.SCHEMA).parquet(self.path)
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+        found = rows.where(F.col("run_id") == run_id).agg(F.min("cutoff")).first()[0]
+        return found
+
+    def record_cutoff(self, run_id: str, cutoff: dt.datetime) -> None:
+        self.spark.createDataFrame([(run_id, cutoff)], self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+
+
+def fact_table(spark, name: str) -> PartitionedTable:
+    """The season-partitioned match fact table (created if absent)."""
+    return PartitionedTable.create(spark, name, FACT_SCHEMA, partition_by="season")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -177,3 +179,11 @@ ARCHIVE_SCHEMA = StructType(
         StructField("div_code", StringType()),
     ]
 )
+
+_FACT_TYPES = {
+    "match_date": DateType(),
+    "_loaded_at": TimestampType(),
+    **{c: IntegerType() for c in ["home_goals", "away_goals", "home_points", "away_points"] + COUNT_COLUMNS},
+    **{c: DoubleType() for c in ODDS_COLUMNS},
+}
+FACT_SCHEMA = StructType([StructField(c, _FACT_TYPES.get(c, StringType())) for c in FACT_COLUMNS])
