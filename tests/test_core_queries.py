@@ -2,76 +2,76 @@
 
 import pytest
 
-from touchline import jobs, reference_sql
+from touchline import jobs, duckdb_sql
 from tests.support import assert_same, duck
 
 CORE = {
-    "parse_dates": reference_sql.PARSE_DATES,
-    "season_codes": reference_sql.SEASON_CODES,
-    "match_points": reference_sql.MATCH_POINTS,
-    "typed_casts": reference_sql.TYPED_CASTS,
-    "stage_matches": reference_sql.STAGED_MATCHES,
-    "keep_latest": reference_sql.KEEP_LATEST,
-    "surrogate_keys": reference_sql.SURROGATE_KEYS,
-    "team_dimension": reference_sql.TEAM_DIMENSION,
-    "season_dimension": reference_sql.SEASON_DIMENSION,
-    "match_facts": reference_sql.MATCH_FACTS,
-    "team_matches": reference_sql.TEAM_MATCHES,
-    "team_form": reference_sql.TEAM_FORM,
-    "rolling_form": reference_sql.ROLLING_FORM,
-    "season_to_date": reference_sql.SEASON_TO_DATE,
-    "position_on_date": reference_sql.POSITION_ON_DATE,
-    "league_table": reference_sql.LEAGUE_TABLE,
-    "head_to_head": reference_sql.HEAD_TO_HEAD,
-    "home_advantage": reference_sql.HOME_ADVANTAGE,
-    "check_not_null": reference_sql.CHECK_NOT_NULL,
-    "check_unique": reference_sql.CHECK_UNIQUE,
-    "check_accepted_values": reference_sql.CHECK_ACCEPTED_VALUES,
-    "check_relationships": reference_sql.CHECK_RELATIONSHIPS,
-    "check_same_team": reference_sql.CHECK_SAME_TEAM,
-    "check_goals_range": reference_sql.CHECK_GOALS_RANGE,
-    "check_odds_range": reference_sql.CHECK_ODDS_RANGE,
-    "check_season_size": reference_sql.CHECK_SEASON_SIZE,
-    "check_team_rows_double": reference_sql.CHECK_TEAM_ROWS_DOUBLE,
-    "check_league_balance": reference_sql.CHECK_LEAGUE_BALANCE,
-    "check_dates_in_season": reference_sql.CHECK_DATES_IN_SEASON,
-    "reconcile_standings": reference_sql.RECONCILE_STANDINGS,
-    "source_freshness": reference_sql.SOURCE_FRESHNESS,
-    "event_freshness": reference_sql.EVENT_FRESHNESS,
-    "slice_profile": reference_sql.SLICE_PROFILE,
-    "wrong_season_audit": reference_sql.WRONG_SEASON_AUDIT,
-    "duplicate_line_audit": reference_sql.DUPLICATE_LINE_AUDIT,
-    "replace_slices": reference_sql.REPLACE_SLICES,
-    "purge_slices": reference_sql.PURGE_SLICES,
-    "since_watermark": reference_sql.SINCE_WATERMARK,
-    "incremental_upsert": reference_sql.INCREMENTAL_UPSERT,
-    "upsert_counts": reference_sql.UPSERT_COUNTS,
-    "full_refresh_facts": reference_sql.FULL_REFRESH_FACTS,
-    "incremental_vs_full_refresh": reference_sql.INCREMENTAL_VS_FULL_REFRESH,
-    "orphan_facts": reference_sql.ORPHAN_FACTS,
-    "standings_change_after_merge": reference_sql.STANDINGS_CHANGE_AFTER_MERGE,
-    "check_fact_count": reference_sql.CHECK_FACT_COUNT,
-    "build_log": reference_sql.BUILD_LOG,
-    "screen_files": reference_sql.SCREEN_FILES,
-    "read_source_csv": reference_sql.READ_SOURCE_CSV,
-    "header_drift_report": reference_sql.HEADER_DRIFT_REPORT,
-    "load_report": reference_sql.LOAD_REPORT,
-    "slice_guard": reference_sql.SLICE_GUARD,
-    "write_landing": reference_sql.WRITE_LANDING,
-    "archive_source": reference_sql.ARCHIVE_SOURCE,
-    "load_slices": reference_sql.LOAD_SLICES,
-    "backfill_merge_counts": reference_sql.BACKFILL_MERGE_COUNTS,
-    "stream_file_ingest": reference_sql.STREAM_FILE_INGEST,
-    "publish_table": reference_sql.PUBLISH_TABLE,
-    "clustered_write": reference_sql.CLUSTERED_WRITE,
-    "notebook_marts": reference_sql.NOTEBOOK_MARTS,
-    "stream_fact_merge": reference_sql.STREAM_FACT_MERGE,
-    "check_report": reference_sql.CHECK_REPORT,
+    "parse_dates": duckdb_sql.PARSE_DATES,
+    "season_codes": duckdb_sql.SEASON_CODES,
+    "match_points": duckdb_sql.MATCH_POINTS,
+    "typed_casts": duckdb_sql.TYPED_CASTS,
+    "stage_matches": duckdb_sql.STAGED_MATCHES,
+    "keep_latest": duckdb_sql.KEEP_LATEST,
+    "surrogate_keys": duckdb_sql.SURROGATE_KEYS,
+    "team_dimension": duckdb_sql.TEAM_DIMENSION,
+    "season_dimension": duckdb_sql.SEASON_DIMENSION,
+    "match_facts": duckdb_sql.MATCH_FACTS,
+    "team_matches": duckdb_sql.TEAM_MATCHES,
+    "team_form": duckdb_sql.TEAM_FORM,
+    "rolling_form": duckdb_sql.ROLLING_FORM,
+    "season_to_date": duckdb_sql.SEASON_TO_DATE,
+    "position_on_date": duckdb_sql.POSITION_ON_DATE,
+    "league_table": duckdb_sql.LEAGUE_TABLE,
+    "head_to_head": duckdb_sql.HEAD_TO_HEAD,
+    "home_advantage": duckdb_sql.HOME_ADVANTAGE,
+    "check_not_null": duckdb_sql.CHECK_NOT_NULL,
+    "check_unique": duckdb_sql.CHECK_UNIQUE,
+    "check_accepted_values": duckdb_sql.CHECK_ACCEPTED_VALUES,
+    "check_relationships": duckdb_sql.CHECK_RELATIONSHIPS,
+    "check_same_team": duckdb_sql.CHECK_SAME_TEAM,
+    "check_goals_range": duckdb_sql.CHECK_GOALS_RANGE,
+    "check_odds_range": duckdb_sql.CHECK_ODDS_RANGE,
+    "check_season_size": duckdb_sql.CHECK_SEASON_SIZE,
+    "check_team_rows_double": duckdb_sql.CHECK_TEAM_ROWS_DOUBLE,
+    "check_league_balance": duckdb_sql.CHECK_LEAGUE_BALANCE,
+    "check_dates_in_season": duckdb_sql.CHECK_DATES_IN_SEASON,
+    "reconcile_standings": duckdb_sql.RECONCILE_STANDINGS,
+    "source_freshness": duckdb_sql.SOURCE_FRESHNESS,
+    "event_freshness": duckdb_sql.EVENT_FRESHNESS,
+    "slice_profile": duckdb_sql.SLICE_PROFILE,
+    "wrong_season_audit": duckdb_sql.WRONG_SEASON_AUDIT,
+    "duplicate_line_audit": duckdb_sql.DUPLICATE_LINE_AUDIT,
+    "replace_slices": duckdb_sql.REPLACE_SLICES,
+    "purge_slices": duckdb_sql.PURGE_SLICES,
+    "since_watermark": duckdb_sql.SINCE_WATERMARK,
+    "incremental_upsert": duckdb_sql.INCREMENTAL_UPSERT,
+    "upsert_counts": duckdb_sql.UPSERT_COUNTS,
+    "full_refresh_facts": duckdb_sql.FULL_REFRESH_FACTS,
+    "incremental_vs_full_refresh": duckdb_sql.INCREMENTAL_VS_FULL_REFRESH,
+    "orphan_facts": duckdb_sql.ORPHAN_FACTS,
+    "standings_change_after_merge": duckdb_sql.STANDINGS_CHANGE_AFTER_MERGE,
+    "check_fact_count": duckdb_sql.CHECK_FACT_COUNT,
+    "build_log": duckdb_sql.BUILD_LOG,
+    "screen_files": duckdb_sql.SCREEN_FILES,
+    "read_source_csv": duckdb_sql.READ_SOURCE_CSV,
+    "header_drift_report": duckdb_sql.HEADER_DRIFT_REPORT,
+    "load_report": duckdb_sql.LOAD_REPORT,
+    "slice_guard": duckdb_sql.SLICE_GUARD,
+    "write_landing": duckdb_sql.WRITE_LANDING,
+    "archive_source": duckdb_sql.ARCHIVE_SOURCE,
+    "load_slices": duckdb_sql.LOAD_SLICES,
+    "backfill_merge_counts": duckdb_sql.BACKFILL_MERGE_COUNTS,
+    "stream_file_ingest": duckdb_sql.STREAM_FILE_INGEST,
+    "publish_table": duckdb_sql.PUBLISH_TABLE,
+    "clustered_write": duckdb_sql.CLUSTERED_WRITE,
+    "notebook_marts": duckdb_sql.NOTEBOOK_MARTS,
+    "stream_fact_merge": duckdb_sql.STREAM_FACT_MERGE,
+    "check_report": duckdb_sql.CHECK_REPORT,
 }
 
 
 @pytest.mark.parametrize("name", sorted(CORE))
-def test_matches_reference_sql(spark, sf_small, name):
+def test_matches_duckdb_sql(spark, sf_small, name):
     df = getattr(jobs, name)(spark, sf_small)
     assert_same(df, duck(sf_small), CORE[name])
 
@@ -92,6 +92,6 @@ def test_matches_reference_sql(spark, sf_small, name):
         "stream_file_ingest",
     ],
 )
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
     assert_same(df, duck(odd_dir), CORE[name])

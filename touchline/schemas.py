@@ -1,4 +1,4 @@
-"""Column contracts of the raw, staged and mart tables."""
+"""Column layouts and schemas of the raw, staged and mart tables."""
 
 from __future__ import annotations
 

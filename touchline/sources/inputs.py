@@ -25,7 +25,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """A raw match table (landed or late slices) read with the 31-column raw contract, never inferred."""
+    """A raw match table (landed or late slices) read with the declared 31-column raw schema, never inferred."""
     return spread(spark.read.schema(RAW_SCHEMA).parquet(path))
 
 
