@@ -330,7 +330,8 @@ def check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole data-quality suite over the full build: failures and status per check."""
     work = new_work_folder(spark, "check_report")
     m = materialize(_models(spark, data_dir), work)
-    checks_by_name = quality.suite(m, m.standings(), _published(spark, data_dir))
+    standings = tables.write_table(m.standings(), f"{work}/league_table")
+    checks_by_name = quality.suite(m, standings, _published(spark, data_dir))
     return run_checks(checks_by_name)
 
 
