@@ -67,6 +67,9 @@ CORE = {
     "notebook_marts": duckdb_sql.NOTEBOOK_MARTS,
     "stream_fact_merge": duckdb_sql.STREAM_FACT_MERGE,
     "check_report": duckdb_sql.CHECK_REPORT,
+    "warehouse_build": duckdb_sql.WAREHOUSE_BUILD,
+    "incremental_build": duckdb_sql.INCREMENTAL_BUILD,
+    "daily_run": duckdb_sql.DAILY_RUN,
 }
 
 

@@ -265,30 +265,65 @@ CHECK_ACCEPTED_VALUES = "\nUNION ALL\n".join(
     ]
 )
 
-CHECK_RELATIONSHIPS = f"""WITH f AS ({MATCH_FACTS}), s AS ({SEASON_DIMENSION}), t AS ({TEAM_DIMENSION})
+def _season_dimension_sql(staged: str) -> str:
+    return f"""SELECT season AS season_key, CAST('20' || left(season, 2) AS INTEGER) AS season_start_year,
+    '20' || left(season, 2) || '/' || right(season, 2) AS season_label
+  FROM (SELECT DISTINCT season FROM ({staged}))"""
+
+
+def _team_dimension_sql(staged: str) -> str:
+    return f"""SELECT md5(team_name) AS team_key, team_name, min(match_date) AS first_match_date, max(match_date) AS last_match_date
+  FROM (SELECT home_team AS team_name, match_date FROM ({staged}) s1
+        UNION ALL SELECT away_team, match_date FROM ({staged}) s2) GROUP BY team_name"""
+
+
+def _relationships_sql(facts: str, seasons: str, teams: str) -> str:
+    return f"""WITH f AS ({facts}), s AS ({seasons}), t AS ({teams})
 SELECT 'season' AS column_name, match_key, season AS value FROM f WHERE season IS NOT NULL AND season NOT IN (SELECT season_key FROM s)
 UNION ALL SELECT 'home_team_key', match_key, home_team_key FROM f WHERE home_team_key IS NOT NULL AND home_team_key NOT IN (SELECT team_key FROM t)
 UNION ALL SELECT 'away_team_key', match_key, away_team_key FROM f WHERE away_team_key IS NOT NULL AND away_team_key NOT IN (SELECT team_key FROM t)"""
 
-CHECK_SAME_TEAM = f"SELECT match_key, home_team, away_team FROM ({STAGED_MATCHES}) WHERE home_team = away_team"
-CHECK_GOALS_RANGE = f"SELECT match_key, home_goals FROM ({MATCH_FACTS}) WHERE home_goals < 0 OR home_goals > 15"
-CHECK_ODDS_RANGE = f"SELECT match_key, odds_home FROM ({MATCH_FACTS}) WHERE odds_home < 1.0 OR odds_home > 100"
-CHECK_SEASON_SIZE = f"""SELECT season, count(*) AS matches FROM ({MATCH_FACTS}) WHERE season <> '2627'
+
+def _same_team_sql(staged: str) -> str:
+    return f"SELECT match_key, home_team, away_team FROM ({staged}) WHERE home_team = away_team"
+
+
+def _goals_range_sql(facts: str) -> str:
+    return f"SELECT match_key, home_goals FROM ({facts}) WHERE home_goals < 0 OR home_goals > 15"
+
+
+def _odds_range_sql(facts: str) -> str:
+    return f"SELECT match_key, odds_home FROM ({facts}) WHERE odds_home < 1.0 OR odds_home > 100"
+
+
+def _season_size_sql(facts: str) -> str:
+    return f"""SELECT season, count(*) AS matches FROM ({facts}) WHERE season <> '2627'
   GROUP BY season HAVING count(*) < 1500"""
-CHECK_TEAM_ROWS_DOUBLE = f"""SELECT team_rows, match_rows FROM (SELECT (SELECT count(*) FROM ({TEAM_MATCHES})) AS team_rows,
-  (SELECT count(*) FROM ({MATCH_FACTS})) AS match_rows) WHERE team_rows <> 2 * match_rows"""
-CHECK_LEAGUE_BALANCE = f"""SELECT season, div_code, won, lost, goals_for, goals_against FROM (
+
+
+def _team_rows_double_sql(team_rows: str, facts: str) -> str:
+    return f"""SELECT team_rows, match_rows FROM (SELECT (SELECT count(*) FROM ({team_rows})) AS team_rows,
+  (SELECT count(*) FROM ({facts})) AS match_rows) WHERE team_rows <> 2 * match_rows"""
+
+
+def _league_balance_sql(league: str) -> str:
+    return f"""SELECT season, div_code, won, lost, goals_for, goals_against FROM (
   SELECT season, div_code, CAST(sum(won) AS BIGINT) AS won, CAST(sum(lost) AS BIGINT) AS lost,
     CAST(sum(goals_for) AS BIGINT) AS goals_for, CAST(sum(goals_against) AS BIGINT) AS goals_against
-  FROM ({LEAGUE_TABLE}) GROUP BY season, div_code)
+  FROM ({league}) GROUP BY season, div_code)
   WHERE won IS DISTINCT FROM lost OR goals_for IS DISTINCT FROM goals_against OR won IS NULL OR goals_for IS NULL"""
-CHECK_DATES_IN_SEASON = f"""SELECT match_key, season, match_date FROM ({MATCH_FACTS})
+
+
+def _dates_in_season_sql(facts: str) -> str:
+    return f"""SELECT match_key, season, match_date FROM ({facts})
   WHERE match_date < make_date(2000 + CAST(left(season, 2) AS INTEGER), 7, 1)
      OR match_date > make_date(2001 + CAST(left(season, 2) AS INTEGER), 6, 30)"""
 
-RECONCILE_STANDINGS = f"""WITH mine AS (
+
+def _reconcile_sql(league: str, teams: str) -> str:
+    return f"""WITH mine AS (
     SELECT l.season, l.div_code, t.team_name, l.position, l.points, l.goal_difference
-    FROM ({LEAGUE_TABLE}) l JOIN ({TEAM_DIMENSION}) t ON t.team_key = l.team_key
+    FROM ({league}) l JOIN ({teams}) t ON t.team_key = l.team_key
     WHERE (l.season, l.div_code) IN (SELECT DISTINCT season, div_code FROM published_standings)),
   official AS (SELECT DISTINCT season, div_code, team_name, position, points, goal_difference FROM published_standings)
 SELECT coalesce(m.season, o.season) AS season, coalesce(m.div_code, o.div_code) AS div_code,
@@ -299,11 +334,26 @@ SELECT coalesce(m.season, o.season) AS season, coalesce(m.div_code, o.div_code)
   WHERE m.team_name IS NULL OR o.team_name IS NULL OR m.position IS DISTINCT FROM o.position
      OR m.points IS DISTINCT FROM o.points OR m.goal_difference IS DISTINCT FROM o.goal_difference"""
 
-SOURCE_FRESHNESS = """SELECT max_loaded_at,
-    CAST(floor((epoch_us(TIMESTAMPTZ '2027-01-10 06:00:00+00') - epoch_us(max_loaded_at)) / 3600000000) AS BIGINT) AS age_hours,
-    CASE WHEN max_loaded_at IS NULL OR TIMESTAMPTZ '2027-01-10 06:00:00+00' - max_loaded_at > INTERVAL 15 DAY THEN 'error'
-         WHEN TIMESTAMPTZ '2027-01-10 06:00:00+00' - max_loaded_at > INTERVAL 8 DAY THEN 'warn' ELSE 'pass' END AS status
-  FROM (SELECT max(_loaded_at) AS max_loaded_at FROM landed_matches)"""
+
+def _source_freshness_sql(raw: str) -> str:
+    as_of = "TIMESTAMPTZ '2027-01-10 06:00:00+00'"
+    return f"""SELECT max_loaded_at,
+    CAST(floor((epoch_us({as_of}) - epoch_us(max_loaded_at)) / 3600000000) AS BIGINT) AS age_hours,
+    CASE WHEN max_loaded_at IS NULL OR {as_of} - max_loaded_at > INTERVAL 15 DAY THEN 'error'
+         WHEN {as_of} - max_loaded_at > INTERVAL 8 DAY THEN 'warn' ELSE 'pass' END AS status
+  FROM (SELECT max(_loaded_at) AS max_loaded_at FROM ({raw}))"""
+
+
+CHECK_RELATIONSHIPS = _relationships_sql(MATCH_FACTS, SEASON_DIMENSION, TEAM_DIMENSION)
+CHECK_SAME_TEAM = _same_team_sql(STAGED_MATCHES)
+CHECK_GOALS_RANGE = _goals_range_sql(MATCH_FACTS)
+CHECK_ODDS_RANGE = _odds_range_sql(MATCH_FACTS)
+CHECK_SEASON_SIZE = _season_size_sql(MATCH_FACTS)
+CHECK_TEAM_ROWS_DOUBLE = _team_rows_double_sql(TEAM_MATCHES, MATCH_FACTS)
+CHECK_LEAGUE_BALANCE = _league_balance_sql(LEAGUE_TABLE)
+CHECK_DATES_IN_SEASON = _dates_in_season_sql(MATCH_FACTS)
+RECONCILE_STANDINGS = _reconcile_sql(LEAGUE_TABLE, TEAM_DIMENSION)
+SOURCE_FRESHNESS = _source_freshness_sql("SELECT * FROM landed_matches")
 
 REPLACED_RAW = """SELECT * FROM landed_matches l WHERE NOT EXISTS (
     SELECT 1 FROM late_loads n WHERE n.season = l.season AND n.div_code = l.div_code)
@@ -422,6 +472,10 @@ def _split_fields(line: str) -> str:
     return f"list_transform(string_split({protected}, ','), lambda x: replace(x, chr(1), ','))"
 
 
+def _screened(source: str) -> str:
+    return _SCREENED.replace("FROM fetched_files)", f"FROM ({source}))")
+
+
 _SCREENED = """screened AS (
   SELECT file_id, url, season, div_code, fetched_at, status, body, CAST(length(body) AS INTEGER) AS chars,
     coalesce(status = 200 AND length(body) >= 100, FALSE) AS usable,
@@ -469,9 +523,9 @@ SELECT file_id, CAST(len(header) AS INTEGER) AS fields,
   FROM files"""
 
 
-def _report_ctes(per_file: bool) -> str:
+def _report_ctes(per_file: bool, source: str = "SELECT * FROM fetched_files") -> str:
     requested = "SELECT * FROM screened" + ("" if per_file else " WHERE effective")
-    return f"""{_SCREENED},
+    return f"""{_screened(source)},
 requested AS ({requested}),
 cand AS (SELECT * FROM requested WHERE valid AND usable),
 {_parse_ctes('cand')},
@@ -564,3 +618,127 @@ CHECK_REPORT = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS check_name, count(*) AS failures, CASE WHEN count(*) > 0 THEN 'fail' ELSE 'pass' END AS status FROM ({sql})"
     for name, sql in _REPORTED_CHECKS.items()
 )
+
+# ---------------------------------------------------------------- nightly builds and the daily run
+
+_STAGE_REQUIRED = ["match_key", "season", "match_date", "home_team", "away_team", "home_goals", "away_goals", "full_time_result"]
+
+
+def _fails(sql: str) -> str:
+    return f"(SELECT CASE WHEN count(*) > 0 THEN 1 ELSE 0 END FROM ({sql}))"
+
+
+def _build_sql(raw: str, incremental: bool, prelude: str = "") -> str:
+    """Per model: written or skipped, its rows and its failing checks, under the freshness gate.
+
+    Every stage is a named, materialized CTE, so each is computed once however many checks read it.
+    With ``incremental``, facts are the previous full build over ``landed_matches`` merged with the
+    recent facts of ``raw``, and the fact-count check is added.
+    """
+    ctes = [f"b_raw AS MATERIALIZED ({raw})", f"b_staged AS MATERIALIZED ({_staged_sql('b_raw')})"]
+    staged = "SELECT * FROM b_staged"
+    if incremental:
+        ctes += [
+            f"b_previous AS MATERIALIZED ({_PREVIOUS_FACTS})",
+            f"""b_changes AS MATERIALIZED (SELECT * FROM ({_facts_sql(staged)})
+  WHERE _loaded_at > (SELECT max(_loaded_at) FROM b_previous) - INTERVAL 3 DAY)""",
+            """b_facts AS MATERIALIZED (SELECT * FROM b_previous WHERE match_key NOT IN (SELECT match_key FROM b_changes)
+  UNION ALL SELECT * FROM b_changes)""",
+        ]
+    else:
+        ctes.append(f"b_facts AS MATERIALIZED ({_facts_sql(staged)})")
+    facts = "SELECT * FROM b_facts"
+    ctes += [
+        f"b_seasons AS MATERIALIZED ({_season_dimension_sql(staged)})",
+        f"b_teams AS MATERIALIZED ({_team_dimension_sql(staged)})",
+        f"b_rows AS MATERIALIZED ({_team_rows_sql(facts)})",
+        f"b_league AS MATERIALIZED ({_league_table_sql('SELECT * FROM b_rows')})",
+    ]
+    seasons, teams, rows, league = "SELECT * FROM b_seasons", "SELECT * FROM b_teams", "SELECT * FROM b_rows", "SELECT * FROM b_league"
+    not_null = "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, match_key FROM ({staged}) WHERE {c} IS NULL" for c in _STAGE_REQUIRED
+    )
+    fact_checks = [
+        _relationships_sql(facts, seasons, teams),
+        _goals_range_sql(facts),
+        _odds_range_sql(facts),
+        _season_size_sql(facts),
+        _dates_in_season_sql(facts),
+    ]
+    if incremental:
+        fact_checks.append(
+            f"""SELECT fact_rows, staged_rows FROM (SELECT (SELECT count(*) FROM b_facts) AS fact_rows,
+  (SELECT count(*) FROM b_staged) AS staged_rows) WHERE fact_rows <> staged_rows"""
+        )
+    checks = {
+        "stage": [
+            not_null,
+            _same_team_sql(staged),
+            _accepted_sql("stage_matches", "div_code", staged, ["E0", "E1", "SP1", "D1", "I1", "F1"]),
+            _accepted_sql("stage_matches", "full_time_result", staged, ["H", "D", "A"]),
+            _unique_sql("stage_matches", "match_key", staged),
+        ],
+        "season": [_unique_sql("season_dimension", "season_key", seasons)],
+        "team": [_unique_sql("team_dimension", "team_key", teams), _unique_sql("team_dimension", "team_name", teams)],
+        "facts": fact_checks,
+        "rows": [_accepted_sql("team_matches", "result", rows, ["W", "D", "L"]), _team_rows_double_sql(rows, facts)],
+        "form": [],
+        "league": [_league_balance_sql(league), _reconcile_sql(league, teams)],
+    }
+    sources = {"stage": "b_staged", "season": "b_seasons", "team": "b_teams", "facts": "b_facts", "rows": "b_rows", "form": "b_rows", "league": "b_league"}
+    flags = ", ".join(
+        [f"{' + '.join(_fails(c) for c in found) if found else '0'} AS f_{m}" for m, found in checks.items()]
+        + [f"(SELECT count(*) FROM {table}) AS n_{m}" for m, table in sources.items()]
+    )
+    written = {
+        "stage": "g.open",
+        "season": "g.open AND f.f_stage = 0",
+        "team": "g.open AND f.f_stage = 0",
+        "facts": "g.open AND f.f_stage = 0 AND f.f_team = 0",
+        "rows": "g.open AND f.f_stage = 0 AND f.f_team = 0 AND f.f_facts = 0",
+        "form": "g.open AND f.f_stage = 0 AND f.f_team = 0 AND f.f_facts = 0 AND f.f_rows = 0",
+        "league": "g.open AND f.f_stage = 0 AND f.f_team = 0 AND f.f_facts = 0 AND f.f_rows = 0",
+    }
+    names = {"stage": "stage_matches", "season": "season_dimension", "team": "team_dimension", "facts": "match_facts",
+             "rows": "team_matches", "form": "team_form", "league": "league_table"}
+    selects = "\nUNION ALL\n".join(
+        f"SELECT '{names[m]}' AS model, CASE WHEN {w} THEN 'written' ELSE 'skipped' END AS status, "
+        f"CASE WHEN {w} THEN f.n_{m} END AS row_count, CASE WHEN {w} THEN CAST(f.f_{m} AS INTEGER) END AS failed_checks "
+        f"FROM g, f"
+        for m, w in written.items()
+    )
+    head = f"{prelude},\n" if prelude else ""
+    return f"""WITH {head}{',\n'.join(ctes)},
+g AS (SELECT status <> 'error' AS open FROM ({_source_freshness_sql('SELECT * FROM b_raw')})),
+f AS (SELECT {flags})
+{selects}"""
+
+
+WAREHOUSE_BUILD = _build_sql("SELECT * FROM landed_matches", incremental=False)
+INCREMENTAL_BUILD = _build_sql(REPLACED_RAW, incremental=True)
+
+_DAILY_PRELUDE = f"""{_report_ctes(False, "SELECT * FROM fetched_files WHERE season = '2627'")},
+daily_report AS MATERIALIZED (SELECT * FROM report),
+daily_rows AS MATERIALIZED (
+  SELECT {_RAW_TEXT_COLUMNS}, q.season, q.div_code, TIMESTAMPTZ '2027-01-10 06:00:00+00' AS _loaded_at, q.url AS _source_file
+  FROM rows r JOIN report q USING (file_id) WHERE q.verdict = 'loaded'),
+daily_raw AS MATERIALIZED (
+  SELECT {_RAW_COLUMNS} FROM landed_matches
+  WHERE (season, div_code) NOT IN (SELECT season, div_code FROM daily_report WHERE verdict = 'loaded')
+  UNION ALL SELECT * FROM daily_rows)"""
+_DAILY_BUILD = _build_sql("SELECT * FROM daily_raw", incremental=True, prelude=_DAILY_PRELUDE)
+
+DAILY_RUN = f"""WITH {_DAILY_PRELUDE},
+load AS (
+  SELECT CASE WHEN count(*) FILTER (WHERE verdict = 'rejected') > 0
+                OR (count(*) > 0 AND count(*) FILTER (WHERE verdict = 'skipped') = count(*)) THEN 'failed' ELSE 'ok' END AS status,
+         count(*) FILTER (WHERE verdict = 'loaded') AS loaded
+  FROM daily_report),
+fresh AS (SELECT status, age_hours FROM ({_source_freshness_sql('SELECT * FROM daily_raw')})),
+built AS (SELECT count(*) FILTER (WHERE status = 'written') AS written FROM ({_DAILY_BUILD}))
+SELECT 'load' AS step, status, CAST(loaded AS BIGINT) AS detail FROM load
+UNION ALL SELECT 'freshness', status, age_hours FROM fresh
+UNION ALL SELECT 'build',
+    CASE WHEN load.status = 'failed' OR fresh.status = 'error' THEN 'not_run' WHEN built.written = 7 THEN 'ok' ELSE 'partial' END,
+    CASE WHEN load.status = 'failed' OR fresh.status = 'error' THEN 0 ELSE built.written END
+  FROM load, fresh, built"""
