@@ -12,7 +12,6 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.operators import checks as check_ops
 from touchline.operators.checks import run_checks
@@ -181,7 +180,3 @@ def gate_open(freshness: DataFrame) -> tuple[bool, str, int | None]:
     """Read the one-row freshness result: whether the build may run, the status and the age in hours."""
     row = freshness.first()
     return row["status"] != "error", row["status"], row["age_hours"]
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]
