@@ -35,6 +35,7 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="touchline-warehouse-"))
     )
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)

@@ -8,6 +8,7 @@ stream checkpoint tracks which files were read, and applied batch ids make a rep
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import ingest
@@ -30,10 +31,13 @@ def start_file_ingest(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if applied.applied(batch_id):
             return
+        # The batch feeds both the verdicts and the slice rows; parse its bodies once.
         plan = ingest.plan_load(batch, per_file=True)
+        plan.rows = plan.rows.persist(StorageLevel.MEMORY_AND_DISK)
         ingest.load_report(plan).write.mode("append").parquet(verdicts_path)
         raw.ensure_columns()
         raw.replace_slices(plan.stamped_rows())
+        plan.rows.unpersist()
         applied.record(batch_id)
 
     stream = spark.readStream.schema(FETCHED_FILES_SCHEMA).option("pathGlobFilter", file_glob).parquet(source_dir)
