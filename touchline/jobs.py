@@ -27,24 +27,24 @@ from touchline.functions import (
     season_start_year,
 )
 from touchline.operators import profiles
+from touchline.operators import upsert as upsert_ops
 from touchline.operators.checks import run_checks
 from touchline.operators.dedupe import keep_latest as keep_latest_rows
-from touchline.operators import upsert as upsert_ops
 from touchline.operators.slices import replace_slices as replace_slice_rows
+from touchline.plans import build, ingest, marts, quality
 from touchline.plans import incremental as incremental_plan
-from touchline.plans import ingest, marts, quality
-from touchline.plans import build
 from touchline.plans.build import materialize
 from touchline.plans.incremental import LateRun, full_refresh_into, late_run, merge_into
-from touchline.plans.staging import MATCH_IDENTITY, stage_matches as stage, typed_rows
+from touchline.plans.staging import MATCH_IDENTITY, typed_rows
+from touchline.plans.staging import stage_matches as stage
 from touchline.plans.warehouse import full_build
 from touchline.schemas import ARCHIVE_SCHEMA, COUNT_COLUMNS, ODDS_COLUMNS
 from touchline.session import new_work_folder
 from touchline.sources import downloads, tables
-from touchline.sources.raw_table import RawTable, create_database
+from touchline.sources.inputs import read_fetched_files, read_published_standings, read_raw, table_path
 from touchline.sources.partitioned import PartitionedTable
+from touchline.sources.raw_table import RawTable, create_database
 from touchline.streaming import fact_merge, file_ingest
-from touchline.sources.inputs import read_fetched_files, read_published_standings, read_raw, table_path
 
 UTC = dt.timezone.utc
 # The moment the scheduled run of these inputs starts, and the previous night's build.
@@ -79,7 +79,7 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct season code of the raw table and the downloads, validated, with its date window."""
-    fetched = spark.read.parquet(table_path(data_dir, "fetched_files")).select("season")
+    fetched = read_fetched_files(spark, table_path(data_dir, "fetched_files")).select("season")
     codes = _landed(spark, data_dir).select("season").unionByName(fetched).distinct()
     valid = is_season_code("season")
     return codes.select(
