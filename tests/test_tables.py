@@ -5,6 +5,9 @@ import tempfile
 
 import pyarrow.parquet as pq
 
+from touchline.operators.joins import lookup_keys
+from touchline.plans import marts
+from touchline.plans.staging import stage_matches
 from touchline.sources import tables
 from touchline.sources.raw_table import RawTable, create_database, describe_columns, ensure_columns
 from tests.test_checks import CLEAN, raw_frame, raw_row
@@ -58,3 +61,19 @@ def test_schema_evolution_appends_and_never_retypes(spark):
     assert len(cols) == 31 and all(c.added for c in cols[2:])
     assert ensure_columns(spark, "evolve_db.t") == []
     assert spark.table("evolve_db.t").count() == 1
+
+
+def test_publish_view_reads_by_name(spark):
+    df = spark.createDataFrame([("a", 1)], "k string, v int")
+    assert [tuple(r) for r in tables.publish_view(df, "view_roundtrip").collect()] == [("a", 1)]
+    assert spark.table("view_roundtrip").columns == ["k", "v"]
+
+
+def test_lookup_keys_joins_each_role_and_drops_unknown_names(spark):
+    staged = stage_matches(raw_frame(spark, CLEAN + [raw_row("30/08/2025", "Alpha", "Nobody")]))
+    teams = marts.team_dimension(staged).where("team_name != 'Nobody'")
+    looked_up = lookup_keys(staged, teams, "team_name", "team_key", {"home_team": "home_team_key", "away_team": "away_team_key"})
+    facts = marts.match_facts(staged)
+    expected = {(r.match_key, r.home_team_key, r.away_team_key) for r in facts.collect() if r.match_key in {x.match_key for x in looked_up.collect()}}
+    assert {(r.match_key, r.home_team_key, r.away_team_key) for r in looked_up.collect()} == expected
+    assert looked_up.count() == len(CLEAN)

@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from touchline.schemas import BUILD_LOG_SCHEMA
 
 
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose ``df`` under a name without storing it; every read recomputes it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 def publish_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Publish ``df`` as the named table, replacing its rows and schema, and return it read by name.
 
