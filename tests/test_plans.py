@@ -1,6 +1,9 @@
 """Physical plans: no Python in the hot path, pruned scans, and no window over a whole team."""
 
+import tempfile
+
 from touchline import jobs
+from touchline.sources.inputs import spread
 
 
 def _plan(df) -> str:
@@ -27,10 +30,6 @@ def test_staging_scan_reads_only_needed_columns(spark, sf_small):
 
 
 def test_spread_only_repartitions_under_partitioned_scans(spark):
-    import tempfile
-
-    from touchline.sources.inputs import spread
-
     cores = spark.sparkContext.defaultParallelism
     folder = tempfile.mkdtemp(prefix="spread-")
     spark.range(0, 1000).repartition(cores * 2).write.mode("overwrite").parquet(f"{folder}/many")
