@@ -1,6 +1,10 @@
 """Each check passes on clean rows and reports exactly the planted fault."""
 
 import datetime as dt
+import random
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from touchline.operators import checks
 from touchline.plans import quality
@@ -124,3 +128,20 @@ def test_run_checks_reports_failures(spark):
         {"same": quality.check_same_team(m), "goals": quality.check_goals_range(m)}
     ).collect()}
     assert report == {"same": (1, "fail"), "goals": (0, "pass")}
+
+
+@settings(max_examples=5, deadline=None)
+@given(seed=st.integers(min_value=0, max_value=10_000))
+def test_team_rows_double_and_leagues_balance_for_valid_results(spark, seed):
+    rng = random.Random(seed)
+    teams = [f"Team {i}" for i in range(6)]
+    rows = []
+    for day in range(1, 29):
+        home, away = rng.sample(teams, 2)
+        hg, ag = rng.randrange(5), rng.randrange(5)
+        result = "H" if hg > ag else "A" if ag > hg else "D"
+        div = rng.choice(["E0", "E1"])
+        rows.append(raw_row(f"{day}/09/2025", home, away, str(hg), str(ag), result, div=div))
+    m = models(spark, rows)
+    assert quality.check_team_rows_double(m).count() == 0
+    assert quality.check_league_balance(m.standings()).count() == 0
