@@ -5,8 +5,8 @@ bytes within it that has the smallest hash. Equal strings have equal anchors, so
 Neighbouring strings mostly share their anchor and travel together, as one stretch of text.
 
 Stretches that are equal as a whole are counted, not compared. Where an anchor has different stretches, a suffix
-array of the shard finds the strings that they share. A frequent anchor is dealt over several shards; what each
-leaves unmatched is merged by binary search in the sorted strings of all.
+array of the shard finds the strings that they share. A frequent anchor is dealt over several shards; each
+sends its strings once, and they are merged by binary search in the sorted strings of all.
 """
 
 from __future__ import annotations
@@ -148,23 +148,30 @@ def _matched(kinds: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     def match(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates(["anchor", "stretch"], ignore_index=True)
         bodies = [bytes(x) for x in group["body"]]
-        found = []
-        for row, text, repeated in zip(group.itertuples(), bodies, repeated_starts(bodies, length)):
-            if row.copies > 1:
-                repeated = np.ones(len(repeated), bool)
-            edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
-            found += [(row.anchor, row.stretch, a, b - 1, None, row.shard) for a, b in zip(edges[::2], edges[1::2])]
-            if row.split and not repeated.all():
-                at = np.flatnonzero(~repeated)
-                hashes = range_hashes(np.frombuffer(text, np.uint8), at, at + length, seed=2).view(np.int64)
-                found += [(row.anchor, row.stretch, a, a, h, row.shard) for a, h in zip(at, hashes)]
-        return pd.DataFrame(found, columns=["anchor", "stretch", "first", "last", "string", "shard"]).astype({"string": "Int64"})
+        rows, first, last = [], [], []
+        for row, (copies, repeated) in enumerate(zip(group["copies"], repeated_starts(bodies, length))):
+            edges = np.flatnonzero(np.diff(repeated | (copies > 1), prepend=False, append=False))
+            rows.append(np.full(len(edges) // 2, row))
+            first.append(edges[::2])
+            last.append(edges[1::2] - 1)
+        found = group.iloc[np.concatenate(rows)][["anchor", "stretch", "shard"]].assign(first=np.concatenate(first), last=np.concatenate(last))
+        found["string"] = pd.array([None] * len(found), "Int64")
+        split = np.flatnonzero(group["split"])
+        if not len(split):
+            return found
+        # Other shards hold strings with these anchors too: each string goes out once, matched here or not.
+        starts = [np.arange(len(bodies[k]) - length + 1) for k in split]
+        strings = np.concatenate([range_hashes(np.frombuffer(bodies[k], np.uint8), at, at + length, seed=2) for k, at in zip(split, starts)])
+        strings, once = np.unique(strings, return_index=True)
+        at = np.concatenate(starts)[once]
+        sent = group.iloc[np.repeat(split, [len(x) for x in starts])[once]][["anchor", "stretch", "shard"]]
+        return pd.concat([found, sent.assign(first=at, last=at, string=pd.array(strings.view(np.int64), "Int64"))])
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         return group[found_elsewhere(group["string"].to_numpy(np.int64), group["shard"].to_numpy(np.int64))][["anchor", "stretch", "first", "last"]]
 
     schema = "anchor long, stretch long, first long, last long"
-    matched = stored(rows.groupBy("shard").applyInPandas(match, schema + ", string long, shard long"), "matched")
+    matched = stored(rows.groupBy("shard").applyInPandas(match, schema + ", shard long, string long"), "matched")
     open_strings = matched.filter("string is not null")
     n_merges = -(-open_strings.count() // SHARD_BYTES) or 1
     merged = open_strings.groupBy(F.pmod("string", F.lit(n_merges)).alias("part")).applyInPandas(merge, schema)
