@@ -83,20 +83,18 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     )
     key = ["n_bytes", "print"]
     groups = prints.groupBy(key).agg(F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id"))
-    unequal = _unequal_prints(texts, prints, groups.filter("group_size > 1"))
+    # Stored, so that the joins can deal a group of any size over several tasks.
+    groups = stored(groups.filter("group_size > 1"), "copied")
+    unequal = stored(_unequal_prints(texts, prints, groups), "unequal")
 
     # Texts that share a fingerprint by chance are told apart by their digest; that table is all but empty.
     apart = prints.join(unequal, key, "left_semi")
     apart = apart.groupBy(*key, "text_sha256").agg(F.count("*").alias("own_size"), F.max("doc_id").alias("own_id"))
+    found = F.when(F.col("own_size").isNotNull(), F.col("own_id")).when(F.col("group_size").isNotNull(), F.col("keep_id")).otherwise(F.col("doc_id"))
     return (
-        prints.join(groups, key)
+        prints.join(groups, key, "left")
         .join(apart, [*key, "text_sha256"], "left")
-        .select(
-            "doc_id",
-            F.when(F.col("own_size").isNull(), F.col("keep_id")).otherwise(F.col("own_id")).alias("keep_id"),
-            F.coalesce("own_size", "group_size").alias("group_size"),
-            "text_sha256",
-        )
+        .select("doc_id", found.alias("keep_id"), F.coalesce("own_size", "group_size", F.lit(1)).alias("group_size"), "text_sha256")
         .select("doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"), "text_sha256")
     )
 
@@ -107,13 +105,11 @@ def _unequal_prints(texts: DataFrame, prints: DataFrame, groups: DataFrame) -> D
     Each task reduces its chunks to one pair per position before the shuffle, so a text with any number of
     copies sends one from each task.
     """
-    members = prints.join(groups, ["n_bytes", "print"], "left_semi").select("doc_id", "n_bytes", "print").distinct()
-    pieces = F.expr(f"sequence(0, int((char_length(text) - 1) / {COMPARED}))")
+    members = prints.join(groups, ["n_bytes", "print"], "left_semi").select(F.col("doc_id").alias("of"), "n_bytes", "print").distinct()
+    pieces = f"transform(sequence(0, int((char_length(text) - 1) / {COMPARED})), k -> substring(text, k * {COMPARED} + 1, {COMPARED}))"
     return (
-        texts.withColumn("n_bytes", F.octet_length("text").cast("long"))
-        .join(members, ["doc_id", "n_bytes"])
-        .select("n_bytes", "print", "text", F.explode(pieces).alias("piece"))
-        .select("n_bytes", "print", "piece", F.expr(f"substring(text, piece * {COMPARED} + 1, {COMPARED})").alias("chunk"))
+        texts.join(members, F.col("doc_id").eqNullSafe(F.col("of")) & (F.octet_length("text") == F.col("n_bytes")))
+        .select("n_bytes", "print", F.posexplode(F.expr(pieces)).alias("piece", "chunk"))
         .groupBy("n_bytes", "print", "piece")
         .agg(F.min("chunk").alias("least"), F.max("chunk").alias("greatest"))
         .filter("least <> greatest")

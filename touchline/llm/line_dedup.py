@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.storage import stored
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BLANKS = " \t\n\x0b\f\r"
 
@@ -40,8 +42,10 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -
     else:
         shared = lines.groupBy("hash", "hash2", "doc_id").agg(F.lit(1).alias("one")).groupBy("hash", "hash2")
         shared = shared.agg(F.min("doc_id").alias("first_id"), F.sum("one").alias("n_docs")).filter(F.col("n_docs") >= min_docs)
+    # Stored, so that the join can deal a frequent line over several tasks.
+    shared = stored(shared.select("hash", "hash2", "first_id"), "shared-lines")
     dropped = (
-        lines.join(shared.select("hash", "hash2", "first_id"), ["hash", "hash2"])
+        lines.join(shared, ["hash", "hash2"])
         .filter("doc_id > first_id")
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set("position").alias("dropped"))

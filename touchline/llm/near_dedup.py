@@ -131,7 +131,8 @@ def _components(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """node, component of all nodes that have a link."""
     members = nodes.select("node", "n_shingles", "bits", F.explode("bands").alias("band"))
     hubs = members.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last").select("band", "hub")
-    shared = stored(members.join(hubs, "band"), "bands")
+    # Stored, so that the join can deal a frequent band over several tasks.
+    shared = stored(members.join(stored(hubs, "hubs"), "band"), "bands")
     candidates = shared.select("node").distinct()
     # The texts of candidates, fetched once for all comparisons.
     wanted = nodes.join(candidates, "node", "left_semi").select("node", "at.doc_id", "at.text_hash")
