@@ -14,6 +14,7 @@ from touchline.llm.line_dedup import drop_shared_lines
 from touchline.llm.near_dedup import near_duplicates
 from touchline.llm.substring_dedup import drop_repeated_strings
 from touchline.llm.suffix_arrays import common_prefixes, suffix_order
+from touchline.llm.text_arrays import text_batches
 
 BLANKS = " \t\n\x0b\f\r"
 
@@ -107,6 +108,22 @@ def test_suffix_order_and_prefixes_match_sorting():
         assert shared[at] == same
 
 
+@pytest.mark.parametrize("block", [700, 1 << 17])
+def test_stretches_cover_every_string_once(monkeypatch, block):
+    monkeypatch.setattr(substring_dedup, "BLOCK_STARTS", block)
+    texts = [words(k, n).encode() for k, n in enumerate((3, 80, 0, 1500, 12, 13, 14, 90, 90))]
+    texts[-1] = texts[-2]
+    strings, found = defaultdict(set), Counter()
+    for first, _, data, offsets in text_batches(texts):
+        for part in substring_dedup.stretches(data, offsets, 64):
+            for text, start, n, anchor, _ in part.itertuples(index=False):
+                for k in range(start, start + n):
+                    found[first + text, k] += 1
+                    strings[texts[first + text][k : k + 64]].add(anchor)
+    assert found == Counter((k, at) for k, text in enumerate(texts) for at in range(len(text) - 63))
+    assert all(len(anchors) == 1 for anchors in strings.values())
+
+
 def brute_strings(rows, length):
     texts = [(text or "").encode() for _, text in rows]
     seen = Counter(t[k : k + length] for t in texts for k in range(len(t) - length + 1))
@@ -124,7 +141,6 @@ def brute_strings(rows, length):
 @pytest.mark.parametrize("shard_bytes", [1 << 21, 300])
 def test_repeated_strings_match_brute_force(spark, monkeypatch, shard_bytes):
     monkeypatch.setattr(substring_dedup, "SHARD_BYTES", shard_bytes)  # small shards split frequent anchors
-    monkeypatch.setattr(substring_dedup, "BLOCK_STARTS", 5000)
     passages = [words(100 + k, 25) for k in range(4)]
     rows = [r for r in odd_rows() if len(r[1] or "") < 5000]
     for k in range(40):

@@ -1,7 +1,7 @@
 """Remove long strings that occur more than once anywhere in the corpus.
 
-Strings of a fixed length are dealt into shards by their own content: each belongs to its anchor, the short run of
-bytes within it that has the smallest hash. Equal strings have equal anchors, so they meet in one shard.
+Strings of a fixed length are dealt into shards by their own content: each belongs to its anchor, the third of
+its bytes, anywhere within it, that has the smallest hash. Equal strings have equal anchors, so they meet in one shard.
 Neighbouring strings mostly share their anchor and travel together, as one stretch of text.
 
 Stretches that are equal as a whole are counted, not compared. Where an anchor has different stretches, a suffix
@@ -21,38 +21,52 @@ from pyspark.sql import functions as F
 
 from touchline.llm.storage import map_batches, stored
 from touchline.llm.suffix_arrays import common_prefixes, suffix_order
-from touchline.llm.text_arrays import encoded, mix, range_hashes
+from touchline.llm.text_arrays import encoded, mix, range_hashes, text_batches, window_hashes
 
-ANCHOR_BYTES = 48
 SHARD_BYTES = 2 << 20
-BLOCK_STARTS = 1 << 20
+BLOCK_STARTS = 1 << 17  # handled at a time: their arrays stay in a processor's cache
 STRETCHES = "doc_id long, text_hash long, start long, n_starts long, anchor long, stretch long"
 
 
-def stretches(text: bytes, length: int) -> Iterator[pd.DataFrame]:
-    """Neighbouring strings of ``length`` bytes with the same anchor: start, n_starts, anchor, stretch.
+def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[pd.DataFrame]:
+    """Neighbouring strings of ``length`` bytes with the same anchor: text, start, n_starts, anchor, stretch.
 
-    ``stretch`` is a hash of all bytes that they cover, and of the anchor's place among them.
+    ``data`` holds the texts that begin at ``offsets``, each with one byte after it. ``stretch`` is a hash of all
+    bytes that the strings cover, and of the anchor's place among them.
     """
-    whole = np.frombuffer(text, np.uint8)
-    span = length - ANCHOR_BYTES + 1  # places of the anchor in one string
-    for block in range(0, len(whole) - length + 1, BLOCK_STARTS):
-        data = whole[block : block + BLOCK_STARTS + length - 1]
-        places = np.arange(len(data) - ANCHOR_BYTES + 1)
-        hashes = range_hashes(data, places, places + ANCHOR_BYTES)
+    anchor_bytes = length // 3
+    span = length - anchor_bytes + 1  # places of the anchor in one string
+    low_bits = np.uint64((1 << 24) - 1)
+    for block in range(0, len(data) - length + 1, BLOCK_STARTS):
+        part = data[block : block + BLOCK_STARTS + length - 1]
+        hashes = window_hashes(part, anchor_bytes)
         # The place in the low bits settles ties, and tells where the minimum is.
-        ranked = (hashes & ~np.uint64((1 << 24) - 1)) | places.astype(np.uint64)
-        padded = np.append(ranked, np.full(-len(ranked) % span, np.iinfo(np.uint64).max, np.uint64)).reshape(-1, span)
-        upto = np.minimum.accumulate(padded, axis=1).ravel()
-        onward = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
-        n = len(data) - length + 1
-        anchors = (np.minimum(onward[:n], upto[span - 1 : span - 1 + n]) & np.uint64((1 << 24) - 1)).astype(np.int64)
-        starts = np.flatnonzero(np.diff(anchors, prepend=-1))
+        ranked = np.full(-(-len(hashes) // span) * span, np.iinfo(np.uint64).max, np.uint64)
+        ranked[: len(hashes)] = (hashes & ~low_bits) | np.arange(len(hashes), dtype=np.uint64)
+        ranked = ranked.reshape(-1, span)
+        upto = np.minimum.accumulate(ranked, axis=1).ravel()
+        onward = np.minimum.accumulate(ranked[:, ::-1], axis=1)[:, ::-1].ravel()
+        n = len(part) - length + 1
+        anchors = (np.minimum(onward[:n], upto[span - 1 : span - 1 + n]) & low_bits).astype(np.int64)
+        # Strings that reach the byte after a text belong to none.
+        ends = offsets[1:][(offsets[1:] > block) & (offsets[1:] < block + len(part) + 1)] - 1 - block
+        outside = np.bincount(np.clip(ends - length + 1, 0, n), minlength=n + 1) - np.bincount(np.clip(ends + 1, 0, n), minlength=n + 1)
+        anchors[np.cumsum(outside[:n]) > 0] = -1
+        starts = np.flatnonzero(np.diff(anchors, prepend=-2))
         counts = np.diff(np.append(starts, n))
+        inside = anchors[starts] >= 0
+        starts, counts = starts[inside], counts[inside]
         place = (anchors[starts] - starts).astype(np.uint64)
-        covered = range_hashes(data, starts, starts + counts - 1 + length, seed=1)
+        covered = range_hashes(part, starts, starts + counts - 1 + length, seed=1)
+        text = np.searchsorted(offsets, starts + block, side="right") - 1
         yield pd.DataFrame(
-            {"start": starts + block, "n_starts": counts, "anchor": hashes[anchors[starts]].view(np.int64), "stretch": mix(covered + place).view(np.int64)}
+            {
+                "text": text,
+                "start": starts + block - offsets[text],
+                "n_starts": counts,
+                "anchor": hashes[anchors[starts]].view(np.int64),
+                "stretch": mix(covered + place).view(np.int64),
+            }
         )
 
 
@@ -88,14 +102,16 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text_hash, text in zip(batch["doc_id"], batch["text_hash"], encoded(batch["text"])):
-                for found in stretches(text, length):
-                    yield found.assign(doc_id=doc_id, text_hash=text_hash)[["doc_id", "text_hash", "start", "n_starts", "anchor", "stretch"]]
+            for first, _, data, offsets in text_batches(encoded(batch["text"])):
+                for found in stretches(data, offsets, length):
+                    of = batch[["doc_id", "text_hash"]].iloc[first + found.pop("text")].reset_index(drop=True)
+                    yield pd.concat([of, found], axis=1)
 
     long_texts = texts.filter(F.octet_length("text") >= length)
-    runs = stored(_batched(long_texts.select("doc_id", "text_hash", "text"), cut), "stretches")
+    runs = stored(map_batches(long_texts.select("doc_id", "text_hash", "text"), cut, STRETCHES), "stretches")
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("stretch").alias("least"), F.max("stretch").alias("greatest"))
-    shared = stored(runs.join(anchors.filter("n > 1"), "anchor"), "shared")
+    # Stored, so that the join can deal a frequent anchor over several tasks.
+    shared = stored(runs.join(stored(anchors.filter("n > 1"), "anchors"), "anchor"), "shared")
 
     whole = shared.filter("least = greatest").select("doc_id", "text_hash", "start", (F.col("start") + F.col("n_starts") - 1 + length).alias("end"))
     mixed = shared.filter("least <> greatest")
@@ -114,28 +130,12 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     return map_batches(joined, _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_bytes binary")
 
 
-def _batched(frame: DataFrame, cut) -> DataFrame:
-    """Small results joined into larger ones before they leave Python."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting, rows = [], 0
-        for found in cut(batches):
-            waiting.append(found)
-            rows += len(found)
-            if rows > 50_000:
-                yield pd.concat(waiting)
-                waiting, rows = [], 0
-        if waiting:
-            yield pd.concat(waiting)
-
-    return map_batches(frame, run, STRETCHES)
-
-
 def _matched(kinds: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """anchor, stretch, first, last: runs of strings, counted from the stretch's start, that are found elsewhere."""
     size = F.col("at.n_starts") + length
     load = kinds.groupBy("anchor").agg(F.sum(size).alias("load"))
-    n_shards = -(-(load.agg(F.sum("load")).first()[0] or 0) // SHARD_BYTES) or 1
+    total, split = load.agg(F.sum("load"), F.sum(F.when(F.col("load") >= SHARD_BYTES, F.col("load")))).first()
+    n_shards, n_ranges = -(-(total or 0) // SHARD_BYTES) or 1, -(-(split or 0) // SHARD_BYTES) or 1
     dealt = kinds.join(load, "anchor").select(
         "anchor", "stretch", "copies", "at.*", F.expr(f"load div {SHARD_BYTES}").alias("n_salts"),
     )
@@ -155,27 +155,36 @@ def _matched(kinds: DataFrame, texts: DataFrame, length: int) -> DataFrame:
             first.append(edges[::2])
             last.append(edges[1::2] - 1)
         found = group.iloc[np.concatenate(rows)][["anchor", "stretch", "shard"]].assign(first=np.concatenate(first), last=np.concatenate(last))
-        found["string"] = pd.array([None] * len(found), "Int64")
+        found = found.assign(range=-1, strings=None, anchors=None, stretches=None, starts=None)
         split = np.flatnonzero(group["split"])
         if not len(split):
             return found
-        # Other shards hold strings with these anchors too: each string goes out once, matched here or not.
+        # Other shards hold strings with these anchors too. Each string goes out once, matched here or not, in
+        # sorted arrays: one for each range of hashes.
         starts = [np.arange(len(bodies[k]) - length + 1) for k in split]
-        strings = np.concatenate([range_hashes(np.frombuffer(bodies[k], np.uint8), at, at + length, seed=2) for k, at in zip(split, starts)])
+        strings = np.concatenate([window_hashes(np.frombuffer(bodies[k], np.uint8), length, seed=2) for k in split])
         strings, once = np.unique(strings, return_index=True)
-        at = np.concatenate(starts)[once]
-        sent = group.iloc[np.repeat(split, [len(x) for x in starts])[once]][["anchor", "stretch", "shard"]]
-        return pd.concat([found, sent.assign(first=at, last=at, string=pd.array(strings.view(np.int64), "Int64"))])
+        of = np.repeat(split, [len(x) for x in starts])[once]
+        ranges, cuts = np.unique((strings >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32), return_index=True)
+        sent = {
+            "strings": strings.view(np.int64),
+            "anchors": group["anchor"].to_numpy()[of],
+            "stretches": group["stretch"].to_numpy()[of],
+            "starts": np.concatenate(starts)[once],
+        }
+        sent = pd.DataFrame({name: np.split(x, cuts[1:]) for name, x in sent.items()})
+        return pd.concat([found, sent.assign(anchor=0, stretch=0, first=0, last=0, shard=group["shard"].iloc[0], range=ranges.astype(np.int64))])
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
-        return group[found_elsewhere(group["string"].to_numpy(np.int64), group["shard"].to_numpy(np.int64))][["anchor", "stretch", "first", "last"]]
+        strings, anchors, stretches, starts = (np.concatenate(group[x]) for x in ("strings", "anchors", "stretches", "starts"))
+        again = found_elsewhere(strings, np.repeat(group["shard"], group["strings"].map(len)).to_numpy())
+        return pd.DataFrame({"anchor": anchors[again], "stretch": stretches[again], "first": starts[again], "last": starts[again]})
 
     schema = "anchor long, stretch long, first long, last long"
-    matched = stored(rows.groupBy("shard").applyInPandas(match, schema + ", shard long, string long"), "matched")
-    open_strings = matched.filter("string is not null")
-    n_merges = -(-open_strings.count() // SHARD_BYTES) or 1
-    merged = open_strings.groupBy(F.pmod("string", F.lit(n_merges)).alias("part")).applyInPandas(merge, schema)
-    return matched.filter("string is null").select("anchor", "stretch", "first", "last").union(merged)
+    arrays = ", shard long, range long, strings array<long>, anchors array<long>, stretches array<long>, starts array<long>"
+    matched = stored(rows.groupBy("shard").applyInPandas(match, schema + arrays), "matched")
+    merged = matched.filter("range >= 0").groupBy("range").applyInPandas(merge, schema)
+    return matched.filter("range < 0").select("anchor", "stretch", "first", "last").union(merged)
 
 
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -39,24 +39,38 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def _prefix_sums(data: np.ndarray, seed: int) -> np.ndarray:
+    values = mix(_BYTE_VALUES + np.uint64(seed)) if seed else _BYTE_VALUES
+    terms = values[data]
+    terms *= _power_tables(len(data) + 1)[0][: len(data)]
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(terms, out=total[1:])
+    return total
+
+
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
     """Hash of ``data[start:end]`` for each pair; ``starts`` ascend. Equal bytes give equal hashes anywhere."""
     found = np.empty(len(starts), np.uint64)
-    values = mix(_BYTE_VALUES + np.uint64(seed)) if seed else _BYTE_VALUES
     done = 0
     while done < len(starts):
         base = starts[done]
         upto = int(np.searchsorted(starts, base + BLOCK))
-        piece = data[base : ends[done:upto].max()]
-        up, down = _power_tables(len(piece) + 1)
-        total = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(values[piece] * up[: len(piece)], out=total[1:])
+        total = _prefix_sums(data[base : ends[done:upto].max()], seed)
         low, high = starts[done:upto] - base, ends[done:upto] - base
-        found[done:upto] = mix((total[high] - total[low]) * down[low] + (high - low).astype(np.uint64))
+        found[done:upto] = mix((total[high] - total[low]) * _powers["down"][low] + (high - low).astype(np.uint64))
         done = upto
     return found
 
 
+def window_hashes(data: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
+    """``range_hashes`` of the ``length`` bytes at every position that has so many."""
+    total = _prefix_sums(data, seed)
+    found = total[length:] - total[: len(total) - length]
+    found *= _powers["down"][: len(found)]
+    found += np.uint64(length)
+    return mix(found)
+
+
 def sequence_hashes(items: np.ndarray, length: int) -> np.ndarray:
     """Hash of each run of ``length`` neighbouring items, by the position where it starts."""
     count = max(0, len(items) - length + 1)
