@@ -11,9 +11,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BLANKS = " \t\n\x0b\f\r"
 
 
-def line_key(line: Column) -> Column:
-    """The form in which lines are compared: without blanks at both ends, A-Z in lower case."""
-    return F.translate(F.btrim(line, F.lit(BLANKS)), UPPER, LOWER)
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z in lower case. Only texts with other letters need the slower way."""
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -> DataFrame:
@@ -31,11 +31,14 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -
     lines = (
         texts.filter("doc_id is not null")
         .select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-        .select("doc_id", "text_hash", "position", line_key(F.col("line")).alias("key"))
-        .filter(F.char_length("key") >= min_chars)
+        .filter(F.char_length("line") >= min_chars)
+        .withColumn("line", F.btrim("line", F.lit(BLANKS)))
+        .filter(F.char_length("line") >= min_chars)
+        .withColumn("key", lower_ascii(F.col("line")))
         # Two chained 64-bit hashes: one alone would join different lines among 10^12 of them.
         .select("doc_id", "text_hash", "position", F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("hash2"))
     )
+    lines = stored(lines, "lines")
     if min_docs == 2:
         shared = lines.groupBy("hash", "hash2").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
         shared = shared.filter("first_id < last_id")
