@@ -43,6 +43,15 @@ def test_fingerprints_of_parts_combine_into_that_of_the_whole():
         assert joined[0] << 31 | joined[1] == whole
 
 
+def test_fingerprints_are_polynomials():
+    texts = [words(k, k * k // 3).encode() for k in range(60)] + [b"", b"\0", words(7, 90_000).encode(), b"z"]
+    for text, found in zip(texts, exact_dedup.fingerprints(texts)):
+        parts = [0, 0]
+        for byte in text:
+            parts = [(x * b + byte) % p for x, b, p in zip(parts, exact_dedup.BASES, exact_dedup.PRIMES)]
+        assert found == parts[0] << 31 | parts[1] == fingerprint(text)
+
+
 def brute_exact(rows):
     groups = defaultdict(list)
     for doc_id, text in rows:
@@ -58,7 +67,7 @@ def brute_exact(rows):
 @pytest.mark.parametrize("collide", [False, True])
 def test_exact_duplicates_match_brute_force(spark, monkeypatch, collide):
     if collide:  # texts of one length then share a fingerprint
-        monkeypatch.setattr(exact_dedup, "fingerprint", lambda text: 0)
+        monkeypatch.setattr(exact_dedup, "fingerprints", lambda texts: np.zeros(len(texts), np.int64))
         monkeypatch.setattr(exact_dedup, "COMPARED", 16)
     rows = odd_rows() + [(20 + k, words(k % 4, 30)) for k in range(12)] + [(40, "abcd" * 30), (41, "abcd" * 29 + "abce"), (42, "abcd" * 30)]
     assert rows_of(exact_duplicates(table(spark, rows)), "doc_id", "keep_id", "group_size", "kept", "text_sha256") == brute_exact(rows)

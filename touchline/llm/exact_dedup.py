@@ -32,7 +32,7 @@ def _powers(base: int, prime: int, count: int) -> np.ndarray:
     return np.array(found[::-1])
 
 
-CHUNK_POWERS = np.array([_powers(b, p, CHUNK) for b, p in zip(BASES, PRIMES)], np.float64).T
+CHUNK_POWERS = [_powers(b, p, CHUNK).astype(np.float64) for b, p in zip(BASES, PRIMES)]
 SHIFT_POWERS = [_powers(pow(b, CHUNK, p), p, SHIFTED) for b, p in zip(BASES, PRIMES)]
 
 
@@ -41,23 +41,52 @@ def combine(left: int, right: int, right_bytes: int, which: int) -> int:
     return (left * pow(BASES[which], right_bytes, PRIMES[which]) + right) % PRIMES[which]
 
 
+def _joined_chunks(padded: bytes, counts: np.ndarray) -> list[np.ndarray]:
+    """Both polynomials of each text: ``counts`` says how many chunks of ``padded`` it has."""
+    chunks = np.frombuffer(padded, np.uint8).reshape(-1, CHUNK).astype(np.float64)
+    first = np.cumsum(counts) - counts
+    # The last chunk of each text is not shifted, the one before it by one, and so on.
+    shifts = np.arange(len(chunks)) - np.repeat(first + counts, counts)
+    found = []
+    for prime, powers, shifted in zip(PRIMES, CHUNK_POWERS, SHIFT_POWERS):
+        hashes = np.einsum("ij,j->i", chunks, powers).astype(np.int64) % prime
+        found.append(np.add.reduceat(hashes * shifted[shifts] % prime, first) % prime)
+    return found
+
+
+def _padded(text: bytes) -> bytes:
+    """Leading zeros add nothing to a polynomial, so the first chunk is the one that is filled up."""
+    return text.rjust(max(1, -(-len(text) // CHUNK)) * CHUNK, b"\0")
+
+
 def fingerprint(text: bytes) -> int:
     """Both polynomials of ``text`` in one integer below 2^62."""
     found = [0, 0]
-    # Leading zeros add nothing, so the first block is the one that is filled up.
-    step = CHUNK * SHIFTED
-    first = len(text) % step
-    for at in ([0] if first else []) + list(range(first, len(text), step)):
-        part = text[at : at + (first if at == 0 and first else step)]
-        data = np.frombuffer(part.rjust(-(-len(part) // CHUNK) * CHUNK, b"\0"), np.uint8).reshape(-1, CHUNK)
-        chunks = data.astype(np.float64) @ CHUNK_POWERS
-        for k, prime in enumerate(PRIMES):
-            hashes = chunks[:, k].astype(np.int64) % prime
-            joined = int((hashes * SHIFT_POWERS[k][-len(hashes) :] % prime).sum() % prime)
-            found[k] = combine(found[k], joined, len(part), k)
+    for at in range(0, max(1, len(text)), CHUNK * SHIFTED):
+        part = text[at : at + CHUNK * SHIFTED]
+        padded = _padded(part)
+        joined = _joined_chunks(padded, np.array([len(padded) // CHUNK]))
+        found = [combine(found[k], int(joined[k][0]), len(part), k) for k in (0, 1)]
     return found[0] << 31 | found[1]
 
 
+def fingerprints(texts: list[bytes]) -> np.ndarray:
+    """``fingerprint`` of each text; short ones are hashed side by side."""
+    found, waiting, size = np.zeros(len(texts), np.int64), [], 0
+    for k, text in enumerate(texts):
+        if len(text) > CHUNK * SHIFTED // 4:
+            found[k] = fingerprint(text)
+        else:
+            waiting.append(k)
+            size += len(text) + CHUNK
+        if waiting and (size > CHUNK * SHIFTED or k == len(texts) - 1):
+            padded = [_padded(texts[j]) for j in waiting]
+            first, second = _joined_chunks(b"".join(padded), np.array([len(x) // CHUNK for x in padded]))
+            found[waiting] = first << 31 | second
+            waiting, size = [], 0
+    return found
+
+
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
@@ -70,7 +99,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     @F.pandas_udf("long")
     def printed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([fingerprint(x.encode()) for x in batch], dtype="int64")
+            yield pd.Series(fingerprints([x.encode() for x in batch]))
 
     prints = stored(
         texts.select(
@@ -106,6 +135,7 @@ def _unequal_prints(texts: DataFrame, prints: DataFrame, groups: DataFrame) -> D
     copies sends one from each task.
     """
     members = prints.join(groups, ["n_bytes", "print"], "left_semi").select(F.col("doc_id").alias("of"), "n_bytes", "print").distinct()
+    members = stored(members, "members")
     pieces = f"transform(sequence(0, int((char_length(text) - 1) / {COMPARED})), k -> substring(text, k * {COMPARED} + 1, {COMPARED}))"
     return (
         texts.join(members, F.col("doc_id").eqNullSafe(F.col("of")) & (F.octet_length("text") == F.col("n_bytes")))
