@@ -5,7 +5,8 @@ last one of the set are kept, so half as many orders give a signature of the sam
 whole band of their signatures become candidates, and every link is confirmed on the full sets.
 
 Equal sets are one node throughout. Candidates in a band are first compared with one of them; that joins most
-groups of copies without looking at their pairs. Only nodes that are still apart are then compared with each other.
+groups of copies without looking at their pairs. Nodes that are still apart then look for similar sets in an inverted
+index of shingles, block by block, so no table of pairs is made.
 """
 
 from __future__ import annotations
@@ -144,19 +145,59 @@ def _components(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     links = confirmed_links(pairs.filter(_may_link("hub_size", "hub_bits", "n_shingles", "bits")).select("hub", "node", "n_shingles"), bodies)
     parts = connected_components(links)
 
-    # Bands whose members are still in several parts: all pairs of different parts, but for those just compared.
+    # Bands whose members are still in several parts. Those of one hub's part are searched together.
     parted = shared.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    spans = parted.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    hub_part = parted.filter("node = hub").select("band", F.col("component").alias("main"))
-    apart = stored(parted.join(spans.filter("low < high"), "band").join(hub_part, "band").drop("low", "high"), "apart")
-    left = apart.filter("component <> main").select(
-        "band", F.col("node").alias("hub"), F.col("n_shingles").alias("hub_size"), F.col("bits").alias("hub_bits"), F.col("component").alias("part")
+    spans = parted.groupBy("band").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.when(F.col("node") == F.col("hub"), F.col("component"))).alias("main")
     )
-    others = apart.filter("node <> hub").select("band", "node", "n_shingles", "bits", "component", "main")
-    crossing = (F.col("component") != F.col("part")) & ((F.col("component") == F.col("main")) | (F.col("hub") < F.col("node")))
-    pairs = left.join(others, "band").filter(crossing & _may_link("hub_size", "hub_bits", "n_shingles", "bits"))
-    more = confirmed_links(pairs.select("hub", "node", "n_shingles").dropDuplicates(["hub", "node"]), bodies)
-    return connected_components(links.unionByName(more))
+    spans = stored(spans.filter("low < high").select("band", "main"), "open-bands")
+    apart = stored(parted.join(spans, "band").select("main", "node", "component", "n_shingles").distinct(), "apart")
+    return connected_components(links.unionByName(links_between_parts(apart, bodies)))
+
+
+def links_between_parts(apart: DataFrame, bodies: DataFrame) -> DataFrame:
+    """a, b: components with a link between them, among the rows of ``apart`` with the same ``main``.
+
+    Nodes outside of the main component are seeds, and look for similar sets among all. Seeds and sets are dealt into
+    blocks of about GROUP_SHINGLES, and every block of seeds meets every block of sets.
+    """
+    is_seed = F.col("component") != F.col("main")
+    load = apart.groupBy("main").agg(F.sum("n_shingles").alias("load"), F.sum(F.when(is_seed, F.col("n_shingles")).otherwise(0)).alias("seeds"))
+    load = load.select("main", *[F.expr(f"int({x} div {GROUP_SHINGLES})").alias(x) for x in ("load", "seeds")])
+    placed = apart.join(stored(load, "loads"), "main").withColumn("draw", F.xxhash64("node"))
+    sets = placed.withColumn("i", F.explode(F.expr("sequence(0, seeds)"))).withColumn("j", F.expr("int(pmod(draw, load + 1))"))
+    seeds = placed.filter(is_seed).withColumn("j", F.explode(F.expr("sequence(0, load)"))).withColumn("i", F.expr("int(pmod(draw, seeds + 1))"))
+    dealt = sets.withColumn("seed", F.lit(False)).unionByName(seeds.withColumn("seed", F.lit(True)))
+    dealt = stored(dealt.select("main", "i", "j", "node", "component", "n_shingles", "seed"), "blocks")
+    n_groups = -(-(dealt.agg(F.sum("n_shingles")).first()[0] or 0) // GROUP_SHINGLES) or 1
+    rows = dealt.withColumn("group", F.pmod(F.xxhash64("main", "i", "j"), F.lit(n_groups))).join(bodies, "node")
+
+    def search(group: pd.DataFrame) -> pd.DataFrame:
+        found = set()
+        for _, block in group.groupby(["main", "i", "j"]):
+            wanted, among = block[block["seed"]], block[~block["seed"]]
+            if len(wanted) and len(among):
+                parts, of = pd.factorize(among["component"])
+                sets = list(shingle_sets(encoded(among["text"])))
+                seeds = shingle_sets(encoded(wanted["text"]))
+                for component, near in zip(wanted["component"], similar_sets(seeds, sets)):
+                    found |= {(component, of[k]) for k in np.unique(parts[near]) if of[k] != component}
+        return pd.DataFrame(list(found), columns=["a", "b"])
+
+    return stored(rows.groupBy("group").applyInPandas(search, "a binary, b binary"), "between")
+
+
+def similar_sets(seeds: Iterator[np.ndarray], sets: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each seed, the positions of the sets that it is linked with, by an inverted index of their shingles."""
+    sizes = np.array([len(x) for x in sets])
+    order = np.argsort(np.concatenate(sets), kind="stable")
+    shingles, owners = np.concatenate(sets)[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    for seed in seeds:
+        low, high = np.searchsorted(shingles, seed, "left"), np.searchsorted(shingles, seed, "right")
+        counts = high - low
+        at = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        common = np.bincount(owners[at], minlength=len(sets))
+        yield np.flatnonzero(100 * common >= PERCENT * (sizes + len(seed) - common))
 
 
 def _may_link(size_a: str, bits_a: str, size_b: str, bits_b: str):
