@@ -27,10 +27,9 @@ def _rows(spec):
 
 
 def test_golden_form_rows(spark):
-    start = dt.date(2025, 8, 1)
-    spec = [(start + dt.timedelta(days=7 * i), p, gf, ga) for i, (p, gf, ga) in enumerate(
-        [(3, 2, 0), (1, 1, 1), (0, 0, 2), (3, 3, 1), (3, 2, 1), (1, 0, 0), (0, 1, 3)]
-    )]
+    points = [3, 1, 0, 3, 3, 1, 0]
+    goals = {3: (5, 4), 1: (2, 2), 0: (3, 6)}
+    spec = [(dt.date(2025, 9, 2) + dt.timedelta(days=4 * i), p, *goals[p]) for i, p in enumerate(points)]
     df = spark.createDataFrame(_rows(spec), TEAM_ROW_SCHEMA)
     got = {r.team_match_key: r for r in marts.team_form(df).collect()}
     assert [got[f"t{i}"].points_last_5 for i in range(1, 8)] == [None, 3, 4, 4, 7, 10, 8]

@@ -12,6 +12,7 @@ from touchline.operators import upsert as ops
 from touchline.operators.slices import purge_slices, replace_slices
 from touchline.plans import incremental, marts
 from touchline.plans.staging import stage_matches
+from touchline.sources.inputs import read_raw
 from touchline.sources.partitioned import PartitionedTable
 from touchline.sources.raw_table import create_database
 from tests.test_checks import CLEAN, LOADED, raw_frame, raw_row
@@ -147,3 +148,24 @@ def test_stopped_merge_rerun_gives_the_single_run_result(spark):
     stopped.merge(facts_of(new_raw).limit(1), ["match_key"], f"{folder}/b1")
     incremental.merge_into(stopped, new_raw, f"{folder}/b2", 3, invocation_id="run", ledger=ledger)
     assert Counter(tuple(r) for r in single.read().collect()) == Counter(tuple(r) for r in stopped.read().collect())
+
+
+def test_first_merge_stopped_part_way_is_completed_by_a_rerun(spark, sf_small, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="first-merge-")
+    create_database(spark, "first_merge_db", f"{folder}/warehouse")
+    raw = read_raw(spark, f"{sf_small}/landed_matches.parquet")
+    table, whole = (incremental.fact_table(spark, f"first_merge_db.{name}") for name in ("stopped", "whole"))
+    ledger = incremental.MergeLedger(spark, f"{folder}/ledger")
+    complete = table.merge
+
+    def stop_after_one_season(changes, keys, staging):
+        complete(changes.where("season = '2627'"), keys, staging)
+        raise InterruptedError
+
+    monkeypatch.setattr(table, "merge", stop_after_one_season)
+    with pytest.raises(InterruptedError):
+        incremental.merge_into(table, raw, f"{folder}/a", invocation_id="first", ledger=ledger)
+    monkeypatch.setattr(table, "merge", complete)
+    incremental.merge_into(table, raw, f"{folder}/b", invocation_id="first", ledger=ledger)
+    incremental.merge_into(whole, raw, f"{folder}/c")
+    assert Counter(map(tuple, table.read().collect())) == Counter(map(tuple, whole.read().collect()))

@@ -1,9 +1,7 @@
 """Physical plans: no Python in the hot path, pruned scans, and no window over a whole team."""
 
-import tempfile
 
 from touchline import jobs
-from touchline.sources.inputs import spread
 
 
 def _plan(df) -> str:
@@ -27,16 +25,3 @@ def test_staging_scan_reads_only_needed_columns(spark, sf_small):
     plan = _plan(jobs.season_dimension(spark, sf_small))
     scan = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
     assert scan and all("odds_home" not in line for line in scan)
-
-
-def test_spread_only_repartitions_under_partitioned_scans(spark):
-    cores = spark.sparkContext.defaultParallelism
-    folder = tempfile.mkdtemp(prefix="spread-")
-    spark.range(0, 1000).repartition(cores * 2).write.mode("overwrite").parquet(f"{folder}/many")
-    spark.range(0, 1000).coalesce(1).write.mode("overwrite").parquet(f"{folder}/one")
-    many = spark.read.parquet(f"{folder}/many")
-    one = spark.read.parquet(f"{folder}/one")
-    assert spread(many) is many
-    spread_one = spread(one)
-    assert spread_one.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread_one.collect()) == list(range(1000))

@@ -26,10 +26,10 @@ def test_fact_merge_stream_matches_batch_and_survives_restart(spark, sf_small):
     create_database(spark, "stream_merge_db", f"{work}/warehouse")
     table = fact_merge.streamed_fact_table(spark, "stream_merge_db.fct_match")
     start = marts.match_facts(stage_matches(landed))
-    fact_merge.start_fact_merge(spark, sf_small, "late_loads.parquet", table, f"{work}/ck", start).awaitTermination()
+    fact_merge.start_fact_merge(spark, f"{sf_small}/late_loads.parquet", table, f"{work}/ck", start).awaitTermination()
     first = Counter(tuple(r) for r in fact_merge.read_facts(table).collect())
     assert first == Counter(tuple(r) for r in _expected_facts(spark, landed, late).select(*FACT_COLUMNS).collect())
-    fact_merge.start_fact_merge(spark, sf_small, "late_loads.parquet", table, f"{work}/ck", start).awaitTermination()
+    fact_merge.start_fact_merge(spark, f"{sf_small}/late_loads.parquet", table, f"{work}/ck", start).awaitTermination()
     assert Counter(tuple(r) for r in fact_merge.read_facts(table).collect()) == first
 
 
@@ -39,15 +39,43 @@ def test_file_ingest_stream_applies_each_download_once(spark, sf_small):
     raw = RawTable.create(spark, "stream_ingest_db.raw_matches")
     landed = read_raw(spark, f"{sf_small}/landed_matches.parquet")
     raw.replace_slices(landed)
-    query = file_ingest.start_file_ingest(spark, sf_small, "fetched_files.parquet", raw, f"{work}/ck", f"{work}/verdicts")
+    query = file_ingest.start_file_ingest(spark, f"{sf_small}/fetched_files.parquet", raw, f"{work}/ck", f"{work}/verdicts")
     query.awaitTermination()
     after = Counter(tuple(r) for r in raw.read().collect())
     files = read_fetched_files(spark, f"{sf_small}/fetched_files.parquet")
     plan = ingest.plan_load(files, per_file=True)
     loaded = {(r.season, r.div_code) for r in plan.loaded().collect()}
     assert {(r[27], r[28]) for r in after if r[29] >= dt.datetime(2027, 1, 1)} == loaded
-    again = file_ingest.start_file_ingest(spark, sf_small, "fetched_files.parquet", raw, f"{work}/ck", f"{work}/verdicts")
+    again = file_ingest.start_file_ingest(spark, f"{sf_small}/fetched_files.parquet", raw, f"{work}/ck", f"{work}/verdicts")
     again.awaitTermination()
     assert Counter(tuple(r) for r in raw.read().collect()) == after
     verdicts = spark.read.parquet(f"{work}/verdicts")
     assert verdicts.count() == files.count()
+
+
+def test_fact_merge_reads_a_folder_of_files(spark, sf_small):
+    landed = read_raw(spark, f"{sf_small}/landed_matches.parquet")
+    late = read_raw(spark, f"{sf_small}/late_loads.parquet")
+    work = tempfile.mkdtemp(prefix="stream-folder-")
+    late.repartition(3).write.parquet(f"{work}/late_loads.parquet")
+    create_database(spark, "stream_folder_db", f"{work}/warehouse")
+    table = fact_merge.streamed_fact_table(spark, "stream_folder_db.fct_match")
+    start = marts.match_facts(stage_matches(landed))
+    fact_merge.start_fact_merge(spark, f"{work}/late_loads.parquet", table, f"{work}/ck", start).awaitTermination()
+    expected = _expected_facts(spark, landed, late).select(*FACT_COLUMNS)
+    assert Counter(map(tuple, fact_merge.read_facts(table).collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_an_older_download_does_not_replace_a_newer_one(spark, sf_small):
+    work = tempfile.mkdtemp(prefix="ingest-order-")
+    create_database(spark, "stream_order_db", f"{work}/warehouse")
+    raw = RawTable.create(spark, "stream_order_db.raw_matches")
+    files = read_fetched_files(spark, f"{sf_small}/fetched_files.parquet")
+    one = ingest.plan_load(files, per_file=True).loaded().select("file_id").orderBy("file_id").limit(1).collect()[0][0]
+    newer = files.where(files.file_id == one)
+    older = newer.withColumn("fetched_at", newer.fetched_at - dt.timedelta(days=1))
+    fetched_at = newer.collect()[0].fetched_at
+    for batch in (newer, older):  # the folder gets another file between two runs of the stream
+        batch.write.mode("append").parquet(f"{work}/files")
+        file_ingest.start_file_ingest(spark, f"{work}/files", raw, f"{work}/ck", f"{work}/verdicts").awaitTermination()
+        assert {r[0] for r in raw.read().select("_loaded_at").distinct().collect()} == {fetched_at}

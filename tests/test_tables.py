@@ -4,6 +4,7 @@ import glob
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from touchline.operators.joins import lookup_keys
 from touchline.plans import marts
@@ -77,3 +78,12 @@ def test_lookup_keys_joins_each_role_and_drops_unknown_names(spark):
     expected = {(r.match_key, r.home_team_key, r.away_team_key) for r in facts.collect() if r.match_key in {x.match_key for x in looked_up.collect()}}
     assert {(r.match_key, r.home_team_key, r.away_team_key) for r in looked_up.collect()} == expected
     assert looked_up.count() == len(CLEAN)
+
+
+def test_slices_of_a_table_without_partition_overwrite_are_not_replaced(spark, sf_small):
+    create_database(spark, "static_db", tempfile.mkdtemp(prefix="static-"))
+    spark.sql("CREATE TABLE static_db.raw USING parquet OPTIONS ('partitionOverwriteMode' 'static') PARTITIONED BY (season, div_code) "
+              "AS SELECT 'x' AS home_team, '2021' AS season, 'E0' AS div_code")
+    with pytest.raises(ValueError, match="overwrites all partitions"):
+        RawTable(spark, "static_db.raw").replace_slices(spark.sql("SELECT 'y' AS home_team, '2122' AS season, 'E0' AS div_code"))
+    assert spark.table("static_db.raw").count() == 1

@@ -641,7 +641,7 @@ def stream_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     db, work = _run_database(spark, "stream_fact_merge")
     table = fact_merge.streamed_fact_table(spark, f"{db}.fct_match")
     query = fact_merge.start_fact_merge(
-        spark, data_dir, "late_loads.parquet", table, f"{work}/checkpoint", full_build(_landed(spark, data_dir)).facts
+        spark, table_path(data_dir, "late_loads"), table, f"{work}/checkpoint", full_build(_landed(spark, data_dir)).facts
     )
     query.awaitTermination()
     return fact_merge.read_facts(table)
@@ -652,7 +652,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     db, work = _run_database(spark, "stream_file_ingest")
     raw = _raw_table_from(spark, db, _landed(spark, data_dir))
     query = file_ingest.start_file_ingest(
-        spark, data_dir, "fetched_files.parquet", raw, f"{work}/checkpoint", f"{work}/verdicts"
+        spark, table_path(data_dir, "fetched_files"), raw, f"{work}/checkpoint", f"{work}/verdicts"
     )
     query.awaitTermination()
     return raw.read()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from touchline.operators import checks
 from touchline.operators.slices import replace_slices
 from touchline.operators.upsert import (
+    EMPTY_TARGET_WATERMARK,
     diff_tables,
     reject_duplicate_keys,
     since_watermark,
@@ -114,14 +115,15 @@ def latest_load(facts: DataFrame) -> dt.datetime | None:
     return facts.agg(F.max("_loaded_at")).first()[0]
 
 
-def _cutoff(table: PartitionedTable, ledger: MergeLedger | None, run_id: str) -> dt.datetime | None:
+def _cutoff(table: PartitionedTable, ledger: MergeLedger | None, run_id: str) -> dt.datetime:
     """The watermark as the table stood before the run's first attempt (kept in the ledger)."""
     if ledger is not None:
         stored = ledger.cutoff(run_id)
         if stored is not None:
             return stored
-    cutoff = latest_load(table.read())
-    if ledger is not None and cutoff is not None:
+    # An empty table has a watermark too: a rerun must not take it from what a stopped first merge wrote.
+    cutoff = latest_load(table.read()) or EMPTY_TARGET_WATERMARK
+    if ledger is not None:
         ledger.record_cutoff(run_id, cutoff)
     return cutoff
 
@@ -144,8 +146,7 @@ def merge_into(
     so the previous partitions stay readable until then. Re-applying the merge gives the same table.
     """
     cutoff = _cutoff(table, ledger, invocation_id)
-    previous = None if cutoff is not None else table.read()
-    changes = recent_facts(raw, previous, lookback_days, cutoff)
+    changes = recent_facts(raw, None, lookback_days, cutoff)
     reject_duplicate_keys(changes, FACT_KEYS)
     table.merge(changes, FACT_KEYS, staging)
     if log_path:

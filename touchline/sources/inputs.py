@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from touchline.schemas import FETCHED_FILES_SCHEMA, PUBLISHED_STANDINGS_SCHEMA, RAW_SCHEMA
 
@@ -11,27 +12,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it yields fewer partitions than the session runs at once.
+def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet table as a stream: a single file, or a folder to which files are added.
 
-    A table stored as a few large row groups scans in a few tasks, leaving cores idle for the parsing
-    and casting that follow; a round-robin repartition fixes that. A large table of many files already
-    scans in many tasks and is left alone, so no shuffle is added at scale.
+    Streams take folders, or patterns that match files of either kind. So the path is given as a pattern that matches
+    only itself.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    path = path.rstrip("/")
+    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """A raw match table (landed or late slices) read with the declared 31-column raw schema, never inferred."""
-    return spread(spark.read.schema(RAW_SCHEMA).parquet(path))
+    return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
 def read_fetched_files(spark: SparkSession, path: str) -> DataFrame:
     """Downloaded source files, one row per download, bodies as text."""
-    return spread(spark.read.schema(FETCHED_FILES_SCHEMA).parquet(path))
+    return spark.read.schema(FETCHED_FILES_SCHEMA).parquet(path)
 
 
 def read_published_standings(spark: SparkSession, path: str) -> DataFrame:

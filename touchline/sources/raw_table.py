@@ -61,8 +61,9 @@ class RawTable:
         """Overwrite exactly the slices that have rows in ``rows``; all other slices keep theirs.
 
         Rows are selected in the table's column order, since an insert binds by position; columns the rows
-        lack are filled with NULL.
+        lack are filled with NULL. A table that an overwrite would empty is refused.
         """
+        require_partition_overwrite(self.spark, self.name)
         table_schema = self.schema()
         ordered = [
             (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
@@ -84,6 +85,15 @@ class RawTable:
         return df.select(*[c for c in RAW_COLUMNS if c in df.columns], *extra)
 
 
+def require_partition_overwrite(spark: SparkSession, table: str) -> None:
+    """Fail if an overwriting insert would replace the whole table instead of the partitions it has rows for."""
+    details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    own = re.search(r"partitionOverwriteMode=(\w+)", details.get("Storage Properties") or "", re.IGNORECASE)
+    mode = own.group(1) if own else spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    if mode.lower() != "dynamic":
+        raise ValueError(f"{table} overwrites all partitions at once; create it with partitionOverwriteMode=dynamic")
+
+
 def ensure_columns(spark: SparkSession, table: str, schema: StructType = RAW_SCHEMA) -> list[str]:
     """Append each column of ``schema`` the table lacks, warning once per column; returns their names.
 

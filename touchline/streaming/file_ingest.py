@@ -10,22 +10,23 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.plans import ingest
 from touchline.schemas import FETCHED_FILES_SCHEMA
-from touchline.sources.raw_table import RawTable
+from touchline.sources.inputs import stream_table
+from touchline.sources.raw_table import SLICE_COLUMNS, RawTable
 from touchline.streaming.batches import AppliedBatches
 
 
 def start_file_ingest(
     spark: SparkSession,
-    source_dir: str,
-    file_glob: str,
+    source: str,
     raw: RawTable,
     checkpoint: str,
     verdicts_path: str,
 ):
-    """Start the stream over download tables matching ``file_glob`` in ``source_dir``."""
+    """Start the stream over the table of downloads at ``source``, one file or a folder of files."""
     applied = AppliedBatches(spark, f"{checkpoint}/_applied")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -36,11 +37,16 @@ def start_file_ingest(
         plan.rows = plan.rows.persist(StorageLevel.MEMORY_AND_DISK)
         ingest.load_report(plan).write.mode("append").parquet(verdicts_path)
         raw.ensure_columns()
-        raw.replace_slices(plan.stamped_rows())
+        # Downloads can arrive out of order: a slice keeps the rows of the latest one.
+        stored = raw.read().groupBy(*SLICE_COLUMNS).agg(F.max("_loaded_at").alias("_stored_at"))
+        rows = plan.stamped_rows().join(stored, SLICE_COLUMNS, "left").where("_stored_at is null or _loaded_at >= _stored_at")
+        raw.replace_slices(rows.drop("_stored_at"))
+        # A stream writes in a session of its own; this one still lists the files that were replaced.
+        spark.catalog.refreshTable(raw.name)
         plan.rows.unpersist()
         applied.record(batch_id)
 
-    stream = spark.readStream.schema(FETCHED_FILES_SCHEMA).option("pathGlobFilter", file_glob).parquet(source_dir)
+    stream = stream_table(spark, source, FETCHED_FILES_SCHEMA)
     return (
         stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{checkpoint}/stream")
