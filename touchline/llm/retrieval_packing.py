@@ -113,12 +113,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, end
         streams, owners, words = [], [], []
         for first, last, data, offsets in text_batches(texts):
             text, starts, ends, hashes = pieces(tokenizer_path, data)
-            codes, ids = cache.lookup(text, starts, ends, hashes)
-            sizes = np.array([len(x) for x in ids], np.int64)
-            flat, begin = np.concatenate([*ids, np.empty(0, np.uint32)]), np.concatenate([[0], np.cumsum(sizes)])
-            counts = sizes[codes]
+            begins, counts = cache.lookup(text, starts, ends, hashes)
             upto = np.concatenate([[0], np.cumsum(counts)])
-            stream = flat[np.repeat(begin[codes] - upto[:-1], counts) + np.arange(upto[-1])]
+            stream = cache.ids[np.repeat(begins - upto[:-1], counts) + np.arange(upto[-1])]
             at = np.searchsorted(starts, offsets)
             streams += [np.append(stream[upto[a] : upto[b]], end_id).astype("<u4") for a, b in zip(at, at[1:])]
             owners.append(np.repeat(np.arange(first, last), np.diff(at)))

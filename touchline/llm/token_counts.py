@@ -36,8 +36,8 @@ def frequent_lengths(docs: DataFrame, tokenizer_path: str) -> tuple[np.ndarray,
         seen.update(dict(zip(distinct.tolist(), counts.tolist())))
         lengths.update((int(h), text[starts[k] : ends[k]].decode()) for h, k in zip(distinct, first))
     keys = sorted(h for h, n in seen.most_common(FREQUENT_WORDS) if n > 1)
-    counts = [len(x) for x in encode_words(tokenizer_path, [lengths[h] for h in keys])]
-    return np.array(keys, np.uint64), np.array(counts, np.int64)
+    _, counts = encode_words(tokenizer_path, [lengths[h] for h in keys])
+    return np.array(keys, np.uint64), counts
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> DataFrame:
@@ -62,8 +62,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
                 counts[:-1][hit] = lengths[at[hit]]
                 miss = np.flatnonzero(~hit)
                 if len(miss):
-                    codes, ids = cache.lookup(text, starts[miss], ends[miss], hashes[miss])
-                    counts[miss] = np.array([len(x) for x in ids])[codes]
+                    _, counts[miss] = cache.lookup(text, starts[miss], ends[miss], hashes[miss])
                 running = np.concatenate([[0], np.cumsum(counts[:-1])])
                 totals[first:last] = np.diff(running[np.searchsorted(starts, offsets)])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": [len(x) for x in texts], "n_tokens": totals})
