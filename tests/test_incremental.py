@@ -99,7 +99,7 @@ def test_slices_replace_and_purge(spark):
 def _partitioned(spark, name):
     folder = tempfile.mkdtemp(prefix="partitioned-")
     create_database(spark, name, f"{folder}/warehouse")
-    table = PartitionedTable.create(spark, f"{name}.t", _KV_SCHEMA, partition_by="season")
+    table = PartitionedTable.create(spark, f"{name}.t", _KV_SCHEMA, partition_by=["season"])
     return table, folder
 
 
@@ -169,3 +169,43 @@ def test_first_merge_stopped_part_way_is_completed_by_a_rerun(spark, sf_small, m
     incremental.merge_into(table, raw, f"{folder}/b", invocation_id="first", ledger=ledger)
     incremental.merge_into(whole, raw, f"{folder}/c")
     assert Counter(map(tuple, table.read().collect())) == Counter(map(tuple, whole.read().collect()))
+
+
+def test_stored_merge_appends_new_columns_and_refuses_changed_types(spark):
+    table, folder = _partitioned(spark, "merge_columns_db")
+    table.replace_all(spark.createDataFrame([("a", 1, "2223"), ("b", 2, "2324")], "k string, v int, season string"), folder)
+    changes = spark.createDataFrame([("b", 20, "2324", "x")], "k string, v int, season string, extra string")
+    table.merge(changes, ["k"], folder)
+    assert table.read().columns == ["k", "v", "season", "extra"]
+    assert sorted(map(tuple, table.read().collect())) == [("a", 1, "2223", None), ("b", 20, "2324", "x")]
+    with pytest.raises(ops.ColumnTypeChangedError):
+        table.merge(spark.createDataFrame([("b", "20", "2324")], "k string, v string, season string"), ["k"], folder)
+
+
+def test_rows_without_a_league_survive_merges(spark):
+    folder = tempfile.mkdtemp(prefix="no-league-")
+    create_database(spark, "no_league_db", f"{folder}/warehouse")
+    schema = StructType([*_KV_SCHEMA.fields, StructField("div", StringType())])
+    table = PartitionedTable.create(spark, "no_league_db.t", schema, ["season", "div"])
+    rows = [("a", 1, "2223", None), ("b", 2, "2223", None), ("c", 3, "2223", "E0"), ("d", 4, "2324", None)]
+    table.replace_all(spark.createDataFrame(rows, schema), folder)
+    table.merge(spark.createDataFrame([("a", 10, "2223", None), ("d", 40, "2324", "E1")], schema), ["k"], folder)
+    assert sorted(table.read().collect()) == [("a", 10, "2223", None), ("b", 2, "2223", None), ("c", 3, "2223", "E0"), ("d", 40, "2324", "E1")]
+
+
+def test_merging_one_slice_leaves_the_files_of_all_others(spark, sf_small):
+    folder = tempfile.mkdtemp(prefix="one-slice-")
+    create_database(spark, "one_slice_db", f"{folder}/warehouse")
+    table = incremental.fact_table(spark, "one_slice_db.fct_match")
+    facts = facts_of(read_raw(spark, f"{sf_small}/landed_matches.parquet"))
+    table.replace_all(facts, f"{folder}/staging")
+
+    def files():
+        return {r[0] for r in table.read().select(F.input_file_name()).distinct().collect()}
+
+    before = files()
+    season, league = facts.select("season", "div_code").first()
+    one = facts.where((F.col("season") == season) & (F.col("div_code") == league)).withColumn("home_goals", F.lit(9))
+    table.merge(one, ["match_key"], f"{folder}/staging")
+    assert {f for f in before if f"/season={season}/div_code={league}/" not in f} == before & files()
+    assert table.read().where("home_goals = 9").count() >= one.count() > 0

@@ -1,7 +1,10 @@
 """Physical plans: no Python in the hot path, pruned scans, and no window over a whole team."""
 
-
+from tests.support import spark_rows
 from touchline import jobs
+from touchline.plans import marts
+from touchline.plans.warehouse import full_build
+from touchline.sources.inputs import read_raw
 
 
 def _plan(df) -> str:
@@ -25,3 +28,12 @@ def test_staging_scan_reads_only_needed_columns(spark, sf_small):
     plan = _plan(jobs.season_dimension(spark, sf_small))
     scan = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
     assert scan and all("odds_home" not in line for line in scan)
+
+
+def test_result_tables_leave_statistics_unread(spark, sf_small):
+    raw = read_raw(spark, f"{sf_small}/landed_matches.parquet")
+    pruned, whole = full_build(raw, marts.RESULT_COLUMNS), full_build(raw)
+    for name in ["standings", "head_to_head", "home_advantage", "form"]:
+        table = getattr(pruned, name)()
+        assert "odds_home" not in _plan(table) and "home_shots" not in _plan(table), name
+        assert spark_rows(table) == spark_rows(getattr(whole, name)()), name

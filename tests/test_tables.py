@@ -6,12 +6,14 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from touchline import jobs
 from touchline.operators.joins import lookup_keys
-from touchline.plans import marts
+from touchline.plans import build, marts
 from touchline.plans.staging import stage_matches
+from touchline.schemas import PUBLISHED_STANDINGS_SCHEMA
 from touchline.sources import tables
 from touchline.sources.raw_table import RawTable, create_database, describe_columns, ensure_columns
-from tests.test_checks import CLEAN, raw_frame, raw_row
+from tests.test_checks import CLEAN, models, raw_frame, raw_row
 
 
 def test_publish_replaces_rows_and_schema(spark):
@@ -46,7 +48,7 @@ def test_raw_table_replaces_only_listed_slices_and_purges(spark):
     rows = table.read().collect()
     assert sorted(r.home_team for r in rows if r.div_code == "E1") == ["Theta"]
     assert len([r for r in rows if r.div_code == "E0"]) == len(CLEAN)
-    table.purge([("2526", "E1"), ("0102", "XX")])
+    table.purge(spark.createDataFrame([("2526", "E1"), ("0102", "XX")], "season string, div_code string"))
     assert {r.div_code for r in table.read().collect()} == {"E0"}
     assert table.read().where("season = '2526'").count() == len(CLEAN)
 
@@ -87,3 +89,26 @@ def test_slices_of_a_table_without_partition_overwrite_are_not_replaced(spark, s
     with pytest.raises(ValueError, match="overwrites all partitions"):
         RawTable(spark, "static_db.raw").replace_slices(spark.sql("SELECT 'y' AS home_team, '2122' AS season, 'E0' AS div_code"))
     assert spark.table("static_db.raw").count() == 1
+
+
+def test_publishing_twice_leaves_one_table(spark, sf_small):
+    once = sorted(map(tuple, jobs.home_advantage(spark, sf_small).collect()), key=str)
+    tables_then = {t.name for t in spark.catalog.listTables()}
+    assert sorted(map(tuple, jobs.home_advantage(spark, sf_small).collect()), key=str) == once
+    assert {t.name for t in spark.catalog.listTables()} == tables_then
+
+
+def test_failed_checks_block_the_tables_below(spark):
+    folder = tempfile.mkdtemp(prefix="blocked-")
+    m = models(spark, CLEAN)
+    assert build.write_checked(m, set(), f"{folder}/a") == ["dim_season", "dim_team", "fct_match", "fct_team_match", "league_table"]
+    assert build.write_checked(m, {"check_goals_range"}, f"{folder}/b") == ["dim_season", "dim_team", "fct_match"]
+    assert build.write_checked(m, {"check_not_null"}, f"{folder}/c") == []
+
+
+def test_nightly_build_writes_every_model_of_clean_rows(spark):
+    staged = stage_matches(raw_frame(spark, CLEAN))
+    official = spark.createDataFrame([], PUBLISHED_STANDINGS_SCHEMA)
+    plan = build.warehouse_models(lambda: staged, lambda t: marts.match_facts(t["stage_matches"]), official, min_rows=1)
+    report, _ = build.run_models(spark, plan, tempfile.mkdtemp(prefix="clean-build-"))
+    assert [r[1] for r in report] == ["written"] * 7 and not any(r[3] for r in report)

@@ -3,7 +3,7 @@
 Inputs are Parquet tables named ``landed_matches`` (the raw table), ``late_loads`` (slices landed after the
 last build), ``fetched_files`` (downloads of a load run) and ``published_standings`` (the publisher's
 tables). Jobs that publish or rewrite tables write them under a fresh folder inside the session's shared
-checkpoint folder and return the rows read back.
+checkpoint folder and return the rows read back. A published table keeps its name; it moves to the new folder.
 """
 
 from __future__ import annotations
@@ -33,12 +33,11 @@ from touchline.operators.dedupe import keep_latest as keep_latest_rows
 from touchline.operators.slices import replace_slices as replace_slice_rows
 from touchline.plans import build, ingest, marts, quality
 from touchline.plans import incremental as incremental_plan
-from touchline.plans.build import materialize
 from touchline.plans.incremental import LateRun, full_refresh_into, late_run, merge_into
 from touchline.plans.staging import MATCH_IDENTITY, typed_rows
 from touchline.plans.staging import stage_matches as stage
-from touchline.plans.warehouse import full_build
-from touchline.schemas import ARCHIVE_SCHEMA, COUNT_COLUMNS, ODDS_COLUMNS
+from touchline.plans.warehouse import full_build, models_from_staged
+from touchline.schemas import ARCHIVE_SCHEMA, COUNT_COLUMNS, DEFAULT_LEAGUES, ODDS_COLUMNS
 from touchline.session import new_work_folder
 from touchline.sources import downloads, tables
 from touchline.sources.inputs import read_fetched_files, read_published_standings, read_raw, table_path
@@ -181,16 +180,27 @@ def team_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.write_clustered(rows, f"{work}/fct_team_match", ["match_date", "team_key"])
 
 
+def _results(spark: SparkSession, data_dir: str, *more: str):
+    """Models of the results alone: match statistics, and odds if not among ``more``, stay unread."""
+    return full_build(_landed(spark, data_dir), marts.RESULT_COLUMNS + list(more))
+
+
+def _stored_results(spark: SparkSession, data_dir: str, work: str):
+    """``_results`` over staging written once, for jobs that derive several tables from it."""
+    staged = stage(_landed(spark, data_dir), marts.RESULT_COLUMNS)
+    return models_from_staged(tables.write_table(staged, f"{work}/stg_matches"))
+
+
 def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form, season totals to date and position on the day for every team-match, written as a table."""
     work = new_work_folder(spark, "team_form")
-    form = full_build(_landed(spark, data_dir)).form()
+    form = _results(spark, data_dir).form()
     return tables.write_table(form, f"{work}/fct_team_form")
 
 
 def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points and goals over each team's previous five matches, excluding the current one."""
-    rows = full_build(_landed(spark, data_dir)).team_rows
+    rows = _results(spark, data_dir).team_rows
     form = marts.rolling_form(rows.select("team_match_key", "team_key", "match_date", "match_key", "is_home", "points", "goals_for", "goals_against"))
     return form.select(
         "team_match_key", "is_home", "points_last_5", "goals_for_last_5", "goals_against_last_5", "matches_in_window"
@@ -199,7 +209,7 @@ def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running season points, goal difference and matches played, including the current match."""
-    rows = full_build(_landed(spark, data_dir)).team_rows
+    rows = _results(spark, data_dir).team_rows
     return marts.season_to_date(rows).select(
         "team_match_key", "is_home", "season_points", "season_gd", "matches_played_season"
     )
@@ -207,29 +217,29 @@ def season_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of each team among the teams of its league-season that played the same date."""
-    rows = full_build(_landed(spark, data_dir)).team_rows
+    rows = _results(spark, data_dir).team_rows
     return marts.position_on_date(marts.season_to_date(rows)).select("team_match_key", "is_home", "position_on_date")
 
 
 def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standings for every season and league, written as the standings table."""
     work = new_work_folder(spark, "league_table")
-    standings = full_build(_landed(spark, data_dir)).standings()
+    standings = _results(spark, data_dir).standings()
     return tables.write_table(standings, f"{work}/league_table")
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head-to-head record of every ordered pair of teams, published as a table."""
     work = new_work_folder(spark, "head_to_head")
-    h2h = full_build(_landed(spark, data_dir)).head_to_head()
-    return tables.publish_table(h2h, f"h2h_{work.rsplit('-', 1)[1]}", f"{work}/h2h")
+    h2h = _stored_results(spark, data_dir, work).head_to_head()
+    return tables.publish_table(h2h, "h2h", f"{work}/h2h")
 
 
 def home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home minus away points per game per team, league and season, published as a table."""
     work = new_work_folder(spark, "home_advantage")
-    table = full_build(_landed(spark, data_dir)).home_advantage()
-    return tables.publish_table(table, f"home_advantage_{work.rsplit('-', 1)[1]}", f"{work}/home_advantage")
+    table = _results(spark, data_dir).home_advantage()
+    return tables.publish_table(table, "home_advantage", f"{work}/home_advantage")
 
 
 # ---------------------------------------------------------------- data quality
@@ -238,7 +248,7 @@ def home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _models(spark: SparkSession, data_dir: str):
-    return full_build(_landed(spark, data_dir))
+    return _results(spark, data_dir, "odds_home")
 
 
 def _published(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,12 +337,18 @@ def slice_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole data-quality suite over the full build: failures and status per check."""
+    """The whole data-quality suite over the full build: failures and status per check.
+
+    Staging is written once and everything is checked from it. Then the tables are written that no failed check
+    of an earlier table blocks.
+    """
     work = new_work_folder(spark, "check_report")
-    m = materialize(_models(spark, data_dir), work)
-    standings = tables.write_table(m.standings(), f"{work}/league_table")
-    checks_by_name = quality.suite(m, standings, _published(spark, data_dir))
-    return run_checks(checks_by_name)
+    m = models_from_staged(tables.write_table(stage(_landed(spark, data_dir)), f"{work}/stg_matches"))
+    found = run_checks(quality.suite(m, m.standings(), _published(spark, data_dir)))
+    report = tables.write_table(found, f"{work}/check_report")
+    failed = {r["check_name"] for r in report.where("status = 'fail'").collect()}
+    build.write_checked(m, failed, work)
+    return report
 
 
 def wrong_season_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,8 +393,7 @@ def purge_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     db, _ = _run_database(spark, "purge_slices")
     landed = _landed(spark, data_dir)
     table = _raw_table_from(spark, db, landed)
-    wrong = profiles.rows_outside_season(landed).select("season", "div_code").collect()
-    table.purge([(r["season"], r["div_code"]) for r in wrong])
+    table.purge(profiles.rows_outside_season(landed))
     return table.read()
 
 
@@ -418,7 +433,7 @@ def full_refresh_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table rebuilt from scratch after the late slices replaced theirs, published."""
     work = new_work_folder(spark, "full_refresh_facts")
     facts = _late_run(spark, data_dir).full_refresh()
-    return tables.publish_table(facts, f"fct_match_{work.rsplit('-', 1)[1]}", f"{work}/fct_match")
+    return tables.publish_table(facts, "fct_match", f"{work}/fct_match")
 
 
 def incremental_vs_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -485,7 +500,7 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_report(ingest.plan_load(_fetched(spark, data_dir)))
 
 
-def _load_into_raw(spark: SparkSession, data_dir: str, files: DataFrame, label: str):
+def _load_into_raw(spark: SparkSession, data_dir: str, files: DataFrame, label: str, expected: DataFrame | None = None):
     db, work = _run_database(spark, label)
     raw = _raw_table_from(spark, db, _landed(spark, data_dir))
     result = ingest.load_slices(
@@ -496,6 +511,7 @@ def _load_into_raw(spark: SparkSession, data_dir: str, files: DataFrame, label:
         f"{work}/landing",
         f"{work}/archive",
         ingest.RunLedger(spark, f"{work}/_ledger"),
+        expected=expected,
     )
     return raw, work, result
 
@@ -591,7 +607,8 @@ def incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled job: load the current season's files, gate on freshness, run the incremental build."""
     files = _fetched(spark, data_dir).where(F.col("season") == CURRENT_SEASON)
-    raw, work, result = _load_into_raw(spark, data_dir, files, "daily_run")
+    expected = spark.createDataFrame([(CURRENT_SEASON, league) for league in DEFAULT_LEAGUES], "season string, div_code string")
+    raw, work, result = _load_into_raw(spark, data_dir, files, "daily_run", expected)
     loaded_raw = raw.read()
     steps = [("load", "failed" if result.failed else "ok", result.loaded_slices.count())]
     fresh_open, fresh_status, age = build.gate_open(quality.source_freshness(loaded_raw, AS_OF))
@@ -608,10 +625,9 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def notebook_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish head-to-head records and home advantage, replacing both tables, and count them back."""
     work = new_work_folder(spark, "notebook_marts")
-    suffix = work.rsplit("-", 1)[1]
-    m = full_build(_landed(spark, data_dir))
-    h2h = tables.publish_table(m.head_to_head(), f"h2h_{suffix}", f"{work}/h2h")
-    advantage = tables.publish_table(m.home_advantage(), f"home_advantage_{suffix}", f"{work}/home_advantage")
+    m = _stored_results(spark, data_dir, work)
+    h2h = tables.publish_table(m.head_to_head(), "h2h", f"{work}/h2h")
+    advantage = tables.publish_table(m.home_advantage(), "home_advantage", f"{work}/home_advantage")
     counts = h2h.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("h2h").alias("table_name"), "row_count")
     counts = counts.unionByName(
         advantage.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("home_advantage").alias("table_name"), "row_count")
@@ -622,8 +638,8 @@ def notebook_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """League standings published under a table name, replacing any earlier table, and read by name."""
     work = new_work_folder(spark, "publish_table")
-    standings = full_build(_landed(spark, data_dir)).standings()
-    return tables.publish_table(standings, f"league_table_{work.rsplit('-', 1)[1]}", f"{work}/league_table")
+    standings = _results(spark, data_dir).standings()
+    return tables.publish_table(standings, "league_table", f"{work}/league_table")
 
 
 def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:

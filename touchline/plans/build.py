@@ -25,15 +25,30 @@ log = logging.getLogger(__name__)
 BUILD_REPORT_SCHEMA = "model string, status string, row_count bigint, failed_checks int"
 
 
-def materialize(m: Models, folder: str) -> Models:
-    """Write each model as a Parquet table under ``folder`` and return the models read back."""
-    return Models(
-        staged=write_table(m.staged, f"{folder}/stg_matches"),
-        seasons=write_table(m.seasons, f"{folder}/dim_season"),
-        teams=write_table(m.teams, f"{folder}/dim_team"),
-        facts=write_table(m.facts, f"{folder}/fct_match"),
-        team_rows=write_table(m.team_rows, f"{folder}/fct_team_match"),
-    )
+STAGING_CHECKS = ["check_not_null", "check_unique", "check_accepted_values", "check_same_team"]
+FACT_CHECKS = ["check_relationships", "check_goals_range", "check_odds_range", "check_season_size", "check_dates_in_season"]
+
+
+def write_checked(m: Models, failed: set[str], folder: str) -> list[str]:
+    """Write the tables derived from staging, except those downstream of a table with a failed check.
+
+    Returns the names of the tables written.
+    """
+    tables = {
+        "dim_season": (lambda: m.seasons, STAGING_CHECKS),
+        "dim_team": (lambda: m.teams, STAGING_CHECKS),
+        "fct_match": (lambda: m.facts, STAGING_CHECKS),
+        "fct_team_match": (lambda: m.team_rows, STAGING_CHECKS + FACT_CHECKS),
+        "league_table": (m.standings, STAGING_CHECKS + FACT_CHECKS + ["check_team_rows_double"]),
+    }
+    written = []
+    for name, (compute, guards) in tables.items():
+        if failed.isdisjoint(guards):
+            write_table(compute(), f"{folder}/{name}")
+            written.append(name)
+        else:
+            log.warning("table %s not written: %s failed", name, ", ".join(sorted(failed.intersection(guards))))
+    return written
 
 
 @dataclass

@@ -13,7 +13,6 @@ from touchline.operators.slices import replace_slices
 from touchline.operators.upsert import (
     EMPTY_TARGET_WATERMARK,
     diff_tables,
-    reject_duplicate_keys,
     since_watermark,
     upsert,
     upsert_counts,
@@ -26,6 +25,7 @@ from touchline.sources.tables import append_build_log
 from touchline.sources.partitioned import PartitionedTable
 
 FACT_KEYS = ["match_key"]
+FACT_PARTITIONS = ["season", "div_code"]
 
 
 def recent_facts(
@@ -139,16 +139,14 @@ def merge_into(
     logged_at: dt.datetime | None = None,
     ledger: MergeLedger | None = None,
 ) -> None:
-    """Merge recent facts of ``raw`` into the season-partitioned fact table.
+    """Merge recent facts of ``raw`` into the stored fact table.
 
     The watermark is read from the table before anything is written (and kept in ``ledger``, so a rerun
-    of a stopped merge uses the same one); merged seasons are staged under ``staging`` and then swapped in,
+    of a stopped merge uses the same one); merged slices are staged under ``staging`` and then swapped in,
     so the previous partitions stay readable until then. Re-applying the merge gives the same table.
     """
     cutoff = _cutoff(table, ledger, invocation_id)
-    changes = recent_facts(raw, None, lookback_days, cutoff)
-    reject_duplicate_keys(changes, FACT_KEYS)
-    table.merge(changes, FACT_KEYS, staging)
+    table.merge(recent_facts(raw, None, lookback_days, cutoff), FACT_KEYS, staging)
     if log_path:
         append_build_log(
             table.read(), log_path, target, "fct_match", invocation_id, logged_at or dt.datetime.now(dt.timezone.utc)
@@ -196,5 +194,5 @@ class MergeLedger:
 
 
 def fact_table(spark, name: str) -> PartitionedTable:
-    """The season-partitioned match fact table (created if absent)."""
-    return PartitionedTable.create(spark, name, FACT_SCHEMA, partition_by="season")
+    """The match fact table, one partition for each season and league (created if absent)."""
+    return PartitionedTable.create(spark, name, FACT_SCHEMA, FACT_PARTITIONS, sort_by=["match_date"])

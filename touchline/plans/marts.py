@@ -19,7 +19,10 @@ from touchline.functions import (
 )
 from touchline.operators.unpivot import unpivot_sides
 from touchline.operators.windows import rank_within, running_totals, trailing_sums
-from touchline.schemas import COUNT_COLUMNS, FACT_COLUMNS, ODDS_COLUMNS, TEAM_MATCH_COLUMNS
+from touchline.schemas import FACT_COLUMNS, TEAM_MATCH_COLUMNS
+
+# The staged columns that results, form and standings are made of.
+RESULT_COLUMNS = ["match_key", "season", "div_code", "match_date", "home_team", "away_team", "home_goals", "away_goals", "full_time_result"]
 
 
 def team_dimension(staged: DataFrame) -> DataFrame:
@@ -50,31 +53,28 @@ def season_dimension(staged: DataFrame) -> DataFrame:
 
 
 def match_facts(staged: DataFrame) -> DataFrame:
-    """Staged matches with hashed team keys and points awarded from the result code alone."""
-    return staged.select(
-        "match_key",
-        "match_date",
-        "kickoff_time",
-        "season",
-        "div_code",
+    """Staged matches with hashed team keys and points awarded from the result code alone.
+
+    ``staged`` needs RESULT_COLUMNS. Facts lack the other columns that it lacks.
+    """
+    facts = staged.select(
+        "*",
         hashed_key("home_team").alias("home_team_key"),
         hashed_key("away_team").alias("away_team_key"),
-        "home_goals",
-        "away_goals",
-        "full_time_result",
-        *COUNT_COLUMNS,
-        *ODDS_COLUMNS,
-        "referee",
         match_points("full_time_result", "home").alias("home_points"),
         match_points("full_time_result", "away").alias("away_points"),
-        "_loaded_at",
-    ).select(*FACT_COLUMNS)
+    )
+    return facts.select(*[c for c in FACT_COLUMNS if c in facts.columns])
 
 
 def team_matches(facts: DataFrame) -> DataFrame:
-    """Two rows per match fact, one from each side, with a per-team key and W/D/L result."""
+    """Two rows per match fact, one from each side, with a per-team key and W/D/L result.
+
+    Statistics that ``facts`` lacks are left out.
+    """
 
     def side(team: str, opponent: str, is_home: bool) -> dict:
+        statistics = ["shots", "shots_on_target", "corners", "yellows", "reds"]
         return {
             "match_key": F.col("match_key"),
             "match_date": F.col("match_date"),
@@ -86,19 +86,16 @@ def team_matches(facts: DataFrame) -> DataFrame:
             "goals_for": F.col(f"{team}_goals"),
             "goals_against": F.col(f"{opponent}_goals"),
             "points": F.col(f"{team}_points"),
-            "shots": F.col(f"{team}_shots"),
-            "shots_on_target": F.col(f"{team}_shots_on_target"),
-            "corners": F.col(f"{team}_corners"),
-            "yellows": F.col(f"{team}_yellows"),
-            "reds": F.col(f"{team}_reds"),
+            **{c: F.col(f"{team}_{c}") for c in statistics if f"{team}_{c}" in facts.columns},
         }
 
     rows = unpivot_sides(facts, [side("home", "away", True), side("away", "home", False)])
-    return rows.select(
+    rows = rows.select(
         hashed_key("match_key", "team_key").alias("team_match_key"),
         "*",
         result_label("points").alias("result"),
-    ).select(*TEAM_MATCH_COLUMNS)
+    )
+    return rows.select(*[c for c in TEAM_MATCH_COLUMNS if c in rows.columns])
 
 
 def team_order() -> list:

@@ -123,11 +123,10 @@ def named_standings(standings: DataFrame, teams: DataFrame) -> DataFrame:
 def reconcile_standings(standings: DataFrame, teams: DataFrame, published: DataFrame) -> DataFrame:
     """Teams whose computed position, points or goal difference differ from the published table.
 
-    Only league-seasons present in the published table are compared. The published table is small and
-    does not grow, so its slice list is broadcast.
+    Only league-seasons present in the published table are compared.
     """
     official = published.dropDuplicates(["season", "div_code", "team_name"])
-    slices = F.broadcast(official.select("season", "div_code").distinct())
+    slices = official.select("season", "div_code").distinct()
     mine = named_standings(standings, teams).join(slices, ["season", "div_code"], "left_semi")
     return checks.reconcile(
         mine, official, ["season", "div_code", "team_name"], ["position", "points", "goal_difference"]

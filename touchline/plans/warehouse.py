@@ -63,9 +63,9 @@ def models_from_staged(staged: DataFrame) -> Models:
     return Models(staged)
 
 
-def full_build(raw: DataFrame) -> Models:
-    """Every model over a raw table, from scratch."""
-    return Models(stage_matches(raw))
+def full_build(raw: DataFrame, columns: list[str] | None = None) -> Models:
+    """Every model over a raw table, from scratch. With ``columns``, only those staged columns are read."""
+    return Models(stage_matches(raw, columns))
 
 
 def models_from_facts(facts: DataFrame, staged: DataFrame) -> Models:

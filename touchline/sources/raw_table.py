@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import logging
 import re
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,12 +72,9 @@ class RawTable:
         ]
         by_slice(rows.select(*ordered)).write.insertInto(self.name, overwrite=True)
 
-    def purge(self, slices: list[tuple[str, str]]) -> None:
-        """Drop the listed (season, div_code) slices; slices without rows are ignored."""
-        for season, div_code in slices:
-            self.spark.sql(
-                f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (season={_quote(season)}, div_code={_quote(div_code)})"
-            )
+    def purge(self, slices: DataFrame) -> None:
+        """Drop the (season, div_code) slices that ``slices`` lists; those without rows are ignored."""
+        drop_partitions(self.spark, self.name, slices.select(*SLICE_COLUMNS))
 
     def read(self) -> DataFrame:
         """The table's rows in the raw column order, with any extra evolved columns after them."""
@@ -85,6 +83,21 @@ class RawTable:
         return df.select(*[c for c in RAW_COLUMNS if c in df.columns], *extra)
 
 
+def drop_partitions(spark: SparkSession, table: str, partitions: DataFrame) -> None:
+    """Drop the partitions that ``partitions`` has a row for, some hundreds at a time.
+
+    The rows pass through the driver one block after the other, so their number is not bound by its memory.
+    They must not be read from the table itself.
+    """
+
+    def spec(row: Row) -> str:
+        values = [f"{c}={'null' if v is None else _quote(str(v))}" for c, v in row.asDict().items()]
+        return f"PARTITION ({', '.join(values)})"
+
+    for some in batched(map(spec, partitions.toLocalIterator()), 500):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(some)}")
+
+
 def require_partition_overwrite(spark: SparkSession, table: str) -> None:
     """Fail if an overwriting insert would replace the whole table instead of the partitions it has rows for."""
     details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
