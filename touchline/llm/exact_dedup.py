@@ -137,8 +137,9 @@ def _unequal_prints(texts: DataFrame, prints: DataFrame, groups: DataFrame) -> D
     members = prints.join(groups, ["n_bytes", "print"], "left_semi").select(F.col("doc_id").alias("of"), "n_bytes", "print").distinct()
     members = stored(members, "members")
     pieces = f"transform(sequence(0, int((char_length(text) - 1) / {COMPARED})), k -> substring(text, k * {COMPARED} + 1, {COMPARED}))"
+    # A merge join at every size: the list of members grows with the documents, so it is never sent whole to each task.
     return (
-        texts.join(members, F.col("doc_id").eqNullSafe(F.col("of")) & (F.octet_length("text") == F.col("n_bytes")))
+        texts.join(members.hint("merge"), F.col("doc_id").eqNullSafe(F.col("of")) & (F.octet_length("text") == F.col("n_bytes")))
         .select("n_bytes", "print", F.posexplode(F.expr(pieces)).alias("piece", "chunk"))
         .groupBy("n_bytes", "print", "piece")
         .agg(F.min("chunk").alias("least"), F.max("chunk").alias("greatest"))
