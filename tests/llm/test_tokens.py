@@ -13,6 +13,7 @@ from tests.llm.made_documents import odd_rows, table, words
 from touchline.llm import retrieval_packing, token_counts
 from touchline.llm.retrieval_packing import pack_documents
 from touchline.llm.token_counts import count_tokens
+from touchline.llm.word_rarity import count_documents, words_by_document
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +71,25 @@ def test_packing_holds_every_id_once(spark, monkeypatch, path, shard_bytes):
                 upto += p.length
 
 
+def test_related_documents_meet_across_shards(spark, monkeypatch, path):
+    monkeypatch.setattr(retrieval_packing, "SHARD_BYTES", 20_000)
+    draw = random.Random(6)
+    topics = [words(k, 1).strip(",") + f"topic{k}" for k in range(40)]
+    rows = [(k, " ".join(draw.choice([topics[k % 40], "the", "and", f"word{draw.randrange(300)}"]) for _ in range(80))) for k in range(800)]
+    shards = defaultdict(set)
+    for p in pack_documents(table(spark, rows), path, window=512).collect():
+        shards[p.doc_id % 40].add(p.sequence_id >> 32)
+    assert len(set.union(*shards.values())) > 10
+    assert np.mean([len(x) for x in shards.values()]) < 4
+
+
+def test_rarity_counts_all_documents(spark, path):
+    rows = [(k, f"common common word{k % 5} only{k}") for k in range(50)] + [(99, None)]
+    rarity = count_documents(table(spark, rows), path, 100 << 20)
+    found = [next(words_by_document([x], path))[2][0] for x in (b"common", b"word3", b"only7")]
+    assert rarity.n_docs == 51 and rarity.frequency(np.array(found)).tolist() == [50, 10, 1]
+
+
 def test_neighbours_share_a_window(spark, path):
     topics = [f"{a}{b}" for a in ("zinc", "opal", "fern", "moss") for b in ("lake", "hill")]
     draw = random.Random(4)

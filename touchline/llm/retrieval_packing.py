@@ -1,7 +1,8 @@
 """Pack documents into sequences of fixed length, each with its lexical neighbours.
 
-Documents are dealt into shards that fit a task. Every shard has an inverted index scored by BM25. The first
-unused document opens a window; the unused documents most like it follow until the window is full. A document
+Documents are dealt into shards that fit a task, in the order of their most telling shared words, so that related
+documents meet. Every shard has an inverted index scored by BM25, with the rarity of words among all documents. The
+first unused document opens a window; the unused documents most like it follow until the window is full. A document
 that does not fit goes on in the next window and is its seed.
 """
 
@@ -14,13 +15,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.storage import with_null_ids, without_null_ids
+from touchline.llm.storage import stored, with_null_ids, without_null_ids
 from touchline.llm.text_arrays import encoded, text_batches
+from touchline.llm.word_rarity import Rarity, count_documents, words_by_document
 from touchline.llm.word_tokens import pieces, worker_words
 
 SHARD_BYTES = 4 << 20
 QUERY_TERMS = 24  # a seed's most telling words
 K1, B = 1.2, 0.75  # the usual BM25 constants
+TOKEN_BYTES = 4  # of ordinary prose
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -28,15 +31,16 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 class Index:
     """Inverted index of one shard: postings by word, each with the document's BM25 weight for it."""
 
-    def __init__(self, owners: np.ndarray, words: np.ndarray, n_docs: int):
+    def __init__(self, owners: np.ndarray, hashes: np.ndarray, n_docs: int, rarity: Rarity):
         self.n_docs = n_docs
-        n_words = int(words.max(initial=-1)) + 1
+        words, distinct = pd.factorize(hashes)
+        n_words = len(distinct)
         pairs, counts = np.unique(words.astype(np.int64) * n_docs + owners, return_counts=True)
         self.docs, terms = pairs % n_docs, pairs // n_docs
         frequency = np.bincount(terms, minlength=n_words)
         self.starts = np.concatenate([[0], np.cumsum(frequency)])
         lengths = np.bincount(owners, minlength=n_docs)
-        self.rarity = np.log1p((n_docs - frequency + 0.5) / (frequency + 0.5))
+        self.rarity = rarity.weights(distinct)
         norm = K1 * (1 - B + B * lengths / max(lengths.mean(), 1))
         self.weights = self.rarity[terms] * counts * (K1 + 1) / (counts + norm[self.docs])
         # The query of each document: its own postings, highest weight first.
@@ -95,6 +99,47 @@ def window_edges(total: int, window: int) -> np.ndarray:
     return np.array(edges)
 
 
+def content_keys(texts: list[bytes], ties: np.ndarray, tokenizer_path: str, rarity: Rarity, enough: int) -> np.ndarray:
+    """Numbers that are close for related texts.
+
+    The highest bits stand for the text's most telling word among those that ``enough`` documents have, the next for
+    its most telling word that any other document has. The lowest come from ``ties`` and part large groups.
+    """
+    keys = (ties.astype(np.uint64) >> np.uint64(44)).astype(np.int64)
+    for first, docs, words, counts in words_by_document(texts, tokenizer_path):
+        codes, distinct = pd.factorize(words)
+        frequency = rarity.frequency(distinct)[codes]
+        weights = rarity.weights(distinct)[codes] * counts / (counts + K1)
+        begins = np.flatnonzero(np.diff(docs, prepend=-1))
+        sizes = np.diff(np.append(begins, len(docs)))
+        for least, bits, shift in ((enough, 23, 40), (2, 20, 20)):
+            telling = np.where(frequency >= least, weights, 0)
+            highest = np.repeat(np.maximum.reduceat(telling, begins), sizes) if len(docs) else telling
+            best = np.where((telling == highest) & (telling > 0), words, np.uint64(2**64 - 1))
+            if len(docs):
+                chosen = np.minimum.reduceat(best, begins) & np.uint64((1 << bits) - 1)
+                keys[first + docs[begins]] |= chosen.astype(np.int64) << shift
+    return keys
+
+
+def dealt_by_content(texts: DataFrame, n_shards: int, tokenizer_path: str, sent, enough: int) -> DataFrame:
+    """``texts`` with the column shard: ranges of ``content_keys`` that have about the same number of bytes."""
+
+    def key(tie: pd.Series, text: pd.Series) -> pd.Series:
+        return pd.Series(content_keys(encoded(text), tie.to_numpy(), tokenizer_path, sent.value, enough))
+
+    keyed = stored(texts.withColumn("key", F.pandas_udf(key, "long")(F.xxhash64("doc_id"), "text")), "content-keys")
+    # A long text counts once for every 4 KB.
+    weighted = keyed.select(F.explode(F.expr("array_repeat(key, int(1 + octet_length(text) div 4096))")).alias("key"))
+    parts = [k / n_shards for k in range(1, n_shards)]
+    edges = np.array(weighted.agg(F.percentile_approx("key", parts, 100 * n_shards)).first()[0])
+
+    def shard(key: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(edges, key.to_numpy(), side="right"))
+
+    return keyed.select(F.pandas_udf(shard, "long")("key").alias("shard"), "doc_id", "text")
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, end_id: int = 2) -> DataFrame:
     """One row per piece of a document: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
 
@@ -105,6 +150,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, end
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text").cast("long") + 8)).first()[0] or 0
     n_shards = -(-size // SHARD_BYTES) or 1
+    rarity = count_documents(texts, tokenizer_path, size)
+    sent = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         shard = int(group["shard"].iloc[0])
@@ -121,7 +168,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, end
             owners.append(np.repeat(np.arange(first, last), np.diff(at)))
             words.append(hashes)
         lengths = np.array([len(x) for x in streams])
-        index = Index(np.concatenate(owners), pd.factorize(np.concatenate(words))[0], len(texts))
+        index = Index(np.concatenate(owners), np.concatenate(words), len(texts), sent.value)
         order = np.array(reading_order(index, lengths, window))
         ends = np.cumsum(lengths[order])
         edges = window_edges(int(ends[-1]), window)
@@ -143,5 +190,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, end
             }
         )
 
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)).alias("shard")
-    return with_null_ids(without_null_ids(texts.select(shard, "doc_id", "text")).groupBy("shard").applyInPandas(pack, PIECES))
+    if n_shards == 1:
+        dealt = texts.select(F.lit(0).cast("long").alias("shard"), "doc_id", "text")
+    else:
+        enough = max(2, window * TOKEN_BYTES * rarity.n_docs // size)  # as many documents as fill a sequence
+        dealt = dealt_by_content(texts, n_shards, tokenizer_path, sent, enough)
+    return with_null_ids(without_null_ids(dealt).groupBy("shard").applyInPandas(pack, PIECES))
