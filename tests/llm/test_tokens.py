@@ -11,9 +11,9 @@ from tokenizers import Tokenizer
 
 from tests.llm.made_documents import odd_rows, table, words
 from touchline.llm import retrieval_packing, token_counts
-from touchline.llm.retrieval_packing import pack_documents
+from touchline.llm.retrieval_packing import Index, pack_documents
 from touchline.llm.token_counts import count_tokens
-from touchline.llm.word_rarity import count_documents, words_by_document
+from touchline.llm.word_rarity import Rarity, count_documents, words_by_document
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +90,14 @@ def test_rarity_counts_all_documents(spark, path):
     assert rarity.n_docs == 51 and rarity.frequency(np.array(found)).tolist() == [50, 10, 1]
 
 
+def test_words_of_one_document_do_not_crowd_out_shared_ones():
+    own = np.arange(100, 140, dtype=np.uint64)  # in the first document only
+    hashes = np.concatenate([own, np.array([7, 7, 8, 9], np.uint64)])
+    owners = np.array([0] * 41 + [1, 1, 2])
+    rarity = Rarity(np.array([7], np.uint64), np.array([2]), 3)
+    assert set(Index(owners, hashes, 3, rarity).neighbours(0)) == {0, 1}
+
+
 def test_neighbours_share_a_window(spark, path):
     topics = [f"{a}{b}" for a in ("zinc", "opal", "fern", "moss") for b in ("lake", "hill")]
     draw = random.Random(4)

@@ -21,7 +21,6 @@ from touchline.llm.word_rarity import Rarity, count_documents, words_by_document
 from touchline.llm.word_tokens import pieces, worker_words
 
 SHARD_BYTES = 4 << 20
-QUERY_TERMS = 24  # a seed's most telling words
 K1, B = 1.2, 0.75  # the usual BM25 constants
 TOKEN_BYTES = 4  # of ordinary prose
 
@@ -43,18 +42,25 @@ class Index:
         self.rarity = rarity.weights(distinct)
         norm = K1 * (1 - B + B * lengths / max(lengths.mean(), 1))
         self.weights = self.rarity[terms] * counts * (K1 + 1) / (counts + norm[self.docs])
-        # The query of each document: its own postings, highest weight first.
-        order = np.lexsort((-self.weights, self.docs))
+        # The query of each document: all its words that another document has.
+        shared = np.flatnonzero(frequency[terms] > 1)
+        order = shared[np.argsort(self.docs[shared], kind="stable")]
         self.terms_of, self.first_of = terms[order], np.searchsorted(self.docs[order], np.arange(n_docs + 1))
+        # Words of many documents have a full row of weights each, which is faster to add up than postings.
+        common = frequency > max(1, n_docs // 16)
+        self.row_of = np.where(common, np.cumsum(common) - 1, -1)
+        self.rows = np.zeros((int(common.sum()), n_docs), np.float32)
+        dense = common[terms]
+        self.rows[self.row_of[terms[dense]], self.docs[dense]] = self.weights[dense]
 
     def neighbours(self, seed: int) -> np.ndarray:
-        """Documents that share a telling word with ``seed``, best first."""
-        query = self.terms_of[self.first_of[seed] : self.first_of[seed + 1]][:QUERY_TERMS]
-        found = [slice(self.starts[t], self.starts[t + 1]) for t in query]
-        if not found:
-            return np.empty(0, np.int64)
-        docs = np.concatenate([self.docs[x] for x in found])
-        scores = np.bincount(docs, np.concatenate([self.weights[x] for x in found]), self.n_docs)
+        """Documents that share a word with ``seed``, best first."""
+        query = self.terms_of[self.first_of[seed] : self.first_of[seed + 1]]
+        rows = self.row_of[query]
+        rare = query[rows < 0]
+        low, counts = self.starts[rare], self.starts[rare + 1] - self.starts[rare]
+        at = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        scores = np.bincount(self.docs[at], self.weights[at], self.n_docs) + self.rows[rows[rows >= 0]].sum(axis=0)
         near = np.flatnonzero(scores)
         return near[np.argsort(-scores[near], kind="stable")]
 
