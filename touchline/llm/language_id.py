@@ -22,8 +22,7 @@ from touchline.llm.storage import map_batches, stored
 from touchline.llm.text_arrays import encoded, range_hashes, text_batches
 
 GRAM_BINS = 1 << 13
-MAX_TRAINING_DOCS = 20_000
-MAX_LANGUAGES = 64
+LANGUAGE_DOCS = 5_000  # that teach the letters of one language, about
 # Neighbouring letters repeat each other's evidence, and a long text could never be overruled: this many grams count.
 MAX_EVIDENCE = 40.0
 
@@ -49,12 +48,15 @@ def gram_counts(texts: list[bytes]) -> np.ndarray:
 
 
 def fit_letters(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
-    """(languages, log likelihood of each gram) from up to MAX_TRAINING_DOCS rows of text and lang.
+    """(languages, log likelihood of each gram) from rows of text and lang.
 
-    Rows are chosen by hash. The MAX_LANGUAGES most frequent languages are told apart.
+    Every language is learned, from all of its rows or, if it has many, from about LANGUAGE_DOCS chosen by hash.
     """
-    sample = labelled.filter("lang is not null and text is not null").select("lang", "text")
-    sample = sample.join(sample.select(F.xxhash64("text").alias("at")).orderBy("at").limit(MAX_TRAINING_DOCS).distinct(), F.xxhash64("text") == F.col("at"), "left_semi")
+    texts = labelled.filter("lang is not null and text is not null").select("lang", "text")
+    texts = texts.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 32)))
+    sizes = texts.groupBy("lang").agg(F.count("*").alias("size"), F.min("draw").alias("first")).withColumnRenamed("lang", "of")
+    chosen = F.col("draw") <= F.greatest("first", F.lit(float(LANGUAGE_DOCS << 32)) / F.col("size"))
+    sample = texts.join(F.broadcast(sizes), (F.col("lang") == F.col("of")) & chosen).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -64,11 +66,11 @@ def fit_letters(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
                 yield pd.DataFrame({"lang": lang, "gram": at, "n": total[at]})
 
     counted = stored(sample.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")), "grams")
-    frequent = [r.lang for r in counted.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).collect()]
-    languages = sorted(frequent)
+    found = sorted(counted.groupBy("lang").agg(F.collect_list(F.struct("gram", "n")).alias("grams")).select("lang", "grams.gram", "grams.n").collect())
+    languages = [r.lang for r in found]
     counts = np.zeros((len(languages), GRAM_BINS))
-    for r in counted.filter(F.col("lang").isin(languages)).collect() if languages else []:
-        counts[languages.index(r.lang), r.gram] = r.n
+    for row, r in zip(counts, found):
+        row[r.gram] = r.n
     smoothed = counts + 0.5
     return languages, np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
 
