@@ -196,6 +196,14 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
     assert rows_of(near_duplicates(table(spark, rows)), "doc_id", "n_shingles", "component_id", "kept") == brute_near(rows)
 
 
+@pytest.mark.parametrize("common, more", [(3, 1), (6, 2), (48, 16), (63, 21)])
+def test_small_sets_with_a_link_are_always_candidates(common, more):
+    draw = np.random.default_rng(1)
+    larger = [draw.integers(0, 2**64, common + more, dtype=np.uint64) for _ in range(8000)]
+    bands, _ = near_dedup.signatures([np.sort(x) for x in larger] + [np.sort(x[:common]) for x in larger])
+    assert all(set(a) & set(b) for a, b in zip(bands[:8000], bands[8000:]))
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(60)] + [(100, k) for k in range(101, 140)] + [(200, 200)]
     found = defaultdict(set)

@@ -2,7 +2,8 @@
 
 A document is the set of its five-word shingles. Under each random order of all shingles both the first and the
 last one of the set are kept, so half as many orders give a signature of the same length. Sets that agree in a
-whole band of their signatures become candidates, and every link is confirmed on the full sets.
+whole band of their signatures become candidates, and every link is confirmed on the full sets. Small sets miss all
+bands more often, so they become candidates by their first shingles instead, which finds all of their links.
 
 Equal sets are one node throughout. Candidates in a band are first compared with one of them; that joins most
 groups of copies without looking at their pairs. Nodes that are still apart then look for similar sets in an inverted
@@ -31,6 +32,7 @@ FACTORS = np.random.default_rng(11).integers(0, 2**63, BANDS * ORDERS, dtype=np.
 # One bit of each of 256 signature values. Sets of similarity 0.75 agree in 224 of them on average, with a standard
 # deviation of 5.3; pairs that agree in under 192 are not compared.
 BITS, MIN_EQUAL_BITS = 256, 192
+FEW_SHINGLES = 64  # a set of up to so many is small
 GROUP_SHINGLES = 1_000_000  # compared in one task at a time
 
 SETS = "doc_id long, text_hash long, n_shingles long, node binary, bands array<long>, bits array<long>"
@@ -55,8 +57,20 @@ def node_of(shingles: np.ndarray) -> bytes:
     return np.array([shingles.sum(dtype=np.uint64), mix(shingles ^ np.uint64(5)).sum(dtype=np.uint64)]).tobytes()
 
 
-def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """(bands, bits) of non-empty sets: a hash for each band, and BITS bits in words of 64."""
+def first_shingles(shingles: np.ndarray) -> np.ndarray:
+    """Band hashes of so many of the first shingles that sets with a link have one of them in common.
+
+    A link needs PERCENT of the larger set in common, so the first common shingle has at most the rest before it.
+    """
+    needed = -(-PERCENT * len(shingles) // 100)
+    return mix(shingles[: len(shingles) - needed + 1] + np.uint64(BANDS))
+
+
+def signatures(sets: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """(bands, bits) of non-empty, sorted sets: hashes by which candidates meet, and BITS bits in words of 64.
+
+    Small sets have their first shingles for bands. Sets that are larger, but can have a link with a small one, have both.
+    """
     sizes = np.array([len(x) for x in sets])
     values = np.concatenate(sets)
     ends = np.empty((len(sets), 2 * len(FACTORS)), np.uint64)
@@ -75,7 +89,11 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     for k in range(2 * ORDERS):
         bands = mix(bands + ends[:, k :: 2 * ORDERS])
     bits = np.packbits((ends[:, :BITS] >> np.uint64(40) & np.uint64(1)).astype(np.uint8), axis=1)
-    return bands.view(np.int64), np.ascontiguousarray(bits).view(np.int64)
+    found = list(bands.view(np.int64))
+    for k in np.flatnonzero(PERCENT * sizes <= 100 * FEW_SHINGLES):
+        first = first_shingles(sets[k]).view(np.int64)
+        found[k] = first if sizes[k] <= FEW_SHINGLES else np.concatenate([found[k], first])
+    return found, np.ascontiguousarray(bits).view(np.int64)
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -201,9 +219,12 @@ def similar_sets(seeds: Iterator[np.ndarray], sets: list[np.ndarray]) -> Iterato
 
 
 def _may_link(size_a: str, bits_a: str, size_b: str, bits_b: str):
-    """Whether sizes allow the similarity, and sketches make it possible."""
+    """Whether sizes allow the similarity, and sketches make it possible. Small sets are compared whatever their sketches."""
     equal = " + ".join(f"bit_count({bits_a}[{k}] ^ {bits_b}[{k}])" for k in range(BITS // 64))
-    return F.expr(f"100 * least({size_a}, {size_b}) >= {PERCENT} * greatest({size_a}, {size_b}) and {equal} <= {BITS - MIN_EQUAL_BITS}")
+    return F.expr(
+        f"100 * least({size_a}, {size_b}) >= {PERCENT} * greatest({size_a}, {size_b}) "
+        f"and (least({size_a}, {size_b}) <= {FEW_SHINGLES} or {equal} <= {BITS - MIN_EQUAL_BITS})"
+    )
 
 
 def confirmed_links(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
