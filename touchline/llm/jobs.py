@@ -22,7 +22,9 @@ from touchline.llm import (
     source_mix,
     substring_dedup,
     token_counts as tokens,
+    web_archives as archives,
 )
+from touchline.session import new_work_folder
 
 
 def tokenizer_path() -> str:
@@ -109,3 +111,11 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences."""
     return retrieval_packing.pack_documents(documents(spark, data_dir), tokenizer_path())
+
+
+def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to archives that hold each payload once, and list the records read back from them."""
+    folder = new_work_folder(spark, "web-archives")
+    archives.write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), folder, date="2027-01-10T06:00:00Z")
+    records = archives.read_archives(spark, folder, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "intact")
