@@ -42,8 +42,6 @@ def spark() -> SparkSession:
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="touchline-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-tests-"))
     yield session
     session.stop()

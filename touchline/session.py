@@ -37,13 +37,15 @@ def build_session(app_name: str = "touchline", master: str | None = None, **conf
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for intermediate tables: the session's ``spark.checkpoint.dir``.
+    """The cluster's shared folder for intermediate tables: ``spark.checkpoint.dir``, or else the checkpoint folder set.
 
     Every executor and the driver can reach it, so tables written there survive executor loss.
     """
     folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     return folder.rstrip("/")
