@@ -742,3 +742,117 @@ UNION ALL SELECT 'build',
     CASE WHEN load.status = 'failed' OR fresh.status = 'error' THEN 'not_run' WHEN built.written = 7 THEN 'ok' ELSE 'partial' END,
     CASE WHEN load.status = 'failed' OR fresh.status = 'error' THEN 0 ELSE built.written END
   FROM load, fresh, built"""
+
+STANDINGS_BY_DATE = f"""WITH rows AS MATERIALIZED ({TEAM_MATCHES}),
+totals AS (
+  SELECT g.season, g.div_code, g.match_date, g.team_key, count(r.team_key) AS played,
+    CAST(coalesce(sum(r.points), 0) AS BIGINT) AS points, CAST(coalesce(sum(r.goals_for), 0) AS BIGINT) AS goals_for,
+    CAST(coalesce(sum(r.goals_for), 0) - coalesce(sum(r.goals_against), 0) AS BIGINT) AS goal_difference
+  FROM (SELECT * FROM (SELECT DISTINCT season, div_code, match_date FROM rows)
+        JOIN (SELECT DISTINCT season, div_code, team_key FROM rows) USING (season, div_code)) g
+  LEFT JOIN rows r ON r.season = g.season AND r.div_code = g.div_code AND r.team_key = g.team_key AND r.match_date <= g.match_date
+  GROUP BY ALL)
+SELECT *, CAST(rank() OVER (PARTITION BY season, div_code, match_date
+    ORDER BY points DESC, goal_difference DESC, goals_for DESC) AS INTEGER) AS position FROM totals"""
+
+MISSING_FIXTURES = f"""WITH done AS MATERIALIZED (SELECT * FROM ({MATCH_FACTS}) WHERE season <> '2627'),
+teams AS (SELECT season, div_code, home_team_key AS team FROM done UNION SELECT season, div_code, away_team_key FROM done)
+SELECT h.season, h.div_code, h.team AS home_team_key, a.team AS away_team_key, count(d.match_key) AS meetings
+  FROM teams h JOIN teams a ON h.season = a.season AND h.div_code = a.div_code AND h.team <> a.team
+  LEFT JOIN done d ON d.season = h.season AND d.div_code = h.div_code AND d.home_team_key = h.team AND d.away_team_key = a.team
+  GROUP BY ALL HAVING count(d.match_key) <> 1
+UNION ALL
+SELECT season, div_code, NULL, NULL, 0 FROM (SELECT DISTINCT season FROM done) s, (SELECT DISTINCT div_code FROM done) d
+  WHERE NOT EXISTS (SELECT 1 FROM done WHERE done.season = s.season AND done.div_code = d.div_code)"""
+
+
+def _streak_sql(kind: str, ends_with: str) -> str:
+    """Runs as gaps between row numbers: those of all rows less those of the rows inside runs."""
+    return f"""SELECT team_key, season, length AS longest_{kind}, first_date AS {kind}_from FROM (
+    SELECT *, row_number() OVER (PARTITION BY team_key, season ORDER BY length DESC, first_date) AS best FROM (
+      SELECT team_key, season, count(*) AS length, min(match_date) AS first_date FROM (
+        SELECT *, place - row_number() OVER (PARTITION BY team_key, season ORDER BY place) AS run FROM numbered
+        WHERE result <> '{ends_with}') GROUP BY team_key, season, run)) WHERE best = 1"""
+
+
+TEAM_STREAKS = f"""WITH numbered AS MATERIALIZED (
+  SELECT *, row_number() OVER (PARTITION BY team_key, season {_FORM_ORDER}) AS place FROM ({TEAM_MATCHES}))
+SELECT team_key, season, coalesce(longest_unbeaten, 0) AS longest_unbeaten, unbeaten_from,
+    coalesce(longest_winless, 0) AS longest_winless, winless_from
+  FROM (SELECT DISTINCT team_key, season FROM numbered)
+  LEFT JOIN ({_streak_sql('unbeaten', 'L')}) USING (team_key, season)
+  LEFT JOIN ({_streak_sql('winless', 'W')}) USING (team_key, season)"""
+
+REFEREE_PROFILE = f"""SELECT season, div_code, referee, count(*) AS matches,
+    {", ".join(
+        f"CASE WHEN count(home_{c}) + count(away_{c}) > 0 THEN CAST(coalesce(sum(home_{c}), 0) + coalesce(sum(away_{c}), 0) AS BIGINT) END AS {c}"
+        for c in ("yellows", "reds", "fouls"))},
+    {", ".join(f"avg(home_{c} + away_{c}) AS {c}_per_match" for c in ("yellows", "reds", "fouls"))},
+    count(*) FILTER (WHERE full_time_result = 'H') / nullif(count(*) FILTER (WHERE full_time_result IN ('H', 'D', 'A')), 0) AS home_win_rate
+  FROM ({MATCH_FACTS}) WHERE referee IS NOT NULL GROUP BY season, div_code, referee"""
+
+ODDS_CALIBRATION = f"""WITH priced AS (
+  SELECT div_code, full_time_result, 1 / odds_home + 1 / odds_draw + 1 / odds_away AS total, odds_home, odds_draw, odds_away
+  FROM ({MATCH_FACTS}) WHERE odds_home BETWEEN 1 AND 100 AND odds_draw BETWEEN 1 AND 100 AND odds_away BETWEEN 1 AND 100
+    AND full_time_result IN ('H', 'D', 'A')),
+outcomes AS (
+  {" UNION ALL ".join(f"SELECT div_code, '{o}' AS outcome, 1 / {c} / total AS p, full_time_result = '{o}' AS hit FROM priced"
+                      for o, c in (("H", "odds_home"), ("D", "odds_draw"), ("A", "odds_away")))})
+SELECT div_code, outcome, CAST(least(floor(round(p, 6) * 10), 9) AS INTEGER) AS band, count(*) AS matches,
+    avg(p) AS implied_probability, avg(CAST(hit AS INTEGER)) AS actual_rate
+  FROM outcomes GROUP BY ALL"""
+
+_FEATURE_SIDES = """SELECT match_key, match_date, season, div_code, 'home' AS side, home_team_key AS team, away_team_key AS other,
+    home_points AS points, coalesce(home_goals - away_goals, 0) AS gd FROM matches
+  UNION ALL SELECT match_key, match_date, season, div_code, 'away', away_team_key, home_team_key, away_points,
+    coalesce(away_goals - home_goals, 0) FROM matches"""
+
+
+def _of_side(side: str) -> str:
+    """Each value of one side, from the rows that pair a match with the earlier matches of its teams."""
+    return f"""CAST(sum(points) FILTER (WHERE side = '{side}' AND back <= 5) AS BIGINT) AS {side}_points_last_5,
+    CAST(sum(gd) FILTER (WHERE side = '{side}' AND back <= 5) AS BIGINT) AS {side}_goal_difference_last_5,
+    CAST(min(days) FILTER (WHERE side = '{side}') AS INTEGER) AS {side}_rest_days,
+    avg(points) FILTER (WHERE side = '{side}' AND same_league) AS {side}_season_ppg"""
+
+
+MATCH_FEATURES = f"""WITH matches AS MATERIALIZED (SELECT * FROM ({MATCH_FACTS}) WHERE home_team_key <> away_team_key),
+sides AS MATERIALIZED ({_FEATURE_SIDES}),
+earlier AS (
+  SELECT s.match_key, s.side, p.points, p.gd, s.match_date - p.match_date AS days, p.other = s.other AS met,
+    p.season = s.season AND p.div_code = s.div_code AS same_league,
+    row_number() OVER (PARTITION BY s.match_key, s.side ORDER BY p.match_date DESC, p.match_key DESC) AS back
+  FROM sides s JOIN sides p ON p.team = s.team AND p.match_date < s.match_date),
+found AS (
+  SELECT match_key, {_of_side('home')}, {_of_side('away')},
+    count(*) FILTER (WHERE side = 'home' AND met) AS h2h_matches,
+    CAST(coalesce(sum(points) FILTER (WHERE side = 'home' AND met), 0) AS BIGINT) AS h2h_points
+  FROM earlier GROUP BY match_key)
+SELECT match_key, match_date, full_time_result, home_points_last_5, away_points_last_5, home_goal_difference_last_5,
+    away_goal_difference_last_5, home_rest_days, away_rest_days, home_season_ppg, away_season_ppg,
+    coalesce(h2h_matches, 0) AS h2h_matches, coalesce(h2h_points, 0) AS h2h_points
+  FROM matches LEFT JOIN found USING (match_key)"""
+
+_LOADS = f"""SELECT * FROM (
+  SELECT *, md5(strftime(match_date, '%Y-%m-%d') || '-' || home_team || '-' || away_team) AS match_key,
+    row_number() OVER (PARTITION BY match_date, home_team, away_team, _loaded_at ORDER BY {_TIEBREAK}) AS rn
+  FROM ({_typed_sql("(SELECT * FROM landed_matches UNION ALL SELECT * FROM late_loads)")}) WHERE match_date IS NOT NULL) WHERE rn = 1"""
+_VERSIONED = ", ".join(c for c in _FACT_COLUMNS if c not in ("match_key", "_loaded_at"))
+_BY_LOAD = "OVER (PARTITION BY match_key ORDER BY _loaded_at)"
+MATCH_VERSIONS = f"""WITH loads AS (
+  SELECT *, row({_VERSIONED}) AS current_values, lag(row({_VERSIONED})) {_BY_LOAD} AS earlier_values, row_number() {_BY_LOAD} AS place
+  FROM ({_facts_sql(_LOADS)}))
+SELECT match_key, {_VERSIONED}, CAST(row_number() {_BY_LOAD} AS INTEGER) AS version, _loaded_at AS valid_from,
+    lead(_loaded_at) {_BY_LOAD} AS valid_to
+  FROM loads WHERE place = 1 OR current_values IS DISTINCT FROM earlier_values"""
+
+_SEASON_CODE = "regexp_full_match(season, '[0-9]{4}') AND CAST(right(season, 2) AS INTEGER) = (CAST(left(season, 2) AS INTEGER) + 1) % 100"
+_MATCH_DAY = _date_sql("date_raw")
+_DIGITS = "'[+-]?[0-9]+'"
+PASSING_ROWS = f"""SELECT * FROM landed_matches WHERE {_SEASON_CODE}
+    AND {_MATCH_DAY} BETWEEN make_date(2000 + CAST(left(season, 2) AS INTEGER), 7, 1) AND make_date(2001 + CAST(left(season, 2) AS INTEGER), 6, 30)
+    AND regexp_full_match(trim(ft_home_goals), {_DIGITS}) AND regexp_full_match(trim(ft_away_goals), {_DIGITS})
+    AND TRY_CAST(trim(ft_home_goals) AS INTEGER) BETWEEN 0 AND 15 AND ft_result IN ('H', 'D', 'A')
+    AND trim(home_team) <> trim(away_team)
+    AND coalesce({_lenient_double_sql('odds_home')} BETWEEN 1 AND 100, TRUE)"""
+QUARANTINE_BUILD = _facts_sql(_staged_sql(f"({PASSING_ROWS})"))

@@ -31,7 +31,7 @@ from touchline.operators import upsert as upsert_ops
 from touchline.operators.checks import run_checks
 from touchline.operators.dedupe import keep_latest as keep_latest_rows
 from touchline.operators.slices import replace_slices as replace_slice_rows
-from touchline.plans import build, ingest, marts, quality
+from touchline.plans import build, forecast, history, ingest, marts, profiles as match_profiles, quality, quarantine, ratings, seasons
 from touchline.plans import incremental as incremental_plan
 from touchline.plans.incremental import LateRun, full_refresh_into, late_run, merge_into
 from touchline.plans.staging import MATCH_IDENTITY, typed_rows
@@ -51,6 +51,7 @@ RUN_TIME = dt.datetime(2027, 1, 10, 6, 0, 0, tzinfo=UTC)
 PREVIOUS_BUILD_TIME = dt.datetime(2027, 1, 9, 6, 0, 0, tzinfo=UTC)
 AS_OF = RUN_TIME
 CURRENT_SEASON = "2627"
+CURRENT_SEASON_START = dt.date(2026, 7, 1)
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,6 +243,73 @@ def home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.publish_table(table, "home_advantage", f"{work}/home_advantage")
 
 
+# ---------------------------------------------------------------- seasons, teams and forecasts
+
+
+def standings_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full table of every league-season after each of its match days."""
+    return seasons.standings_by_date(_results(spark, data_dir).team_rows)
+
+
+def missing_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixtures of completed league-seasons that are absent or present more than once."""
+    return seasons.missing_fixtures(_results(spark, data_dir).facts, CURRENT_SEASON)
+
+
+def team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest unbeaten and winless runs of each team in each season."""
+    return seasons.team_streaks(_results(spark, data_dir).team_rows)
+
+
+def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's strength in its league-season, from goal margins."""
+    return ratings.team_ratings(_results(spark, data_dir).facts)
+
+
+def match_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both teams' form, rest, season record and past meetings beside each match, written as the feature table."""
+    work = new_work_folder(spark, "match_features")
+    return tables.write_table(forecast.match_features(_results(spark, data_dir).facts), f"{work}/match_features")
+
+
+def match_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chances of a home win, draw and away win for each match of the current season, learned from past ones."""
+    work = new_work_folder(spark, "match_forecast")
+    facts = tables.write_table(_results(spark, data_dir, *forecast.ODDS).facts, f"{work}/fct_match")
+    features = tables.write_table(forecast.match_features(facts), f"{work}/match_features")
+    return forecast.match_forecast(facts, features, CURRENT_SEASON, CURRENT_SEASON_START)
+
+
+def referee_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards, fouls and home win rate of each referee in each league-season."""
+    return match_profiles.referee_profile(full_build(_landed(spark, data_dir)).facts)
+
+
+def odds_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probabilities implied by odds against how often each outcome occurred, per league."""
+    return match_profiles.odds_calibration(_results(spark, data_dir, *forecast.ODDS).facts)
+
+
+def match_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each match over all loads, written as the history table."""
+    work = new_work_folder(spark, "match_versions")
+    loads = _landed(spark, data_dir).unionByName(_late(spark, data_dir))
+    return tables.write_clustered(history.match_versions(loads), f"{work}/match_history", ["match_date", "div_code"])
+
+
+def quarantine_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table built from the rows that break no rule, with everything downstream; bad rows are set aside."""
+    work = new_work_folder(spark, "quarantine_build")
+    good, bad = quarantine.route_rows(_landed(spark, data_dir), f"{work}/judged_rows")
+    tables.publish_table(bad, "quarantined_matches", f"{work}/quarantined_matches")
+    facts = tables.write_clustered(full_build(good).facts, f"{work}/fct_match", ["match_date", "div_code"])
+    tables.append_build_log(facts, f"{work}/pipeline_log", "dev", "fct_match", "quarantine-build", RUN_TIME)
+    team_rows = tables.write_clustered(marts.team_matches(facts), f"{work}/fct_team_match", ["match_date", "team_key"])
+    tables.write_table(marts.team_form(team_rows), f"{work}/fct_team_form")
+    tables.write_table(marts.league_table(team_rows), f"{work}/league_table")
+    return facts
+
+
 # ---------------------------------------------------------------- data quality
 
 

@@ -87,6 +87,39 @@ def running_totals(
     return out
 
 
+def counts_so_far(df: DataFrame, by: list[str], day: str, tiebreak: list[Column | str], flags: dict[str, Column]) -> DataFrame:
+    """Add, per row, how many rows of its ``by`` group up to and including it meet each condition of ``flags``.
+
+    Rows are ordered by ``day`` and then ``tiebreak``. As in ``trailing_sums`` each (group, day) is counted by itself,
+    and only one row per day carries the counts of earlier days forward.
+    """
+    ones = {name: flag.cast("int") for name, flag in flags.items()}
+    days = df.groupBy(*by, day).agg(*[F.sum(one).alias(f"_{name}") for name, one in ones.items()])
+    earlier = Window.partitionBy(*by).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*by, day, *[F.coalesce(F.sum(f"_{name}").over(earlier), F.lit(0)).alias(f"_{name}") for name in flags])
+    so_far = Window.partitionBy(*by, day).orderBy(*tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = df.select("*", *[F.sum(one).over(so_far).alias(f"_own_{name}") for name, one in ones.items()])
+    return rows.join(days, [*by, day]).select(*df.columns, *[(F.col(f"_own_{name}") + F.col(f"_{name}")).alias(name) for name in flags])
+
+
+def sums_before_day(df: DataFrame, by: list[str], day: str, last: Column | str, sums: list[str], n: int) -> DataFrame:
+    """Per group and day: sums over the group's ``n`` latest rows of strictly earlier days, and the day before.
+
+    Adds ``previous_day`` and the columns of ``sums`` (BIGINT, NULL where there is no earlier row). Rows of one day are
+    ordered by ``last``. No task ever holds a whole group, only its last rows of each day.
+    """
+    order = F.col(last) if isinstance(last, str) else last
+    latest = Window.partitionBy(*by, day).orderBy(order.desc())
+    values = F.struct(*[F.col(c).cast("bigint").alias(c) for c in sums])
+    tails = df.select(*by, day, values.alias("_row"), F.row_number().over(latest).alias("_back")).where(F.col("_back") <= n)
+    tails = tails.groupBy(*by, day).agg(F.sort_array(F.collect_list(F.struct("_back", "_row"))).alias("_rows"))
+    days = Window.partitionBy(*by).orderBy(F.col(day).desc()).rowsBetween(1, n)
+    earlier = tails.select(
+        *by, day, F.slice(F.flatten(F.collect_list("_rows._row").over(days)), 1, n).alias("_rows"), F.max(day).over(days).alias("previous_day")
+    )
+    return earlier.select(*by, day, "previous_day", *[_nullable_sum(F.col("_rows"), c).alias(c) for c in sums])
+
+
 def rank_within(df: DataFrame, by: list[str], order: list[Column], rank_as: str) -> DataFrame:
     """Add a rank within ``by``: 1 + rows strictly ahead in ``order``; ties share a rank and leave a gap."""
     return df.withColumn(rank_as, F.rank().over(Window.partitionBy(*by).orderBy(*order)))
