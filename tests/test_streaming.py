@@ -4,6 +4,9 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from touchline.plans import ingest, marts
 from touchline.plans.staging import stage_matches
 from touchline.schemas import FACT_COLUMNS
@@ -79,3 +82,35 @@ def test_an_older_download_does_not_replace_a_newer_one(spark, sf_small):
         batch.write.mode("append").parquet(f"{work}/files")
         file_ingest.start_file_ingest(spark, f"{work}/files", raw, f"{work}/ck", f"{work}/verdicts").awaitTermination()
         assert {r[0] for r in raw.read().select("_loaded_at").distinct().collect()} == {fetched_at}
+
+
+def test_a_file_replaces_a_slice_that_another_run_loaded_later(spark, sf_small):
+    work = tempfile.mkdtemp(prefix="ingest-after-load-")
+    create_database(spark, "stream_after_db", f"{work}/warehouse")
+    raw = RawTable.create(spark, "stream_after_db.raw_matches")
+    files = read_fetched_files(spark, f"{sf_small}/fetched_files.parquet")
+    plan = ingest.plan_load(files)
+    (one,) = plan.loaded().orderBy("file_id").limit(1).collect()
+    newer = files.where(files.file_id == one.file_id)
+    fetched_at = newer.collect()[0].fetched_at
+    raw.replace_slices(ingest.plan_load(newer).stamped_rows(fetched_at + dt.timedelta(hours=1)))
+    newer.write.parquet(f"{work}/files")
+    file_ingest.start_file_ingest(spark, f"{work}/files", raw, f"{work}/ck", f"{work}/verdicts").awaitTermination()
+    assert {r[0] for r in raw.read().select("_loaded_at").distinct().collect()} == {fetched_at}
+
+
+def test_a_batch_repeated_after_a_stop_reports_once(spark, sf_small, monkeypatch):
+    work = tempfile.mkdtemp(prefix="ingest-stop-")
+    create_database(spark, "stream_stop_db", f"{work}/warehouse")
+    raw = RawTable.create(spark, "stream_stop_db.raw_matches")
+    source = f"{sf_small}/fetched_files.parquet"
+
+    def stop(self, batch_id):
+        raise RuntimeError("stopped before the end of the batch")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(file_ingest.AppliedBatches, "record", stop)
+        with pytest.raises(StreamingQueryException):
+            file_ingest.start_file_ingest(spark, source, raw, f"{work}/ck", f"{work}/verdicts").awaitTermination()
+    file_ingest.start_file_ingest(spark, source, raw, f"{work}/ck", f"{work}/verdicts").awaitTermination()
+    assert spark.read.parquet(f"{work}/verdicts").count() == read_fetched_files(spark, source).count()

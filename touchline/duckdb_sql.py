@@ -856,3 +856,17 @@ PASSING_ROWS = f"""SELECT * FROM landed_matches WHERE {_SEASON_CODE}
     AND trim(home_team) <> trim(away_team)
     AND coalesce({_lenient_double_sql('odds_home')} BETWEEN 1 AND 100, TRUE)"""
 QUARANTINE_BUILD = _facts_sql(_staged_sql(f"({PASSING_ROWS})"))
+
+BACKFILL_SEASONS = f"""WITH {_report_ctes(False)},
+wanted AS (SELECT unnest(['1920', '2021', '2122', '2223', '2324', '2425', '2526', '2627', '9999']) AS season),
+verdicts AS (
+  SELECT w.season, coalesce(r.verdict, 'skipped') AS verdict, r.rows_read FROM wanted w, (SELECT DISTINCT div_code FROM landed_matches) l
+  LEFT JOIN report r ON r.season = w.season AND r.div_code = l.div_code WHERE w.season <> '9999'),
+counts AS (
+  SELECT season, count(*) AS requested, count(*) FILTER (WHERE verdict = 'loaded') AS loaded,
+    count(*) FILTER (WHERE verdict = 'skipped') AS skipped, count(*) FILTER (WHERE verdict = 'rejected') AS rejected,
+    CAST(coalesce(sum(rows_read) FILTER (WHERE verdict = 'loaded'), 0) AS BIGINT) AS rows_loaded
+  FROM verdicts GROUP BY season)
+SELECT season, CASE WHEN requested IS NULL THEN 'invalid' WHEN rejected > 0 OR skipped = requested THEN 'failed' ELSE 'ok' END AS status,
+    requested, loaded, skipped, rejected, rows_loaded
+  FROM wanted LEFT JOIN counts USING (season)"""

@@ -9,6 +9,7 @@ checkpoint folder and return the rows read back. A published table keeps its nam
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,12 +46,15 @@ from touchline.sources.partitioned import PartitionedTable
 from touchline.sources.raw_table import RawTable, create_database
 from touchline.streaming import fact_merge, file_ingest
 
+log = logging.getLogger(__name__)
+
 UTC = dt.timezone.utc
 # The moment the scheduled run of these inputs starts, and the previous night's build.
 RUN_TIME = dt.datetime(2027, 1, 10, 6, 0, 0, tzinfo=UTC)
 PREVIOUS_BUILD_TIME = dt.datetime(2027, 1, 9, 6, 0, 0, tzinfo=UTC)
 AS_OF = RUN_TIME
 CURRENT_SEASON = "2627"
+BACKFILL_SEASONS = ["1920", "2021", "2122", "2223", "2324", "2425", "2526", "2627", "9999"]
 CURRENT_SEASON_START = dt.date(2026, 7, 1)
 
 
@@ -564,8 +568,11 @@ def slice_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One verdict per requested slice of the load run, with row and date counts."""
-    return ingest.load_report(ingest.plan_load(_fetched(spark, data_dir)))
+    """One verdict per requested slice of the load run, with row and date counts; a failed run is logged as one."""
+    work = new_work_folder(spark, "load_report")
+    report = tables.write_table(ingest.load_report(ingest.plan_load(_fetched(spark, data_dir))), f"{work}/load_report")
+    ingest.report_outcome(report, RUN_TIME.isoformat())
+    return report
 
 
 def _load_into_raw(spark: SparkSession, data_dir: str, files: DataFrame, label: str, expected: DataFrame | None = None):
@@ -590,6 +597,24 @@ def load_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.read()
 
 
+def backfill_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a list of seasons for every known league, and say how each season went.
+
+    Codes are validated first, so nothing is read for a malformed one. A league without a download counts as skipped.
+    """
+    wanted = spark.createDataFrame([(season,) for season in BACKFILL_SEASONS], "season string")
+    valid = wanted.where(is_season_code("season"))
+    leagues = _landed(spark, data_dir).select("div_code").distinct()
+    # Seasons are few, so each league carries the list of them.
+    expected = leagues.select(F.explode(valid.agg(F.collect_set("season")).scalar()).alias("season"), "div_code")
+    files = _fetched(spark, data_dir).join(expected, ["season", "div_code"], "left_semi")
+    _, work, result = _load_into_raw(spark, data_dir, files, "backfill_seasons", expected)
+    outcomes = tables.write_table(ingest.season_outcomes(result.report, wanted), f"{work}/season_outcomes")
+    for row in outcomes.where("status <> 'ok'").orderBy("season").collect():
+        log.error("backfill of season %s: %s", row["season"], row["status"])
+    return outcomes
+
+
 def write_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded slices as landed: Parquet partitioned by season and league, read back."""
     work = new_work_folder(spark, "write_landing")
