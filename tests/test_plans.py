@@ -1,10 +1,15 @@
 """Physical plans: no Python in the hot path, pruned scans, and no window over a whole team."""
 
+import datetime as dt
+
 from tests.support import spark_rows
 from touchline import jobs
-from touchline.plans import marts
-from touchline.plans.warehouse import full_build
+from touchline.operators.checks import run_checks
+from touchline.plans import environments, marts, quality
+from touchline.plans.warehouse import Models, full_build
 from touchline.sources.inputs import read_raw
+from touchline.sources.partitioned import within_periods
+from touchline.sources.tables import write_table
 
 
 def _plan(df) -> str:
@@ -37,3 +42,35 @@ def test_result_tables_leave_statistics_unread(spark, sf_small):
         table = getattr(pruned, name)()
         assert "odds_home" not in _plan(table) and "home_shots" not in _plan(table), name
         assert spark_rows(table) == spark_rows(getattr(whole, name)()), name
+
+
+def test_row_checks_of_a_table_share_one_scan(spark, sf_small, tmp_path):
+    facts = write_table(full_build(read_raw(spark, f"{sf_small}/landed_matches.parquet")).facts, f"{tmp_path}/facts")
+    report = run_checks(quality.fact_row_checks(models := Models(None, facts=facts)))
+    assert _plan(report).count("FileScan") == 1
+    listed = {f.__name__: f(models).count() for f in (quality.check_goals_range, quality.check_odds_range, quality.check_dates_in_season)}
+    assert {r.check_name: r.failures for r in report.collect()} == listed
+    assert sum(listed.values()) > 0
+
+
+def test_merges_look_for_keys_only_on_the_dates_of_the_changes(spark, sf_small, tmp_path):
+    facts = write_table(full_build(read_raw(spark, f"{sf_small}/landed_matches.parquet")).facts, f"{tmp_path}/facts")
+    day = dt.date(2021, 9, 1)
+    changes = facts.where(facts.match_date.between(day, day + dt.timedelta(20)) | (facts.match_date >= dt.date(2026, 11, 1)))
+    searched = facts.where(within_periods(changes, "match_date"))
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(match_date,2021-09" in _plan(searched)
+    assert changes.count() <= searched.count() < facts.count() / 2
+    assert facts.where(within_periods(facts.limit(0), "match_date")).count() == 0
+
+
+def test_facts_take_the_same_keys_from_the_team_dimension(spark, sf_small):
+    models = full_build(read_raw(spark, f"{sf_small}/landed_matches.parquet"))
+    assert spark_rows(marts.match_facts(models.staged, models.teams)) == spark_rows(models.facts)
+
+
+def test_environments_built_from_the_same_rows_do_not_differ(spark, sf_small, tmp_path):
+    staged = full_build(read_raw(spark, f"{sf_small}/landed_matches.parquet").where("season = '2526'")).staged
+    dev, prod = (environments.publish_environment(name, staged, f"{tmp_path}") for name in ("drift_dev", "drift_prod"))
+    found = environments.environment_diff(dev, prod).collect()
+    assert len(found) == 7
+    assert all(r.dev_rows == r.prod_rows > 0 and r.only_dev == r.only_prod == r.changed == 0 for r in found)

@@ -26,16 +26,18 @@ def test_publish_replaces_rows_and_schema(spark):
     assert sorted(tuple(r) for r in back.collect()) == [("b", 2.5, "x"), ("c", 3.5, "y")]
 
 
-def test_clustered_write_gives_contiguous_file_ranges(spark):
+def test_clustered_write_gives_contiguous_file_ranges(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_RECORDS_PER_FILE", 900)
     folder = tempfile.mkdtemp(prefix="clustered-")
     df = spark.range(0, 5000).selectExpr("id", "cast(id % 97 as string) as tag", "date_add(date'2020-01-01', cast(id % 700 as int)) as d")
-    back = tables.write_clustered(df, f"{folder}/t", ["d", "tag"], files=4)
+    back = tables.write_clustered(df, f"{folder}/t", ["d", "tag"])
     assert sorted(back.collect()) == sorted(df.collect())
     ranges = []
     for path in sorted(glob.glob(f"{folder}/t/*.parquet")):
         stats = pq.ParquetFile(path).metadata.row_group(0).column(2).statistics
         ranges.append((stats.min, stats.max))
     ranges.sort()
+    assert len(ranges) > 5
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
 
 

@@ -870,3 +870,39 @@ counts AS (
 SELECT season, CASE WHEN requested IS NULL THEN 'invalid' WHEN rejected > 0 OR skipped = requested THEN 'failed' ELSE 'ok' END AS status,
     requested, loaded, skipped, rejected, rows_loaded
   FROM wanted LEFT JOIN counts USING (season)"""
+
+
+def _drift_sql(model: str, dev: str, prod: str, keys: list[str]) -> str:
+    same = " AND ".join(f"d.{k} IS NOT DISTINCT FROM p.{k}" for k in keys)
+    dev_only, prod_only = f"p.{keys[0]} IS NULL", f"d.{keys[0]} IS NULL"
+    return f"""SELECT '{model}' AS model, count(*) FILTER (WHERE NOT {prod_only}) AS dev_rows, count(*) FILTER (WHERE NOT {dev_only}) AS prod_rows,
+    count(*) FILTER (WHERE {dev_only}) AS only_dev, count(*) FILTER (WHERE {prod_only}) AS only_prod,
+    count(*) FILTER (WHERE NOT {dev_only} AND NOT {prod_only} AND d IS DISTINCT FROM p) AS changed
+  FROM ({dev}) d FULL JOIN ({prod}) p ON {same}"""
+
+
+def _environment_sql(staged: str, facts: str) -> list[str]:
+    """The models of an environment in order, without load times."""
+    dimensions = [x.replace(STAGED_MATCHES, f"SELECT * FROM {staged}") for x in (SEASON_DIMENSION, TEAM_DIMENSION)]
+    rows = _team_rows_sql(f"SELECT * FROM {facts}")
+    stored = [f"SELECT * EXCLUDE (_loaded_at) FROM {x}" for x in (staged, facts)]
+    return [stored[0], *dimensions, stored[1], rows, _form_sql(rows), _league_table_sql(rows)]
+
+
+_MODEL_KEYS = {
+    "stage_matches": ["match_key"],
+    "season_dimension": ["season_key"],
+    "team_dimension": ["team_key"],
+    "match_facts": ["match_key"],
+    "team_matches": ["team_match_key", "is_home"],
+    "team_form": ["team_match_key", "is_home"],
+    "league_table": ["season", "div_code", "team_key"],
+}
+ENVIRONMENT_DIFF = f"""WITH dev_staged AS MATERIALIZED ({STAGED_MATCHES}), dev_facts AS MATERIALIZED ({_facts_sql("SELECT * FROM dev_staged")}),
+prod_staged AS MATERIALIZED ({_LATE_STAGED}), prod_facts AS MATERIALIZED ({INCREMENTAL_UPSERT})
+""" + "\nUNION ALL\n".join(
+    _drift_sql(model, dev, prod, keys)
+    for (model, keys), dev, prod in zip(
+        _MODEL_KEYS.items(), _environment_sql("dev_staged", "dev_facts"), _environment_sql("prod_staged", "prod_facts")
+    )
+)

@@ -32,7 +32,7 @@ from touchline.operators import upsert as upsert_ops
 from touchline.operators.checks import run_checks
 from touchline.operators.dedupe import keep_latest as keep_latest_rows
 from touchline.operators.slices import replace_slices as replace_slice_rows
-from touchline.plans import build, forecast, history, ingest, marts, profiles as match_profiles, quality, quarantine, ratings, seasons
+from touchline.plans import build, environments, forecast, history, ingest, marts, profiles as match_profiles, quality, quarantine, ratings, seasons
 from touchline.plans import incremental as incremental_plan
 from touchline.plans.incremental import LateRun, full_refresh_into, late_run, merge_into
 from touchline.plans.staging import MATCH_IDENTITY, typed_rows
@@ -160,8 +160,11 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per team name with its key and first and last match dates."""
-    return marts.team_dimension(stage(_landed(spark, data_dir), ["match_date", "home_team", "away_team"]))
+    """One row per team name with its key and first and last match dates.
+
+    Other loads of a match have the same date and teams, so the latest need not be picked first.
+    """
+    return marts.team_dimension(typed_rows(_landed(spark, data_dir)).where(F.col("match_date").isNotNull()))
 
 
 def season_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,7 +399,7 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest match date per league in the current season after the late slices replaced theirs."""
     raw = replace_slice_rows(_landed(spark, data_dir), _late(spark, data_dir))
-    return quality.event_freshness(stage(raw), CURRENT_SEASON, AS_OF.date())
+    return quality.event_freshness(stage(raw, ["season", "div_code", "match_date"]), CURRENT_SEASON, AS_OF.date())
 
 
 def slice_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -469,8 +472,13 @@ def purge_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _late_run(spark: SparkSession, data_dir: str) -> LateRun:
-    return late_run(_landed(spark, data_dir), _late(spark, data_dir), lookback_days=3)
+def _late_run(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> LateRun:
+    return late_run(_landed(spark, data_dir), _late(spark, data_dir), lookback_days=3, columns=columns)
+
+
+def _late_results(spark: SparkSession, data_dir: str) -> LateRun:
+    """``_late_run`` of the results alone: match statistics and odds stay unread."""
+    return _late_run(spark, data_dir, [*marts.RESULT_COLUMNS, "_loaded_at"])
 
 
 def since_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -498,7 +506,7 @@ def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source, updated and inserted row counts of the late run's merge."""
-    return _late_run(spark, data_dir).counts()
+    return _late_results(spark, data_dir).counts()
 
 
 def full_refresh_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -516,19 +524,19 @@ def incremental_vs_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged fact rows whose match no longer exists in staging."""
-    run = _late_run(spark, data_dir)
+    run = _late_results(spark, data_dir)
     return incremental_plan.orphan_facts(run.merged(), run.staged())
 
 
 def standings_change_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standings values that moved when the late run was merged."""
-    run = _late_run(spark, data_dir)
+    run = _late_results(spark, data_dir)
     return incremental_plan.standings_change(run.previous, run.merged())
 
 
 def check_fact_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row when the merged fact table's count differs from the staged match count."""
-    run = _late_run(spark, data_dir)
+    run = _late_results(spark, data_dir)
     return incremental_plan.fact_count_check(run.merged(), run.staged())
 
 
@@ -689,6 +697,16 @@ def _incremental_build(spark: SparkSession, new_raw: DataFrame, previous_raw: Da
     return build.run_models(spark, models, f"{work}/models", gate_open=open_)
 
 
+def environment_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far a development copy built before the late slices landed has drifted from production."""
+    db, work = _run_database(spark, "environments")
+    facts, _ = _merged_table(spark, data_dir, "environment_facts")
+    dev = environments.publish_environment(f"{db}_dev", stage(_landed(spark, data_dir)), work)
+    raw = replace_slice_rows(_landed(spark, data_dir), _late(spark, data_dir))
+    prod = environments.publish_environment(f"{db}_prod", stage(raw), work, facts.read())
+    return tables.write_table(environments.environment_diff(dev, prod), f"{work}/environment_diff")
+
+
 def incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly build after late slices landed: merged facts, everything downstream rebuilt, checked."""
     work = new_work_folder(spark, "incremental_build")

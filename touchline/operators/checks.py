@@ -8,20 +8,34 @@ small. ``run_checks`` turns any set of them into a one-row-per-check report.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import season_start_year
 
 
+@dataclass
+class RowCheck:
+    """A check of each row by itself: ``failures`` is how many violations a row has, as a number or a condition.
+
+    ``run_checks`` counts all row checks of one table in one pass over it.
+    """
+
+    table: DataFrame
+    failures: Column
+
+
+def null_columns(columns: list[str]) -> Column:
+    """Those of ``columns`` in which the row is NULL."""
+    return F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))
+
+
 def not_null(df: DataFrame, columns: list[str], key: str) -> DataFrame:
     """One row per (column_name, key) where the row is NULL in that column; a single pass over ``df``."""
-    flagged = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])
-    return df.select(
-        F.explode(F.filter(flagged, lambda x: x.isNotNull())).alias("column_name"), F.col(key)
-    )
+    return df.select(F.explode(null_columns(columns)).alias("column_name"), F.col(key))
 
 
 def unique(df: DataFrame, column: str) -> DataFrame:
@@ -56,10 +70,14 @@ def columns_equal(df: DataFrame, a: str, b: str) -> DataFrame:
     return df.where(F.col(a) == F.col(b))
 
 
+def is_outside(column: str, low, high) -> Column:
+    """Whether ``column`` lies outside ``low``..``high``, bounds inclusive; NULL if it is NULL."""
+    return (F.col(column) < F.lit(low)) | (F.col(column) > F.lit(high))
+
+
 def values_outside(df: DataFrame, column: str, low, high) -> DataFrame:
     """Rows whose non-NULL ``column`` lies outside ``low``..``high``, bounds inclusive."""
-    c = F.col(column)
-    return df.where(c.isNotNull() & ((c < F.lit(low)) | (c > F.lit(high))))
+    return df.where(is_outside(column, low, high))
 
 
 def small_groups(df: DataFrame, by: list[str], min_rows: int, count_as: str = "rows") -> DataFrame:
@@ -86,16 +104,20 @@ def unbalanced_sums(df: DataFrame, by: list[str], pairs: list[tuple[str, str]])
     return sums.where(broken)
 
 
-def dates_outside_season(df: DataFrame, date_col: str = "match_date", season_col: str = "season") -> DataFrame:
-    """Rows dated before 1 July of 20YY or after 30 June of the next year, YY the season's first digits.
+def is_outside_season(date_col: str = "match_date", season_col: str = "season") -> Column:
+    """Whether a date lies before 1 July of 20YY or after 30 June of the next year, YY the season's first digits.
 
     Invalid season codes give no window; their rows are compared with the window the first two digits name.
     """
     start_year = season_start_year(season_col)
     start = F.make_date(start_year, F.lit(7), F.lit(1))
     end = F.make_date(start_year + 1, F.lit(6), F.lit(30))
-    d = F.col(date_col)
-    return df.where((d < start) | (d > end))
+    return (F.col(date_col) < start) | (F.col(date_col) > end)
+
+
+def dates_outside_season(df: DataFrame, date_col: str = "match_date", season_col: str = "season") -> DataFrame:
+    """Rows for which ``is_outside_season`` holds."""
+    return df.where(is_outside_season(date_col, season_col))
 
 
 def reconcile(
@@ -149,13 +171,26 @@ def freshness(
     )
 
 
-def run_checks(checks: dict[str, DataFrame]) -> DataFrame:
-    """One row per check: ``check_name``, ``failures`` (rows returned) and 'pass' or 'fail'."""
-    counts = [
-        df.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("check_name"), "failures")
-        for name, df in checks.items()
-    ]
-    report = reduce(DataFrame.unionByName, counts)
+def _count_rows(checks: dict[str, RowCheck]) -> DataFrame:
+    """One row per check of one table, counted together."""
+    table = next(iter(checks.values())).table
+    counts = table.agg(*[F.coalesce(F.sum(c.failures.cast("bigint")), F.lit(0)).alias(name) for name, c in checks.items()])
+    return counts.select(F.inline(F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(name).alias("failures")) for name in checks])))
+
+
+def run_checks(checks: dict[str, DataFrame | RowCheck]) -> DataFrame:
+    """One row per check: ``check_name``, ``failures`` and 'pass' or 'fail'.
+
+    A check is a DataFrame of its violations or a RowCheck. All row checks of the same DataFrame share one pass.
+    """
+    tables: dict[int, dict[str, RowCheck]] = {}
+    counts = []
+    for name, check in checks.items():
+        if isinstance(check, RowCheck):
+            tables.setdefault(id(check.table), {})[name] = check
+        else:
+            counts.append(check.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("check_name"), "failures"))
+    report = reduce(DataFrame.unionByName, counts + [_count_rows(of_table) for of_table in tables.values()])
     return report.select(
         "check_name",
         F.col("failures").cast("bigint"),

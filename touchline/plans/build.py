@@ -122,8 +122,7 @@ def warehouse_models(
     def staging_checks(t):
         s = t["stage_matches"]
         return {
-            "check_not_null": quality.check_not_null(m(t)),
-            "check_same_team": quality.check_same_team(m(t)),
+            **quality.staging_row_checks(m(t)),
             "accepted_div_code": check_ops.accepted_values(s, "div_code", leagues),
             "accepted_full_time_result": check_ops.accepted_values(s, "full_time_result", quality.RESULT_CODES),
             "unique_match_key": check_ops.unique(s, "match_key"),
@@ -132,10 +131,8 @@ def warehouse_models(
     def fact_checks(t):
         found = {
             "check_relationships": quality.check_relationships(m(t)),
-            "check_goals_range": quality.check_goals_range(m(t)),
-            "check_odds_range": quality.check_odds_range(m(t)),
+            **quality.fact_row_checks(m(t)),
             "check_season_size": quality.check_season_size(m(t), min_rows, current_season),
-            "check_dates_in_season": quality.check_dates_in_season(m(t)),
         }
         if extra_fact_checks:
             found.update(extra_fact_checks(t))

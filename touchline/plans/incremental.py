@@ -29,7 +29,11 @@ FACT_PARTITIONS = ["season", "div_code"]
 
 
 def recent_facts(
-    raw: DataFrame, previous: DataFrame | None, lookback_days: int = 3, cutoff: dt.datetime | None = None
+    raw: DataFrame,
+    previous: DataFrame | None,
+    lookback_days: int = 3,
+    cutoff: dt.datetime | None = None,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Facts of raw rows loaded after the previous table's latest load minus the lookback.
 
@@ -38,7 +42,7 @@ def recent_facts(
     Team keys are hashes of the names, so they need no other rows.
     """
     recent = since_watermark(raw, previous, "_loaded_at", lookback_days, cutoff)
-    return marts.match_facts(stage_matches(recent))
+    return marts.match_facts(stage_matches(recent, columns))
 
 
 @dataclass
@@ -48,6 +52,7 @@ class LateRun:
     previous: DataFrame
     raw: DataFrame
     changes: DataFrame
+    columns: list[str] | None = None
 
     def merged(self, check_duplicates: bool = True) -> DataFrame:
         return upsert(self.previous, self.changes, FACT_KEYS, check_duplicates=check_duplicates)
@@ -56,17 +61,20 @@ class LateRun:
         return upsert_counts(self.previous, self.changes, FACT_KEYS)
 
     def staged(self) -> DataFrame:
-        return stage_matches(self.raw)
+        return stage_matches(self.raw, self.columns)
 
     def full_refresh(self) -> DataFrame:
         return marts.match_facts(self.staged())
 
 
-def late_run(landed: DataFrame, late: DataFrame, lookback_days: int = 3) -> LateRun:
-    """Previous facts from ``landed``; the raw table after ``late`` replaced its slices; recent changes."""
-    previous = full_build(landed).facts
+def late_run(landed: DataFrame, late: DataFrame, lookback_days: int = 3, columns: list[str] | None = None) -> LateRun:
+    """Previous facts from ``landed``; the raw table after ``late`` replaced its slices; recent changes.
+
+    With ``columns``, only those staged columns are read; they must include RESULT_COLUMNS and ``_loaded_at``.
+    """
+    previous = full_build(landed, columns).facts
     raw = replace_slices(landed, late)
-    return LateRun(previous=previous, raw=raw, changes=recent_facts(raw, previous, lookback_days))
+    return LateRun(previous=previous, raw=raw, changes=recent_facts(raw, previous, lookback_days, columns=columns), columns=columns)
 
 
 def incremental_vs_full_refresh(merged: DataFrame, refreshed: DataFrame) -> DataFrame:
@@ -146,7 +154,7 @@ def merge_into(
     so the previous partitions stay readable until then. Re-applying the merge gives the same table.
     """
     cutoff = _cutoff(table, ledger, invocation_id)
-    table.merge(recent_facts(raw, None, lookback_days, cutoff), FACT_KEYS, staging)
+    table.merge(recent_facts(raw, None, lookback_days, cutoff), FACT_KEYS, staging, key_date="match_date")
     if log_path:
         append_build_log(
             table.read(), log_path, target, "fct_match", invocation_id, logged_at or dt.datetime.now(dt.timezone.utc)

@@ -2,7 +2,8 @@
 
 Team keys are the MD5 of the team name, a pure function of the name, so facts compute them in place of
 joining the team dimension twice: every staged name has a dimension row by construction, and the join
-would only add two exchanges or broadcasts whose size grows with the number of teams.
+would only add two exchanges or broadcasts whose size grows with the number of teams. A dimension from another
+source, with keys of its own, can be given instead.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from touchline.functions import (
     season_label,
     season_start_year,
 )
+from touchline.operators.joins import lookup_keys
 from touchline.operators.unpivot import unpivot_sides
 from touchline.operators.windows import rank_within, running_totals, trailing_sums
 from touchline.schemas import FACT_COLUMNS, TEAM_MATCH_COLUMNS
@@ -52,15 +54,18 @@ def season_dimension(staged: DataFrame) -> DataFrame:
     )
 
 
-def match_facts(staged: DataFrame) -> DataFrame:
-    """Staged matches with hashed team keys and points awarded from the result code alone.
+def match_facts(staged: DataFrame, teams: DataFrame | None = None) -> DataFrame:
+    """Staged matches with team keys and points awarded from the result code alone.
 
-    ``staged`` needs RESULT_COLUMNS. Facts lack the other columns that it lacks.
+    ``staged`` needs RESULT_COLUMNS. Facts lack the other columns that it lacks. Keys are hashed from the names, or
+    looked up in ``teams`` (team_name, team_key) if given; matches of teams that it lacks then drop out.
     """
-    facts = staged.select(
+    if teams is None:
+        keyed = staged.withColumns({f"{side}_team_key": hashed_key(f"{side}_team") for side in ("home", "away")})
+    else:
+        keyed = lookup_keys(staged, teams, "team_name", "team_key", {f"{side}_team": f"{side}_team_key" for side in ("home", "away")})
+    facts = keyed.select(
         "*",
-        hashed_key("home_team").alias("home_team_key"),
-        hashed_key("away_team").alias("away_team_key"),
         match_points("full_time_result", "home").alias("home_points"),
         match_points("full_time_result", "away").alias("away_points"),
     )

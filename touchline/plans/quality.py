@@ -25,6 +25,8 @@ REQUIRED_STAGED_COLUMNS = [
 ]
 RESULT_CODES = ["H", "D", "A"]
 RESULT_LABELS = ["W", "D", "L"]
+GOALS_RANGE = (0, 15)
+ODDS_RANGE = (1.0, 100.0)
 
 
 def check_not_null(m: Models) -> DataFrame:
@@ -83,12 +85,12 @@ def check_same_team(m: Models) -> DataFrame:
     return checks.columns_equal(m.staged, "home_team", "away_team").select("match_key", "home_team", "away_team")
 
 
-def check_goals_range(m: Models, low: int = 0, high: int = 15) -> DataFrame:
+def check_goals_range(m: Models, low: int = GOALS_RANGE[0], high: int = GOALS_RANGE[1]) -> DataFrame:
     """Facts whose home goals lie outside 0..15."""
     return checks.values_outside(m.facts, "home_goals", low, high).select("match_key", "home_goals")
 
 
-def check_odds_range(m: Models, low: float = 1.0, high: float = 100.0) -> DataFrame:
+def check_odds_range(m: Models, low: float = ODDS_RANGE[0], high: float = ODDS_RANGE[1]) -> DataFrame:
     """Facts whose home odds, where present, lie outside 1.0..100."""
     return checks.values_outside(m.facts, "odds_home", low, high).select("match_key", "odds_home")
 
@@ -164,6 +166,23 @@ def event_freshness(
     )
 
 
+def staging_row_checks(m: Models) -> dict[str, checks.RowCheck]:
+    """Checks that look at one staged match at a time, to be counted in one pass."""
+    return {
+        "check_not_null": checks.RowCheck(m.staged, F.size(checks.null_columns(REQUIRED_STAGED_COLUMNS))),
+        "check_same_team": checks.RowCheck(m.staged, F.col("home_team") == F.col("away_team")),
+    }
+
+
+def fact_row_checks(m: Models) -> dict[str, checks.RowCheck]:
+    """Checks that look at one fact at a time, with the limits of the checks that list the rows."""
+    return {
+        "check_goals_range": checks.RowCheck(m.facts, checks.is_outside("home_goals", *GOALS_RANGE)),
+        "check_odds_range": checks.RowCheck(m.facts, checks.is_outside("odds_home", *ODDS_RANGE)),
+        "check_dates_in_season": checks.RowCheck(m.facts, checks.is_outside_season()),
+    }
+
+
 def suite(
     m: Models,
     standings: DataFrame,
@@ -171,20 +190,17 @@ def suite(
     leagues: list[str] = DEFAULT_LEAGUES,
     min_rows: int = 1500,
     current_season: str = "2627",
-) -> dict[str, DataFrame]:
-    """Every check of the warehouse, by name, as violation DataFrames."""
+) -> dict[str, DataFrame | checks.RowCheck]:
+    """Every check of the warehouse, by name, for ``run_checks``."""
     return {
-        "check_not_null": check_not_null(m),
+        **staging_row_checks(m),
+        **fact_row_checks(m),
         "check_unique": check_unique(m),
         "check_accepted_values": check_accepted_values(m, leagues),
         "check_relationships": check_relationships(m),
-        "check_same_team": check_same_team(m),
-        "check_goals_range": check_goals_range(m),
-        "check_odds_range": check_odds_range(m),
         "check_season_size": check_season_size(m, min_rows, current_season),
         "check_team_rows_double": check_team_rows_double(m),
         "check_league_balance": check_league_balance(standings),
-        "check_dates_in_season": check_dates_in_season(m),
         "reconcile_standings": reconcile_standings(standings, m.teams, published),
     }
 

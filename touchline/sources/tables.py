@@ -28,16 +28,19 @@ def publish_table(df: DataFrame, name: str, path: str | None = None) -> DataFram
     return df.sparkSession.table(name)
 
 
-def write_clustered(df: DataFrame, path: str, by: list[str], files: int | None = None) -> DataFrame:
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
+def write_clustered(df: DataFrame, path: str, by: list[str]) -> DataFrame:
     """Rewrite ``df`` range-partitioned and sorted on ``by`` so each file covers a contiguous range.
 
-    Parquet min/max statistics then let range reads on the leading column skip whole files. Returns the
-    rows read back from ``path``.
+    Parquet min/max statistics then let range reads on the leading column skip whole files. Adaptive execution joins
+    small ranges and no file exceeds MAX_RECORDS_PER_FILE, so file sizes suit small and large tables. Returns the rows
+    read back from ``path``.
     """
-    spark = df.sparkSession
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, *by).sortWithinPartitions(*by).write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    clustered = df.repartitionByRange(*by).sortWithinPartitions(*by)
+    clustered.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
