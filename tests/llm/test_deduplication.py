@@ -122,17 +122,25 @@ def test_stretches_cover_every_string_once(monkeypatch, block):
     monkeypatch.setattr(substring_dedup, "BLOCK_STARTS", block)
     texts = [words(k, n).encode() for k, n in enumerate((3, 80, 0, 1500, 12, 13, 14, 90, 90))]
     texts[-1] = texts[-2]
+    texts += [b"-" * 900, b"ab" * 500, b"one line\n" * 90]
     strings, found = defaultdict(set), Counter()
     for first, _, data, offsets in text_batches(texts):
         for part in substring_dedup.stretches(data, offsets, 64):
-            for text, start, n, anchor, _ in part.itertuples(index=False):
-                for k in range(start, start + n):
+            for text, start, n, repeats, anchor, _ in part.itertuples(index=False):
+                for k in range(start, start + n * repeats):
                     found[first + text, k] += 1
                     strings[texts[first + text][k : k + 64]].add(anchor)
     assert found == Counter((k, at) for k, text in enumerate(texts) for at in range(len(text) - 63))
     assert all(len(anchors) == 1 for anchors in strings.values())
 
 
+def test_a_text_that_repeats_itself_takes_few_rows():
+    texts = [b"-" * 3_000_000, b"=-" * 500_000]
+    found = [part for _, _, data, offsets in text_batches(texts) for part in substring_dedup.stretches(data, offsets, 400)]
+    assert sum(map(len, found)) < 200
+    assert sum((part["n_starts"] * part["repeats"]).sum() for part in found) == sum(len(x) - 399 for x in texts)
+
+
 def brute_strings(rows, length):
     texts = [(text or "").encode() for _, text in rows]
     seen = Counter(t[k : k + length] for t in texts for k in range(len(t) - length + 1))
@@ -156,6 +164,8 @@ def test_repeated_strings_match_brute_force(spark, monkeypatch, shard_bytes):
         own = [words(200 + k, 8 + k % 9), words(300 + k, k % 7)]
         cut = passages[k % 4][k % 11 : 170 - k % 13]
         rows.append((100 + k, own[0] + cut + own[1] + (cut[:90] if k % 5 == 0 else "")))
+    rows += [(206, words(9, 12) + "-" * 700 + words(10, 12)), (207, "-" * 90), (208, "abc" * 300 + words(11, 9)), (209, "line\n" * 99 + "lin")]
+    rows += [(210, words(12, 5) + "+" * 65), (211, "*" * 64), (212, "-=" * 40 + "-" * 80)]
     rows += [(200, "ab" * 100), (201, "x" * 150), (202, "x" * 60), (203, passages[0]), (204, passages[0]), (205, rows[20][1])]
     got = drop_repeated_strings(table(spark, rows), length=64)
     assert rows_of(got, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == brute_strings(rows, 64)

@@ -82,9 +82,14 @@ def identify_language(rows: DataFrame, labelled: DataFrame, strength: float = 10
     columns pass through. ``labelled`` (text, lang) teaches the letter models; without it, lang_found is null. A row's own text is
     taken out of the host's and suffix's counts that it is judged by. Ties go to the language first in order.
     """
+    # Further columns have names of their own until the end, whatever they are called.
+    evidence_columns = ("text", "page", "host", "suffix", "declared")
+    names_kept = {x: f"kept_{x}" for x in rows.columns if x not in evidence_columns}
+    order = [x for x in rows.columns if x not in ("text", "page")]
     languages, likelihood = fit_letters(labelled)
     if not languages:
         return rows.drop("text", "page").selectExpr("*", "string(null) lang_found", "double(null) probability", "string(null) text_lang")
+    rows = rows.select(*[F.col(x).alias(names_kept.get(x, x)) for x in rows.columns])
     carried = [x for x in rows.columns if x not in ("text", "page")]
     schema = rows.select(*carried).schema.add("evidence", ArrayType(DoubleType()))
 
@@ -131,7 +136,7 @@ def identify_language(rows: DataFrame, labelled: DataFrame, strength: float = 10
     )
     names = F.array(*map(F.lit, languages))
     return fused.select(
-        *carried,
+        *[F.col(names_kept.get(x, x)).alias(x) for x in order],
         F.element_at(names, F.expr(f"int({best})")).alias("lang_found"),
         F.expr("1 / aggregate(odds, 0D, (t, x) -> t + exp(x - array_max(odds)))").alias("probability"),
         F.element_at(names, F.expr("int(array_position(evidence, array_max(evidence)))")).alias("text_lang"),

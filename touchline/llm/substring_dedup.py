@@ -2,7 +2,8 @@
 
 Strings of a fixed length are dealt into shards by their own content: each belongs to its anchor, the third of
 its bytes, anywhere within it, that has the smallest hash. Equal strings have equal anchors, so they meet in one shard.
-Neighbouring strings mostly share their anchor and travel together, as one stretch of text.
+Neighbouring strings mostly share their anchor and travel together, as one stretch of text. Where a text goes on
+repeating itself, equal stretches follow each other, and they travel as one row too.
 
 Stretches that are equal as a whole are counted, not compared. Where an anchor has different stretches, a suffix
 array of the shard finds the strings that they share. A frequent anchor is dealt over several shards; each
@@ -25,14 +26,15 @@ from touchline.llm.text_arrays import encoded, mix, range_hashes, text_batches,
 
 SHARD_BYTES = 2 << 20
 BLOCK_STARTS = 1 << 17  # handled at a time: their arrays stay in a processor's cache
-STRETCHES = "doc_id long, text_hash long, start long, n_starts long, anchor long, stretch long"
+STRETCHES = "doc_id long, text_hash long, start long, n_starts long, repeats long, anchor long, stretch long"
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[pd.DataFrame]:
-    """Neighbouring strings of ``length`` bytes with the same anchor: text, start, n_starts, anchor, stretch.
+    """Neighbouring strings of ``length`` bytes with the same anchor: text, start, n_starts, repeats, anchor, stretch.
 
     ``data`` holds the texts that begin at ``offsets``, each with one byte after it. ``stretch`` is a hash of all
-    bytes that the strings cover, and of the anchor's place among them.
+    bytes that the strings cover, and of the anchor's place among them. The stretch follows itself ``repeats`` times,
+    the first included, each ``n_starts`` after the one before.
     """
     anchor_bytes = length // 3
     span = length - anchor_bytes + 1  # places of the anchor in one string
@@ -59,13 +61,18 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[pd
         place = (anchors[starts] - starts).astype(np.uint64)
         covered = range_hashes(part, starts, starts + counts - 1 + length, seed=1)
         text = np.searchsorted(offsets, starts + block, side="right") - 1
+        anchor, stretch = hashes[anchors[starts]], mix(covered + place)
+        again = (starts[1:] == (starts + counts)[:-1]) & (np.diff(text) == 0) & (np.diff(counts) == 0)
+        again &= (anchor[1:] == anchor[:-1]) & (stretch[1:] == stretch[:-1])
+        first = np.flatnonzero(np.append(True, ~again)[: len(starts)])
         yield pd.DataFrame(
             {
-                "text": text,
-                "start": starts + block - offsets[text],
-                "n_starts": counts,
-                "anchor": hashes[anchors[starts]].view(np.int64),
-                "stretch": mix(covered + place).view(np.int64),
+                "text": text[first],
+                "start": (starts + block - offsets[text])[first],
+                "n_starts": counts[first],
+                "repeats": np.diff(np.append(first, len(starts))),
+                "anchor": anchor[first].view(np.int64),
+                "stretch": stretch[first].view(np.int64),
             }
         )
 
@@ -109,18 +116,20 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
 
     long_texts = texts.filter(F.octet_length("text") >= length)
     runs = stored(map_batches(long_texts.select("doc_id", "text_hash", "text"), cut, STRETCHES), "stretches")
-    anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("stretch").alias("least"), F.max("stretch").alias("greatest"))
+    anchors = runs.groupBy("anchor").agg(F.sum("repeats").alias("n"), F.min("stretch").alias("least"), F.max("stretch").alias("greatest"))
     # Stored, so that the join can deal a frequent anchor over several tasks.
     shared = stored(runs.join(stored(anchors.filter("n > 1"), "anchors"), "anchor"), "shared")
 
-    whole = shared.filter("least = greatest").select("doc_id", "text_hash", "start", (F.col("start") + F.col("n_starts") - 1 + length).alias("end"))
+    # Repeats of a stretch overlap, as do the strings found in them, so together they cover one span.
+    further = F.expr("(repeats - 1) * n_starts")
+    whole = shared.filter("least = greatest").select("doc_id", "text_hash", "start", (F.col("start") + further + F.col("n_starts") - 1 + length).alias("end"))
     mixed = shared.filter("least <> greatest")
     kinds = mixed.groupBy("anchor", "stretch").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_hash", "start", "n_starts")).alias("at")
+        F.sum("repeats").alias("copies"), F.min(F.struct("doc_id", "text_hash", "start", "n_starts")).alias("at")
     )
     found = _matched(stored(kinds, "kinds"), texts, length)
     parts = mixed.join(found, ["anchor", "stretch"]).select(
-        "doc_id", "text_hash", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length).alias("end")
+        "doc_id", "text_hash", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + further + F.col("last") + length).alias("end")
     )
     spans = whole.union(parts).groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     joined = texts.join(
