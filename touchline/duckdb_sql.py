@@ -906,3 +906,30 @@ prod_staged AS MATERIALIZED ({_LATE_STAGED}), prod_facts AS MATERIALIZED ({INCRE
         _MODEL_KEYS.items(), _environment_sql("dev_staged", "dev_facts"), _environment_sql("prod_staged", "prod_facts")
     )
 )
+
+# The raw table after the late slices of the current season were undone.
+_UNDONE_RAW = """SELECT l.* FROM landed_matches l
+    WHERE (season, div_code) NOT IN (SELECT (season, div_code) FROM late_loads WHERE season <> '2627')
+  UNION ALL SELECT * FROM late_loads WHERE season <> '2627'"""
+UNDO_LOAD = _facts_sql(_staged_sql(f"({_UNDONE_RAW})"))
+
+_COMPARED = ["time_raw", "ft_home_goals", "ft_away_goals", "ft_result", "ht_home_goals", "ht_away_goals", "ht_result", *_COUNTS[2:], *_ODDS, "referee"]
+
+
+def _fixture_rows_sql(source: str) -> str:
+    """One row for each match of ``source`` whose rows agree, with its latest load time."""
+    start = "make_date(2000 + CAST(left(season, 2) AS INTEGER), 7, 1)"
+    return f"""SELECT season, div_code, home, away, any_value(v) AS v, max(_loaded_at) AS loaded FROM (
+      SELECT season, div_code, trim(home_team) AS home, trim(away_team) AS away, _loaded_at,
+        {{'date_raw': CAST({_MATCH_DAY} AS VARCHAR), {', '.join(f"'{c}': nullif(trim({c}), '')" for c in _COMPARED)}}} AS v
+      FROM {source} WHERE {_MATCH_DAY} IS NULL
+        OR CASE WHEN {_SEASON_CODE} THEN {_MATCH_DAY} >= {start} AND {_MATCH_DAY} < {start} + INTERVAL 1 YEAR ELSE FALSE END)
+    GROUP BY season, div_code, home, away HAVING count(DISTINCT CAST(v AS VARCHAR)) = 1"""
+
+
+SOURCE_CORRECTIONS = f"""WITH old AS MATERIALIZED ({_fixture_rows_sql('landed_matches')}), new AS MATERIALIZED ({_fixture_rows_sql('late_loads')})
+""" + "\nUNION ALL\n".join(
+    f"""SELECT season, div_code, home AS home_team, away AS away_team, '{c}' AS column_name, old.v.{c} AS old_value, new.v.{c} AS new_value,
+    new.loaded AS corrected_at FROM old JOIN new USING (season, div_code, home, away) WHERE old.v.{c} IS DISTINCT FROM new.v.{c}"""
+    for c in ["date_raw", *_COMPARED]
+)

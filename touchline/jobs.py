@@ -32,7 +32,22 @@ from touchline.operators import upsert as upsert_ops
 from touchline.operators.checks import run_checks
 from touchline.operators.dedupe import keep_latest as keep_latest_rows
 from touchline.operators.slices import replace_slices as replace_slice_rows
-from touchline.plans import build, environments, forecast, history, ingest, marts, profiles as match_profiles, quality, quarantine, ratings, seasons
+from touchline.plans import (
+    build,
+    corrections,
+    environments,
+    forecast,
+    history,
+    ingest,
+    marts,
+    outlook,
+    profiles as match_profiles,
+    quality,
+    quarantine,
+    ratings,
+    seasons,
+    undo,
+)
 from touchline.plans import incremental as incremental_plan
 from touchline.plans.incremental import LateRun, full_refresh_into, late_run, merge_into
 from touchline.plans.staging import MATCH_IDENTITY, typed_rows
@@ -287,6 +302,11 @@ def match_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.match_forecast(facts, features, CURRENT_SEASON, CURRENT_SEASON_START)
 
 
+def season_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's expected final points and position in the current season, and its chance of finishing first."""
+    return outlook.season_outlook(_results(spark, data_dir).facts, CURRENT_SEASON)
+
+
 def referee_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards, fouls and home win rate of each referee in each league-season."""
     return match_profiles.referee_profile(full_build(_landed(spark, data_dir)).facts)
@@ -309,8 +329,18 @@ def quarantine_build(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_folder(spark, "quarantine_build")
     good, bad = quarantine.route_rows(_landed(spark, data_dir), f"{work}/judged_rows")
     tables.publish_table(bad, "quarantined_matches", f"{work}/quarantined_matches")
-    facts = tables.write_clustered(full_build(good).facts, f"{work}/fct_match", ["match_date", "div_code"])
-    tables.append_build_log(facts, f"{work}/pipeline_log", "dev", "fct_match", "quarantine-build", RUN_TIME)
+    return _rebuild(good, work, "quarantine-build")
+
+
+def source_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that the publisher changed in matches already loaded, with the old and the new one."""
+    return corrections.source_corrections(_landed(spark, data_dir), _late(spark, data_dir))
+
+
+def _rebuild(raw: DataFrame, work: str, run: str) -> DataFrame:
+    """Write the fact table over ``raw`` and everything downstream of it, and log the build; returns the facts."""
+    facts = tables.write_clustered(full_build(raw).facts, f"{work}/fct_match", ["match_date", "div_code"])
+    tables.append_build_log(facts, f"{work}/pipeline_log", "dev", "fct_match", run, RUN_TIME)
     team_rows = tables.write_clustered(marts.team_matches(facts), f"{work}/fct_team_match", ["match_date", "team_key"])
     tables.write_table(marts.team_form(team_rows), f"{work}/fct_team_form")
     tables.write_table(marts.league_table(team_rows), f"{work}/league_table")
@@ -472,6 +502,16 @@ def purge_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def undo_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after the late slices of the current season proved bad and were undone; the others stay."""
+    db, work = _run_database(spark, "undo_load")
+    raw = _raw_table_from(spark, db, _landed(spark, data_dir))
+    loads = undo.ReversibleLoads(raw, f"{work}/replaced")
+    loads.apply("late", _late(spark, data_dir))
+    loads.undo("late", F.col("season") == CURRENT_SEASON)
+    return _rebuild(raw.read(), work, "undo-load")
+
+
 def _late_run(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> LateRun:
     return late_run(_landed(spark, data_dir), _late(spark, data_dir), lookback_days=3, columns=columns)
 
