@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import (
@@ -35,10 +36,33 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def _host(url: str) -> Column:
+    return F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
+
+
 def site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability that each document is good, given its text, its source and its source's section in that language."""
+    """Probability that each document and web page is good, given its text, its host and the part of the host it is in.
+
+    Pages have a page_id; the first folder of their path is their part of the host. Documents have a doc_id and no address.
+    Their source stands for the host, their language for the part.
+    """
+
+    @F.pandas_udf("string")
+    def visible(pages: pd.Series) -> pd.Series:
+        return pages.map(languages.visible_text)
+
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select(
+        F.lit(None).cast("long").alias("doc_id"),
+        "page_id",
+        visible("html").alias("text"),
+        _host("url").alias("host"),
+        F.regexp_extract("url", r"^[^:]*://[^/?#]*/([^/?#]*)/", 1).alias("part"),
+    )
+    docs = documents(spark, data_dir).select(
+        "doc_id", F.lit(None).cast("long").alias("page_id"), "text", F.col("source").alias("host"), F.col("lang").alias("part")
+    )
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return sites.judge_quality(documents(spark, data_dir), labels, site="source", section="lang")
+    return sites.judge_quality(docs.unionByName(pages), labels, site="host", section="part", ids=("doc_id", "page_id"))
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +78,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = documents(spark, data_dir)
     nothing = F.lit(None).cast("string")
-    host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
+    host = _host("url")
     declared = F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([a-z]{2,3})", 1))
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select(
         F.lit(None).cast("long").alias("doc_id"),
