@@ -4,6 +4,9 @@ Per-team windows are where skew bites: one team name can play in every league an
 all rows, so a window partitioned by team alone would hand that share to one task. ``trailing_sums``
 therefore splits each group by day and carries the last rows of earlier days forward through a per-day
 summary whose groups are bounded by the calendar, not by the data volume.
+
+Such summaries grow with the number of groups, so they are joined by a sort-merge join. Left to choose, the planner
+would go by the size of the compressed files, take them for small and collect them for a broadcast.
 """
 
 from __future__ import annotations
@@ -59,7 +62,7 @@ def trailing_sums(
     )
     earlier_days = Window.partitionBy(*by).orderBy(day).rowsBetween(-n, -1)
     prior = tails.select(*group_day, F.flatten(F.collect_list("_tail").over(earlier_days)).alias("_prior"))
-    joined = rows.join(prior, on=group_day, how="left")
+    joined = rows.join(prior.hint("merge"), on=group_day, how="left")
     both = F.concat(F.coalesce(F.col("_prior"), F.array().cast(joined.schema["_same_day"].dataType)), F.col("_same_day"))
     window_rows = F.slice(both, F.greatest(F.size(both) - n + 1, F.lit(1)), n)
     out = joined.withColumn("_window", window_rows)
@@ -99,7 +102,7 @@ def counts_so_far(df: DataFrame, by: list[str], day: str, tiebreak: list[Column
     days = days.select(*by, day, *[F.coalesce(F.sum(f"_{name}").over(earlier), F.lit(0)).alias(f"_{name}") for name in flags])
     so_far = Window.partitionBy(*by, day).orderBy(*tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = df.select("*", *[F.sum(one).over(so_far).alias(f"_own_{name}") for name, one in ones.items()])
-    return rows.join(days, [*by, day]).select(*df.columns, *[(F.col(f"_own_{name}") + F.col(f"_{name}")).alias(name) for name in flags])
+    return rows.join(days.hint("merge"), [*by, day]).select(*df.columns, *[(F.col(f"_own_{name}") + F.col(f"_{name}")).alias(name) for name in flags])
 
 
 def sums_before_day(df: DataFrame, by: list[str], day: str, last: Column | str, sums: list[str], n: int) -> DataFrame:
