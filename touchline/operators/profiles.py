@@ -19,9 +19,13 @@ def repeated_lines(df: DataFrame, by: list[str]) -> DataFrame:
     """Per group with at least one exact repeat: lines, distinct lines and extra copies.
 
     Rows are equal when every column is equal, NULL equal to NULL. Copies collapse in the map-side
-    pre-aggregation, so a group of many copies never reaches one task whole.
+    pre-aggregation, so a group of many copies never reaches one task whole. A hash stands for the other columns
+    of each row, so that tasks neither hold nor shuffle whole lines.
     """
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    others = F.struct(*[c for c in df.columns if c not in by])
+    # Missing values leave their field out, and times keep their microseconds.
+    line = F.sha2(F.to_json(others, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "true"}), 256)
+    copies = df.select(*by, F.unhex(line).alias("_line")).groupBy(*by, "_line").agg(F.count(F.lit(1)).alias("_copies"))
     per_group = copies.groupBy(*by).agg(
         F.sum("_copies").alias("lines"), F.count(F.lit(1)).alias("distinct_lines")
     )
