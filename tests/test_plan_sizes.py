@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from touchline import jobs
 from touchline.operators.profiles import repeated_lines
 
 
@@ -16,3 +17,7 @@ def test_repeated_lines_are_found_without_shuffling_whole_lines(spark):
     assert [tuple(r) for r in found.collect()] == [("f", 5, 4, 1)]
     shuffles = [line for line in _plan(found).splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not any("home_team" in line for line in shuffles)
+
+
+def test_backfill_counts_parse_the_downloads_once(spark, sf_small):
+    assert "Generate" not in _plan(jobs.backfill_merge_counts(spark, sf_small))
