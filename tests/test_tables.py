@@ -5,6 +5,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from touchline import jobs
 from touchline.operators.joins import lookup_keys
@@ -41,6 +42,16 @@ def test_clustered_write_gives_contiguous_file_ranges(spark, monkeypatch):
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
 
 
+def test_hashed_keys_are_shuffled_as_bytes_and_come_back_as_text(spark, monkeypatch):
+    df = spark.range(0, 300).selectExpr("if(id % 50 = 0, null, md5(cast(id as string))) as k", "md5('x') as other", "cast(id % 7 as int) as day")
+    dealt = []
+    ranged = DataFrame.repartitionByRange
+    monkeypatch.setattr(type(df), "repartitionByRange", lambda rows, *by: dealt.append(rows.dtypes) or ranged(rows, *by))
+    back = tables.write_clustered(df, f"{tempfile.mkdtemp(prefix='hashed-')}/t", ["day", "k"], ["k"])
+    assert dealt == [[("k", "binary"), ("other", "string"), ("day", "int")]]
+    assert back.dtypes == df.dtypes and sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
 def test_raw_table_replaces_only_listed_slices_and_purges(spark):
     folder = tempfile.mkdtemp(prefix="raw-")
     create_database(spark, "raw_slices_db", f"{folder}/warehouse")
