@@ -14,7 +14,7 @@ from touchline.plans import incremental, marts
 from touchline.plans.staging import stage_matches
 from touchline.sources.inputs import read_raw
 from touchline.sources.partitioned import PartitionedTable
-from touchline.sources.raw_table import create_database
+from touchline.sources.raw_table import create_database, many_leagues
 from tests.test_checks import CLEAN, LOADED, raw_frame, raw_row
 
 
@@ -209,3 +209,24 @@ def test_merging_one_slice_leaves_the_files_of_all_others(spark, sf_small):
     table.merge(one, ["match_key"], f"{folder}/staging")
     assert {f for f in before if f"/season={season}/div_code={league}/" not in f} == before & files()
     assert table.read().where("home_goals = 9").count() >= one.count() > 0
+
+
+def test_many_leagues_share_a_bounded_number_of_partitions(spark):
+    folder = tempfile.mkdtemp(prefix="many-leagues-")
+    create_database(spark, "many_leagues_db", f"{folder}/warehouse")
+    rows = [raw_row("16/08/2025", f"Home{k}", f"Away{k}", div=f"L{k}") for k in range(150)]
+    landed = raw_frame(spark, rows)
+    assert many_leagues(landed) and not many_leagues(raw_frame(spark, rows[:100]))
+    table = incremental.fact_table(spark, "many_leagues_db.fct_match", grouped=True)
+    incremental.full_refresh_into(table, landed, f"{folder}/full")
+    assert 1 < spark.sql("SHOW PARTITIONS many_leagues_db.fct_match").count() <= 32
+    # One match changes, one moves to another league and one comes with a new league.
+    later = LOADED + dt.timedelta(days=5)
+    changed = [("Home1", "Away1", "L1"), ("Home2", "Away2", "L3"), ("New", "Other", "L999")]
+    late = raw_frame(spark, [raw_row("16/08/2025", home, away, "7", "0", "H", div=div, loaded=later) for home, away, div in changed])
+    expected = Counter(map(tuple, ops.upsert(facts_of(landed), facts_of(late), ["match_key"]).collect()))
+    reopened = incremental.fact_table(spark, "many_leagues_db.fct_match")
+    for k in range(2):
+        incremental.merge_into(reopened, late, f"{folder}/merge{k}")
+        assert Counter(map(tuple, table.read().collect())) == expected
+    assert table.read().columns == facts_of(landed).columns
