@@ -2,6 +2,7 @@
 
 import glob
 import tempfile
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -66,6 +67,26 @@ def test_raw_table_replaces_only_listed_slices_and_purges(spark):
     assert table.read().where("season = '2526'").count() == len(CLEAN)
 
 
+def test_many_leagues_share_partitions_of_the_raw_table(spark):
+    folder = tempfile.mkdtemp(prefix="raw-groups-")
+    create_database(spark, "raw_groups_db", f"{folder}/warehouse")
+    table = RawTable.create(spark, "raw_groups_db.raw_matches", grouped=True)
+    landed = [raw_row("16/08/2025", "Home", f"Away{k}", div=f"L{k}") for k in range(150) for _ in range(1 + k % 2)]
+    landed += [raw_row("16/08/2020", "Home", "Away", season="2021", div="L1")]
+    table.replace_slices(raw_frame(spark, landed))
+    assert spark.sql("SHOW PARTITIONS raw_groups_db.raw_matches").count() <= 33
+    late = [raw_row("17/08/2025", "Late", "Away", div=div) for div in ("L3", "L3", "L999")]
+    expected = Counter(map(tuple, raw_frame(spark, [r for r in landed if r[27:29] != ("2526", "L3")] + late).collect()))
+    for _ in range(2):
+        table.replace_slices(raw_frame(spark, late))
+        assert Counter(map(tuple, table.read().collect())) == expected
+    table.purge(spark.createDataFrame([("2021", "L1"), ("2526", "L3"), ("0102", "XX")], "season string, div_code string"))
+    gone = {("2021", "L1"), ("2526", "L3")}
+    left = Counter({row: n for row, n in expected.items() if row[27:29] not in gone})
+    assert Counter(map(tuple, table.read().collect())) == left
+    assert not [r for r in spark.sql("SHOW PARTITIONS raw_groups_db.raw_matches").collect() if "season=2021" in r[0]]
+
+
 def test_schema_evolution_appends_and_never_retypes(spark):
     folder = tempfile.mkdtemp(prefix="evolve-")
     create_database(spark, "evolve_db", f"{folder}/warehouse")
