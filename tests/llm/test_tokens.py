@@ -13,7 +13,9 @@ from tests.llm.made_documents import odd_rows, table, words
 from touchline.llm import retrieval_packing, token_counts
 from touchline.llm.retrieval_packing import Index, pack_documents
 from touchline.llm.token_counts import count_tokens
+from touchline.llm.text_arrays import BATCH_BYTES
 from touchline.llm.word_rarity import Rarity, count_documents, words_by_document
+from touchline.llm.word_tokens import pieces_of
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +92,17 @@ def test_rarity_counts_all_documents(spark, path):
     assert rarity.n_docs == 51 and rarity.frequency(np.array(found)).tolist() == [50, 10, 1]
 
 
+def test_pieces_of_many_texts_are_those_of_each(path):
+    texts = [words(k, 20).encode() for k in range(200)] + [b"", b"e-mail " * (BATCH_BYTES // 7), b"last one"]
+    text, starts, ends, hashes, first = pieces_of(path, texts)
+    assert len(first) == len(texts) + 1 and first[-1] == len(starts)
+    for k in (0, 57, 199, 200, 201, 202):
+        alone = pieces_of(path, [texts[k]])
+        own = slice(first[k], first[k + 1])
+        assert hashes[own].tolist() == alone[3].tolist()
+        assert b"".join(text[a:b] for a, b in zip(starts[own], ends[own])).lower() == b"".join(texts[k].lower().split())
+
+
 def test_words_of_one_document_do_not_crowd_out_shared_ones():
     own = np.arange(100, 140, dtype=np.uint64)  # in the first document only
     hashes = np.concatenate([own, np.array([7, 7, 8, 9], np.uint64)])
